@@ -83,3 +83,12 @@ def read_table_stream(spark: SparkSession, folder: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+def read_feed_stream(spark: SparkSession, path: str, name: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream Parquet files of feed ``name`` under ``path`` (a folder or a glob)."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path)
