@@ -59,3 +59,12 @@ def job_folder(spark: SparkSession, job: str) -> str:
     elif path.startswith("/"):
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def local_path(uri: str) -> str:
+    """A ``file:`` URI as a plain path (other URIs are returned unchanged)."""
+    if uri.startswith("file://"):
+        return uri[len("file://"):]
+    if uri.startswith("file:"):
+        return uri[len("file:"):]
+    return uri
