@@ -8,6 +8,8 @@ because ``$`` would also match before a final line feed.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -68,3 +70,26 @@ def fields(line: Column | str, delimiter: str = ",", drop_trailing_empty: bool =
 def field(arr: Column, index: int) -> Column:
     """1-based field of a field array, null when missing."""
     return F.try_element_at(arr, F.lit(index))
+
+
+def nth_field(line: Column | str, index: int, delimiter: str = ",") -> Column:
+    """1-based field of a delimited line, cut without building an array.
+
+    Only meaningful when the line has at least ``index`` fields; callers
+    check that with :func:`has_fields`.
+    """
+    head = F.substring_index(_c(line), delimiter, index)
+    return head if index == 1 else F.substring_index(head, delimiter, -1)
+
+
+def has_fields(line: Column | str, count: int, delimiter: str = ",",
+               drop_trailing_empty: bool = True) -> Column:
+    """Whether the line has at least ``count`` fields.
+
+    With ``drop_trailing_empty`` the fields are counted after dropping
+    trailing empty ones, as ``String.split`` does.
+    """
+    d = re.escape(delimiter)
+    body = "".join(f"[^{d}]*{d}" for _ in range(count - 1))
+    tail = f".*[^{d}]" if drop_trailing_empty else ""
+    return _c(line).rlike(f"(?s)\\A{body}{tail}")

@@ -18,7 +18,10 @@ def split_tokens(line: Column | str, delimiter: str = " ") -> Column:
     """Array of tokens of ``line`` (null for a null line)."""
     col = F.col(line) if isinstance(line, str) else line
     pattern = re.escape(delimiter)
-    stripped = F.regexp_replace(col, f"(?:{pattern})+\\z", "")
+    if len(delimiter) == 1:
+        stripped = F.rtrim(col, F.lit(delimiter))
+    else:
+        stripped = F.regexp_replace(col, f"(?:{pattern})+\\z", "")
     return (F.when(col == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, pattern, -1)))

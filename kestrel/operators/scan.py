@@ -111,18 +111,22 @@ def bucket_of(column: str, width: int) -> Column:
     return F.expr(f"(`{column}` - pmod(`{column}`, {w})) div {w}")
 
 
-def choose_width(df: DataFrame, column: str, target_rows: int = 2_000_000,
-                 max_buckets: int = 65_536) -> int:
-    """Bucket width over ``column`` giving about ``target_rows`` rows per bucket.
-
-    Runs one small aggregate (count, min, max of one column). The bucket
-    count never exceeds ``max_buckets``, which bounds every summary.
+def choose_width(df: DataFrame, column: str, target_rows: int = 1_000_000,
+                 max_buckets: int = 65_536, min_buckets: int | None = None) -> int:
+    """Bucket width over integral ``column`` for about ``target_rows`` rows per bucket.
+
+    Runs one small aggregate (count, min and max of one column). There are
+    at least ``min_buckets`` buckets (default: the session's parallelism, so
+    every core has work) and never more than ``max_buckets``, which bounds
+    every per-bucket summary.
     """
     row = df.agg(F.count(F.col(column)).alias("n"), F.min(column).alias("lo"),
                  F.max(column).alias("hi")).first()
     if not row or not row["n"]:
         return 1
-    buckets = max(1, min(max_buckets, math.ceil(row["n"] / target_rows)))
+    if min_buckets is None:
+        min_buckets = df.sparkSession.sparkContext.defaultParallelism
+    buckets = max(1, min(max_buckets, max(min_buckets, math.ceil(row["n"] / target_rows))))
     return max(1, math.ceil((row["hi"] - row["lo"] + 1) / buckets))
 
 

@@ -80,7 +80,7 @@ def parse_numbers(raw: DataFrame) -> Parsed:
     n = parse_int(F.col("line"))
     reason = first_failure((F.col("line").isNotNull(), "null line"),
                            (n.isNotNull(), "not a 32-bit integer"))
-    return split_valid(raw, reason, [F.col("line_id"), F.col("arrival_ts"), n.alias("n")])
+    return split_valid(raw, n.isNotNull(), reason, [F.col("line_id"), F.col("arrival_ts"), n.alias("n")])
 
 
 def numbers(spark: SparkSession, folder: str) -> DataFrame:

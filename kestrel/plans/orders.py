@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.parsing import field, parse_decimal
+from kestrel.functions.parsing import has_fields, nth_field, parse_decimal
 from kestrel.operators.scan import (
     choose_width, keyed_scan, running_count, running_first, running_max, running_min, running_sum)
 from kestrel.plans.parsed import Parsed, first_failure, split_valid
@@ -108,16 +108,18 @@ def parse_orders(raw: DataFrame) -> Parsed:
     money is the third field without surrounding spaces, with an optional
     sign, fraction and exponent. Further fields are ignored.
     """
-    parts = F.split(F.col("line"), ",", -1)
-    money = parse_decimal(F.trim(field(parts, 3)))
+    line = F.col("line")
+    three = has_fields(line, 3, drop_trailing_empty=False)
+    money = parse_decimal(F.trim(nth_field(line, 3)))
+    valid = line.isNotNull() & three & money.isNotNull()
     reason = first_failure(
-        (F.col("line").isNotNull(), "null line"),
-        (F.size(parts) >= 3, "fewer than 3 fields"),
+        (line.isNotNull(), "null line"),
+        (three, "fewer than 3 fields"),
         (money.isNotNull(), "money is not a number"),
     )
-    typed = [F.col("line_id"), F.col("arrival_ts"), field(parts, 1).alias("province"),
-             field(parts, 2).alias("city"), money.alias("money")]
-    return split_valid(raw, reason, typed)
+    typed = [F.col("line_id"), F.col("arrival_ts"), nth_field(line, 1).alias("province"),
+             nth_field(line, 2).alias("city"), money.alias("money")]
+    return split_valid(raw, valid, reason, typed)
 
 
 def orders(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,14 +24,15 @@ class Parsed:
         self.rejects.write.mode(mode).parquet(rejects_path)
 
 
-def split_valid(raw: DataFrame, reason: Column, typed: list[Column],
+def split_valid(raw: DataFrame, valid: Column, reason: Column, typed: list[Column],
                 ids: str = "line_id", raw_cols: tuple[str, ...] = ("line_id", "line")) -> Parsed:
-    """Split ``raw`` by ``reason`` (null when valid) into typed rows and rejects."""
-    tagged = raw.withColumn("_reject_reason", reason)
-    rows = one_per_delivery(tagged.filter(F.col("_reject_reason").isNull()).select(*typed), ids)
-    rejects = one_per_delivery(
-        tagged.filter(F.col("_reject_reason").isNotNull())
-        .select(*raw_cols, F.col("_reject_reason").alias("reason")), ids)
+    """Split ``raw`` into typed rows where ``valid`` holds and rejects elsewhere.
+
+    ``reason`` names the first failed check; it is only evaluated for rejects.
+    """
+    ok = F.coalesce(valid, F.lit(False))
+    rows = one_per_delivery(raw.filter(ok).select(*typed), ids)
+    rejects = one_per_delivery(raw.filter(~ok).select(*raw_cols, reason.alias("reason")), ids)
     return Parsed(rows, rejects)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.parsing import epoch_ms_to_ts, field, fields, parse_datetime, parse_int, parse_long
+from kestrel.functions.parsing import epoch_ms_to_ts, has_fields, nth_field, parse_datetime, parse_int, parse_long
 from kestrel.operators.scan import choose_width
 from kestrel.operators.sessions import session_aggregate
 from kestrel.operators.windows import (
@@ -104,15 +104,17 @@ def parse_ticks(raw: DataFrame) -> Parsed:
     a signed 64-bit integer of epoch milliseconds, the second is the word as
     written; further fields are ignored.
     """
-    parts = fields(F.col("line"), ",")
-    ms = parse_long(field(parts, 1))
+    line = F.col("line")
+    two = has_fields(line, 2)
+    ms = parse_long(nth_field(line, 1))
     ts = epoch_ms_to_ts(ms)
-    reason = first_failure((F.col("line").isNotNull(), "null line"),
-                           (F.size(parts) >= 2, "fewer than 2 fields"),
+    valid = line.isNotNull() & two & ts.isNotNull()
+    reason = first_failure((line.isNotNull(), "null line"),
+                           (two, "fewer than 2 fields"),
                            (ms.isNotNull(), "time is not a 64-bit integer"),
                            (ts.isNotNull(), "time out of range"))
-    return split_valid(raw, reason, [F.col("line_id"), F.col("arrival_ts"), ts.alias("event_ts"),
-                                     field(parts, 2).alias("word"), ms.alias("event_ms")])
+    return split_valid(raw, valid, reason, [F.col("line_id"), F.col("arrival_ts"), ts.alias("event_ts"),
+                                            nth_field(line, 2).alias("word"), ms.alias("event_ms")])
 
 
 def ticks(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,15 +237,17 @@ def parse_readings(raw: DataFrame) -> Parsed:
     The first field must be exactly ``yyyy-MM-dd HH:mm:ss`` naming a real
     UTC instant; the second a 32-bit integer with no spaces.
     """
-    parts = fields(F.col("line"), ",")
-    ts = parse_datetime(field(parts, 1))
-    n = parse_int(field(parts, 2))
-    reason = first_failure((F.col("line").isNotNull(), "null line"),
-                           (F.size(parts) >= 2, "fewer than 2 fields"),
+    line = F.col("line")
+    two = has_fields(line, 2)
+    ts = parse_datetime(nth_field(line, 1))
+    n = parse_int(nth_field(line, 2))
+    valid = line.isNotNull() & two & ts.isNotNull() & n.isNotNull()
+    reason = first_failure((line.isNotNull(), "null line"),
+                           (two, "fewer than 2 fields"),
                            (ts.isNotNull(), "not a yyyy-MM-dd HH:mm:ss date-time"),
                            (n.isNotNull(), "count is not a 32-bit integer"))
-    return split_valid(raw, reason, [F.col("line_id"), F.col("arrival_ts"), ts.alias("event_ts"),
-                                     n.alias("n"), F.unix_millis(ts).alias("event_ms")])
+    return split_valid(raw, valid, reason, [F.col("line_id"), F.col("arrival_ts"), ts.alias("event_ts"),
+                                            n.alias("n"), F.unix_millis(ts).alias("event_ms")])
 
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:

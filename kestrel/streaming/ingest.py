@@ -17,6 +17,9 @@ from kestrel.session import job_folder
 from kestrel.sources.tables import read_table_stream
 from kestrel.streaming.runner import run_until_done
 
+# The landed table: one row per distinct line_id, values unchanged.
+INGEST_TEXT_LINES_SQL = "SELECT DISTINCT line_id, feed, arrival_ts, line FROM text_lines"
+
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
