@@ -106,3 +106,22 @@ def test_hash_sink_sets_each_field(spark):
         assert doc["key"] == "wc"
         merged.update(doc["mapping"])
     assert merged == {f"w{i}": str(i) for i in range(50)}
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_rejects_and_rows_partition_deliveries(spark, data_root, folder_name):
+    from kestrel.plans.quality import PARSERS, feed_rejects_by_reason
+    from kestrel.sources.tables import read_table
+
+    folder = os.path.join(data_root, folder_name)
+    report = {(r.feed, r.reason): (r.lines, r.deliveries) for r in feed_rejects_by_reason(spark, folder).collect()}
+    for feed, parse in PARSERS.items():
+        raw = read_table(spark, folder, feed)
+        parsed = parse(raw)
+        valid = {r.line_id for r in parsed.rows.select("line_id").collect()}
+        rejected = {r.line_id for r in parsed.rejects.select("line_id").collect()}
+        assert not valid & rejected
+        assert valid | rejected == {r.line_id for r in raw.select("line_id").distinct().collect()}
+        mine = {k[1]: v for k, v in report.items() if k[0] == feed}
+        assert sum(v[0] for v in mine.values()) == len(rejected)
+        assert all(v[1] == len(valid | rejected) for v in mine.values())
