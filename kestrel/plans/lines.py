@@ -83,8 +83,9 @@ def proc_sliding_line_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def proc_session_line_count(spark: SparkSession, folder: str) -> DataFrame:
     """Per whole line, arrival-time sessions closed by 5 seconds without it."""
-    return session_aggregate(non_null_lines(spark, folder), ["line"], "arrival_ts", SESSION_GAP_US,
-                             {"count": ("count", F.lit(1))})
+    raw = read_table(spark, folder, "text_lines").select("line_id", "arrival_ts", "line")
+    return session_aggregate(raw.filter(F.col("line").isNotNull()), ["line"], "arrival_ts", SESSION_GAP_US,
+                             {"count": ("count", F.lit(1))}, copies_of="line_id")
 
 
 def count_window_per_line(spark: SparkSession, folder: str, size: int = 5) -> DataFrame:
@@ -98,7 +99,8 @@ def count_window_per_line(spark: SparkSession, folder: str, size: int = 5) -> Da
 
 def feed_activity_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed, arrival sessions split by pauses over 5 seconds: lines and words."""
-    raw = one_per_delivery(read_table(spark, folder, "text_lines"))
-    rows = raw.select("feed", "arrival_ts", token_count("line").alias("n_words"))
+    raw = read_table(spark, folder, "text_lines")
+    rows = raw.select("line_id", "feed", "arrival_ts", token_count("line").alias("n_words"))
     return session_aggregate(rows, ["feed"], "arrival_ts", SESSION_GAP_US,
-                             {"lines": ("count", F.lit(1)), "words": ("sum", F.col("n_words"))})
+                             {"lines": ("count", F.lit(1)), "words": ("sum", F.col("n_words"))},
+                             copies_of="line_id")

@@ -13,10 +13,13 @@ from kestrel.operators.dedup import one_per_delivery
 @dataclass(frozen=True)
 class Parsed:
     """``rows``: one typed row per distinct valid delivery. ``rejects``: one
-    row per distinct invalid delivery with its id, raw line and reason."""
+    row per distinct invalid delivery with its id, raw line and reason.
+    ``typed``: the valid rows before copies are dropped, for jobs whose own
+    shuffle drops them anyway (such as the bucketed scan)."""
 
     rows: DataFrame
     rejects: DataFrame
+    typed: DataFrame
 
     def write(self, rows_path: str, rejects_path: str, mode: str = "errorifexists") -> None:
         """Land typed rows and rejects as Parquet tables."""
@@ -31,9 +34,9 @@ def split_valid(raw: DataFrame, valid: Column, reason: Column, typed: list[Colum
     ``reason`` names the first failed check; it is only evaluated for rejects.
     """
     ok = F.coalesce(valid, F.lit(False))
-    rows = one_per_delivery(raw.filter(ok).select(*typed), ids)
+    typed_rows = raw.filter(ok).select(*typed)
     rejects = one_per_delivery(raw.filter(~ok).select(*raw_cols, reason.alias("reason")), ids)
-    return Parsed(rows, rejects)
+    return Parsed(one_per_delivery(typed_rows, ids), rejects, typed_rows)
 
 
 def first_failure(*checks: tuple[Column, str]) -> Column:

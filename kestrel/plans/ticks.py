@@ -128,7 +128,7 @@ def parse_tick_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def _watermarked_ticks(spark: SparkSession, folder: str, delay_ms: int) -> DataFrame:
     raw = read_table(spark, folder, "tick_lines")
-    valid = parse_ticks(raw).rows
+    valid = parse_ticks(raw).typed  # the scan's shuffle drops copies
     return with_watermark_ms(valid, "line_id", "event_ms", delay_ms, choose_width(raw, "line_id"))
 
 
@@ -176,8 +176,9 @@ def tick_hourly_word_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def tick_session_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Per word, event-time sessions split by gaps over 5 seconds, with counts."""
-    return session_aggregate(ticks(spark, folder), ["word"], "event_ts", SESSION_GAP_US,
-                             {"count": ("count", F.lit(1))})
+    valid = parse_ticks(read_table(spark, folder, "tick_lines")).typed
+    return session_aggregate(valid, ["word"], "event_ts", SESSION_GAP_US,
+                             {"count": ("count", F.lit(1))}, copies_of="line_id")
 
 
 # Valid readings, one per line_id: strict UTC date-time and a 32-bit count.
@@ -261,7 +262,7 @@ def parse_stamped_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def _watermarked_readings(spark: SparkSession, folder: str, delay_ms: int) -> DataFrame:
     raw = read_table(spark, folder, "stamped_lines")
-    valid = parse_readings(raw).rows
+    valid = parse_readings(raw).typed  # the scan's shuffle drops copies
     return with_watermark_ms(valid, "line_id", "event_ms", delay_ms, choose_width(raw, "line_id"))
 
 
@@ -279,5 +280,7 @@ def stamped_sliding_total(spark: SparkSession, folder: str) -> DataFrame:
 
 def stamped_session_total(spark: SparkSession, folder: str) -> DataFrame:
     """Keyless event-time sessions of readings split by gaps over 5 seconds."""
-    return session_aggregate(readings(spark, folder), [], "event_ts", SESSION_GAP_US,
-                             {"rows": ("count", F.lit(1)), "total": ("sum", F.col("n").cast("long"))})
+    valid = parse_readings(read_table(spark, folder, "stamped_lines")).typed
+    return session_aggregate(valid, [], "event_ts", SESSION_GAP_US,
+                             {"rows": ("count", F.lit(1)), "total": ("sum", F.col("n").cast("long"))},
+                             copies_of="line_id")
