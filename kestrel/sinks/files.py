@@ -55,3 +55,12 @@ def read_bucketed_text(spark: SparkSession, path: str, bucket: str = "bucket") -
     """Read back bucketed text output: bucket and line."""
     df = spark.read.schema(f"value string, {bucket} string").text(path)
     return df.select(F.col(bucket), F.col("value").alias("line"))
+
+
+def start_csv_stream(stream: DataFrame, path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Append a stream (such as every running count update) to header-less CSV files."""
+    writer = (stream.writeStream.format("csv").options(**CSV_OPTIONS).outputMode("append")
+              .option("path", path).option("checkpointLocation", checkpoint))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

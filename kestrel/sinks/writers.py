@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 
 class PartitionWriter(Protocol):
-    def open(self, partition_id: int) -> None: ...
+    def open(self, partition_id: int, epoch_id: int | None = None) -> None: ...
     def process(self, row: Row) -> None: ...
     def close(self, error: BaseException | None) -> None: ...
 
@@ -50,15 +50,18 @@ class PrefixedLineWriter:
     """Records ``"<partition> > <text>"`` for each row into one file per partition.
 
     The file is written under a unique name and renamed to ``part-<i>.jsonl``
-    on success, so a retried task replaces, never duplicates, its output.
+    (``part-<epoch>-<i>.jsonl`` in a stream) on success, so a retried task or
+    a replayed micro-batch replaces, never duplicates, its output.
     """
 
     def __init__(self, folder: str, column: str = "line"):
         self.folder = folder
         self.column = column
 
-    def open(self, partition_id: int) -> None:
+    def open(self, partition_id: int, epoch_id: int | None = None) -> None:
         self.partition_id = partition_id
+        self.final = f"part-{partition_id:05d}.jsonl" if epoch_id is None else \
+            f"part-{epoch_id:08d}-{partition_id:05d}.jsonl"
         os.makedirs(self.folder, exist_ok=True)
         self.tmp = os.path.join(self.folder, f".part-{partition_id:05d}-{uuid.uuid4().hex}.tmp")
         self.out = open(self.tmp, "w", encoding="utf-8")
@@ -70,7 +73,7 @@ class PrefixedLineWriter:
     def close(self, error: BaseException | None) -> None:
         self.out.close()
         if error is None:
-            os.replace(self.tmp, os.path.join(self.folder, f"part-{self.partition_id:05d}.jsonl"))
+            os.replace(self.tmp, os.path.join(self.folder, self.final))
 
 
 class HashClient(Protocol):
@@ -148,3 +151,32 @@ def jdbc_upsert(spark: SparkSession, changes: DataFrame, url: str, table: str, k
         stmt.close()
     finally:
         conn.close()
+
+
+class _ForeachAdapter:
+    """Adapts a :class:`PartitionWriter` factory to Spark's streaming foreach protocol."""
+
+    def __init__(self, make_writer: Callable[[], PartitionWriter]):
+        self.make_writer = make_writer
+
+    def open(self, partition_id: int, epoch_id: int) -> bool:
+        self.writer = self.make_writer()
+        self.writer.open(partition_id, epoch_id)
+        return True
+
+    def process(self, row: Row) -> None:
+        self.writer.process(row)
+
+    def close(self, error: BaseException | None) -> None:
+        self.writer.close(error)
+
+
+def start_foreach_writer(stream: DataFrame, make_writer: Callable[[], PartitionWriter], checkpoint: str,
+                         available_now: bool = False, trigger_interval: str | None = None):
+    """Hand every row of a stream to one writer per partition and micro-batch."""
+    writer = stream.writeStream.foreach(_ForeachAdapter(make_writer)).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif trigger_interval:
+        writer = writer.trigger(processingTime=trigger_interval)
+    return writer.start()

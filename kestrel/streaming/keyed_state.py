@@ -68,3 +68,29 @@ def running_count_stream(stream: DataFrame, key: str, order: list[str], id_col:
     return stream.groupBy(key).applyInPandasWithState(
         step, out_schema, T.StructType([T.StructField("n", T.LongType())]), "append",
         GroupStateTimeout.NoTimeout)
+
+
+def stateful_map_stream(stream: DataFrame, key: str, order: list[str], state_schema: T.StructType,
+                        out_schema: T.StructType, step) -> DataFrame:
+    """General keyed state: ``step(state, row) -> (state, out_row)`` per record.
+
+    ``state`` is a tuple matching ``state_schema`` (``None`` when unset) and
+    ``out_row`` a tuple matching ``out_schema``. A key's rows of one
+    micro-batch are processed in ``order``; the final state is stored in the
+    checkpointed state store.
+    """
+    names = out_schema.fieldNames()
+
+    def run(group_key, frames, state):
+        current = tuple(state.get) if state.exists else None
+        pdf = pd.concat(list(frames), ignore_index=True).sort_values(order, kind="stable")
+        out = []
+        for row in pdf.itertuples(index=False):
+            current, emitted = step(current, row)
+            out.append(emitted)
+        if current is not None:
+            state.update(tuple(current))
+        yield pd.DataFrame(out, columns=names)
+
+    return stream.groupBy(key).applyInPandasWithState(run, out_schema, state_schema, "append",
+                                                      GroupStateTimeout.NoTimeout)

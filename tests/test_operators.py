@@ -196,3 +196,29 @@ def test_routing(spark):
 def test_split_tokens_is_column(spark):
     df = spark.createDataFrame([("a  b ",)], "line string")
     assert df.select(split_tokens("line")).first()[0] == ["a", "", "b"]
+
+
+@pytest.mark.parametrize("width", [1, 4, 1000])
+def test_python_running_reduce(spark, width):
+    import numpy as np
+
+    from kestrel.operators.python_reduce import running_reduce
+
+    rnd = random.Random(3)
+    rows = [(i, rnd.choice(["hot", "hot", "a"]), rnd.randint(1, 9)) for i in range(120)]
+    rows += rows[::11]  # exact copies, as redeliveries
+    df = spark.createDataFrame(rows, "id long, k string, v long")
+    out = running_reduce(df, ["k"], ["id"], "v", np.add, "total", width)
+    got = {r.id: r.total for r in out.collect()}
+    uniq = sorted(set(rows))
+    exp, acc = {}, {}
+    for i, k, v in uniq:
+        acc[k] = acc.get(k, 0) + v
+        exp[i] = acc[k]
+    assert got == exp
+    mx = running_reduce(df, [], ["id"], "v", np.maximum, "hi", width)
+    best, exp_hi = 0, {}
+    for i, _, v in uniq:
+        best = max(best, v)
+        exp_hi[i] = best
+    assert {r.id: r.hi for r in mx.collect()} == exp_hi

@@ -129,3 +129,35 @@ def test_tail_stream_fixture_and_parity(spark):
     assert got == [("0.txt", 0, "a"), ("0.txt", 2, "省"), ("0.txt", 6, "c"), ("1.txt", 0, "b"), ("1.txt", 2, "part")]
     batch = sorted(tuple(r) for r in complete_lines(appends(first + second), width=1).collect())
     assert got == batch
+
+
+def test_stateful_map_and_foreach_writer(spark):
+    from pyspark.sql import types as T
+
+    from kestrel.sinks.files import read_csv, start_csv_stream
+    from kestrel.sinks.writers import PrefixedLineWriter, start_foreach_writer
+    from kestrel.streaming.keyed_state import stateful_map_stream
+
+    work = job_folder(spark, "test-stateful")
+    src = f"{work}/src"
+    land(spark, src, "b0", [(1, "x"), (2, "y"), (3, "x")])
+    land(spark, src, "b1", [(4, "x"), (5, "y")])
+    stream = read_feed_stream(spark, f"{src}/*", "text_lines", max_files_per_trigger=1).select("line_id", "line")
+
+    def step(state, row):
+        total = (state[0] if state else 0) + 1
+        return (total,), (row.line_id, row.line, total)
+
+    out_schema = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("line", T.StringType()),
+                               T.StructField("count", T.LongType())])
+    counted = stateful_map_stream(stream, "line", ["line_id"],
+                                  T.StructType([T.StructField("n", T.LongType())]), out_schema, step)
+    start_csv_stream(counted.select("line", "count"), f"{work}/csv", f"{work}/ck1", available_now=True) \
+        .awaitTermination()
+    got = sorted(tuple(r) for r in read_csv(spark, f"{work}/csv", "line string, count long").collect())
+    assert got == [("x", 1), ("x", 2), ("x", 3), ("y", 1), ("y", 2)]
+    out = local_path(f"{work}/writers")
+    start_foreach_writer(stream, lambda: PrefixedLineWriter(out), f"{work}/ck2", available_now=True) \
+        .awaitTermination()
+    texts = sorted(r.text.split(" > ", 1)[1] for r in spark.read.json(f"{out}/part-*.jsonl").collect())
+    assert texts == ["x", "x", "x", "y", "y"]
