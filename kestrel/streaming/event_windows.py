@@ -21,6 +21,20 @@ from kestrel.sinks.upsert_table import UpsertTable
 from kestrel.sources.tables import read_table_stream
 
 
+def window_counts_stream(events: DataFrame, keys: list[str], ts: str, size: str, slide: str | None,
+                         delay: str, measures: dict | None = None) -> DataFrame:
+    """Streaming tumbling or sliding window aggregates behind a watermark.
+
+    In append mode each window is emitted once, after the watermark passes
+    its end; rows arriving for a closed window are dropped.
+    """
+    w = events.withWatermark(ts, delay)
+    win = F.window(ts, size, slide) if slide else F.window(ts, size)
+    aggs = measures or {"count": F.count(F.lit(1))}
+    g = w.groupBy(*keys, win.alias("w")).agg(*[m.alias(n) for n, m in aggs.items()])
+    return g.select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *aggs)
+
+
 def session_counts_stream(events: DataFrame, keys: list[str], ts: str, gap: str, delay: str) -> DataFrame:
     """Streaming session counts per keys behind a watermark of ``delay``."""
     w = events.withWatermark(ts, delay)
