@@ -1,4 +1,4 @@
-"""Every job with reference SQL matches DuckDB over the same tables."""
+"""Every job that has an SQL statement of its result matches DuckDB over the same tables."""
 
 import os
 
