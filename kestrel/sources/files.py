@@ -63,7 +63,13 @@ def chunk_positions(appends: DataFrame, width: int | None = None) -> DataFrame:
 
 
 def complete_lines(appends: DataFrame, width: int | None = None) -> DataFrame:
-    """One row per complete line: file_name, byte_offset, line (decoded, ending removed)."""
+    """One row per complete line: file_name, byte_offset, line (decoded, ending removed).
+
+    A segment between two newlines of the same chunk is a whole line and
+    needs no shuffle. Only a chunk's first and last segments can belong to a
+    line that crosses chunks; just those (two per chunk at most) are grouped
+    by line number and joined.
+    """
     pos = chunk_positions(appends, width)
     seg = pos.select("file_name", "base", "lines_before", "newlines",
                      F.posexplode("segments").alias("i", "seg"))
@@ -71,13 +77,20 @@ def complete_lines(appends: DataFrame, width: int | None = None) -> DataFrame:
                      (F.col("lines_before") + F.col("i")).alias("line_no"),
                      (F.col("base") + F.col("seg.offset")).alias("at"),
                      F.col("seg.data").alias("data"),
-                     (F.col("i") < F.col("newlines")).alias("ends_line"))
-    lines = seg.groupBy("file_name", "line_no").agg(
+                     (F.col("i") < F.col("newlines")).alias("ends_line"),
+                     ((F.col("i") > 0) & (F.col("i") < F.col("newlines"))).alias("inside"))
+
+    def decode(data):
+        return F.regexp_replace(data.cast("string"), "\r\\z", "")
+
+    inside = seg.filter("inside").select("file_name", F.col("at").alias("byte_offset"),
+                                         decode(F.col("data")).alias("line"))
+    edges = seg.filter(~F.col("inside")).groupBy("file_name", "line_no").agg(
         F.min("at").alias("byte_offset"), F.max("ends_line").alias("complete"),
         F.sort_array(F.collect_list(F.struct("at", "data"))).alias("parts"))
     joined = F.aggregate("parts", F.lit(b"").cast("binary"), lambda acc, p: F.concat(acc, p["data"]))
-    text = F.regexp_replace(joined.cast("string"), "\r\\z", "")
-    return lines.filter("complete").select("file_name", "byte_offset", text.alias("line"))
+    crossing = edges.filter("complete").select("file_name", "byte_offset", decode(joined).alias("line"))
+    return inside.unionByName(crossing)
 
 
 def file_offsets(appends: DataFrame, width: int | None = None) -> DataFrame:
