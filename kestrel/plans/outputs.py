@@ -16,6 +16,7 @@ from kestrel.session import job_folder
 from kestrel.sinks.files import hour_bucket, read_bucketed_text, read_csv, start_rolling_text, write_csv_new
 from kestrel.sinks.writers import PrefixedLineWriter, write_partitions
 from kestrel.sources.tables import read_table, read_table_stream
+from kestrel.streaming.runner import state_partitions
 
 # Every (comma token, running count) pair the CSV holds: 1 .. total per token.
 WRITE_RUNNING_COUNTS_CSV_SQL = """
@@ -54,7 +55,9 @@ def rolling_upper_case_files(spark: SparkSession, folder: str, target: str | Non
     stream = read_table_stream(spark, folder, "text_lines").dropDuplicates(["line_id"])
     lines = stream.filter(F.col("line").isNotNull()).select(
         F.upper("line").alias("value"), hour_bucket("arrival_ts").alias("bucket"))
-    start_rolling_text(lines, target, f"{work}/checkpoint", available_now=True).awaitTermination()
+    with state_partitions(spark):
+        query = start_rolling_text(lines, target, f"{work}/checkpoint", available_now=True)
+    query.awaitTermination()
     return read_bucketed_text(spark, target)
 
 

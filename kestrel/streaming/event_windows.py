@@ -19,6 +19,7 @@ from kestrel.plans.numbers import parse_numbers
 from kestrel.session import job_folder
 from kestrel.sinks.upsert_table import UpsertTable
 from kestrel.sources.tables import read_table_stream
+from kestrel.streaming.runner import state_partitions
 
 
 def window_counts_stream(events: DataFrame, keys: list[str], ts: str, size: str, slide: str | None,
@@ -48,8 +49,9 @@ def tick_session_word_count_watermarked(spark: SparkSession, folder: str) -> Dat
     raw = read_table_stream(spark, folder, "tick_lines").dropDuplicates(["line_id"])
     ticks = _stream_ticks(raw)
     out = session_counts_stream(ticks, ["word"], "event_ts", "5 seconds", "0 seconds")
-    q = (out.writeStream.format("parquet").outputMode("append").option("path", f"{work}/out")
-         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    with state_partitions(spark):
+        q = (out.writeStream.format("parquet").outputMode("append").option("path", f"{work}/out")
+             .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
     return spark.read.parquet(f"{work}/out")
 
@@ -89,8 +91,11 @@ def proc_windows_live_clock(spark: SparkSession, folder: str) -> DataFrame:
         table = UpsertTable(f"{work}/{name}", keys)
         flat = frame.select("feed", "key", F.col("w.start").alias("window_start"),
                             F.col("w.end").alias("window_end"), "value")
-        (flat.writeStream.outputMode("update").option("checkpointLocation", f"{work}/{name}-checkpoint")
-         .foreachBatch(lambda batch, batch_id, t=table: t.upsert(batch, batch_id))
-         .trigger(availableNow=True).start().awaitTermination())
+        with state_partitions(spark):
+            query = (flat.writeStream.outputMode("update")
+                     .option("checkpointLocation", f"{work}/{name}-checkpoint")
+                     .foreachBatch(lambda batch, batch_id, t=table: t.upsert(batch, batch_id))
+                     .trigger(availableNow=True).start())
+        query.awaitTermination()
     read = [UpsertTable(f"{work}/{n}", keys).read(spark) for n in ("lines", "numbers")]
     return read[0].unionByName(read[1]).select("feed", "key", "window_start", "window_end", "value")

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.session import job_folder
 from kestrel.sources.tables import read_table_stream
-from kestrel.streaming.runner import run_until_done
+from kestrel.streaming.runner import run_until_done, state_partitions
 
 # The landed table: one row per distinct line_id, values unchanged.
 INGEST_TEXT_LINES_SQL = "SELECT DISTINCT line_id, feed, arrival_ts, line FROM text_lines"
@@ -49,5 +49,7 @@ def ingest_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     use_rocksdb_state(spark)
     work = job_folder(spark, "ingest_text_lines")
     table = f"{work}/landed"
-    run_until_done(start_ingest(spark, folder, table, f"{work}/checkpoint"))
+    with state_partitions(spark):
+        query = start_ingest(spark, folder, table, f"{work}/checkpoint")
+    run_until_done(query)
     return spark.read.parquet(table).select("line_id", "feed", "arrival_ts", "line")

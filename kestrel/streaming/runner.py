@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import time
+from contextlib import contextmanager
 from typing import Callable
 
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -34,3 +36,22 @@ def run_with_restarts(start: Callable[[], StreamingQuery], max_restarts: int = 3
                 raise
             restarts += 1
             time.sleep(delay_seconds)
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None):
+    """Start streaming queries inside this block with ``partitions`` state partitions.
+
+    A stateful query keeps the shuffle partition count it first ran with for
+    its whole life (it is stored in the checkpoint), so it is set when the
+    query is created: by default to the cluster's parallelism rather than a
+    fixed session-wide number. The session's setting is restored afterwards.
+    """
+    n = partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield n
+    finally:
+        spark.conf.set(key, before)
