@@ -46,10 +46,20 @@ def parse_decimal(text: Column | str) -> Column:
 
 
 def parse_datetime(text: Column | str) -> Column:
-    """UTC timestamp from exactly ``yyyy-MM-dd HH:mm:ss`` naming a real instant."""
+    """UTC timestamp from exactly ``yyyy-MM-dd HH:mm:ss`` naming a real instant.
+
+    Built from the text's fields with the zone fixed to UTC, so the result
+    does not depend on the session time zone; impossible dates and hours
+    give null.
+    """
     t = _c(text)
-    ts = F.try_to_timestamp(t, F.lit(DATETIME_FORMAT))
-    return F.when(t.rlike(DATETIME_TEXT) & (F.date_format(ts, DATETIME_FORMAT) == t), ts)
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(t, start, length).cast("int")
+
+    ts = F.try_make_timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2),
+                              F.lit("UTC"))
+    return F.when(t.rlike(DATETIME_TEXT), ts)
 
 
 def epoch_ms_to_ts(ms: Column | str) -> Column:

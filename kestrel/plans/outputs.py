@@ -54,7 +54,8 @@ def rolling_upper_case_files(spark: SparkSession, folder: str, target: str | Non
     target = target or f"{work}/out"
     stream = read_table_stream(spark, folder, "text_lines").dropDuplicates(["line_id"])
     lines = stream.filter(F.col("line").isNotNull()).select(
-        F.upper("line").alias("value"), hour_bucket("arrival_ts").alias("bucket"))
+        F.upper("line").alias("value"),
+        hour_bucket("arrival_ts", spark.conf.get("spark.sql.session.timeZone")).alias("bucket"))
     with state_partitions(spark):
         query = start_rolling_text(lines, target, f"{work}/checkpoint", available_now=True)
     query.awaitTermination()

@@ -33,8 +33,10 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
 
 
-def hour_bucket(ts: str = "arrival_ts"):
-    return F.date_format(F.col(ts), HOUR_BUCKET_FORMAT)
+def hour_bucket(ts: str = "arrival_ts", session_time_zone: str = "UTC"):
+    """Bucket name of the UTC hour of ``ts``, whatever the session time zone."""
+    utc_wall_clock = F.convert_timezone(F.lit(session_time_zone), F.lit("UTC"), F.col(ts).cast("timestamp_ntz"))
+    return F.date_format(utc_wall_clock, HOUR_BUCKET_FORMAT)
 
 
 def start_rolling_text(stream: DataFrame, path: str, checkpoint: str, bucket: str = "bucket",
