@@ -19,8 +19,8 @@ SESSION_GAP_US = 5_000_000
 _LINES_SQL = "SELECT DISTINCT line_id, arrival_ts, line FROM text_lines WHERE line IS NOT NULL"
 
 PROC_TUMBLING_LINE_COUNT_SQL = f"""
-SELECT line, time_bucket(INTERVAL 10 SECOND, arrival_ts) AS window_start,
-       time_bucket(INTERVAL 10 SECOND, arrival_ts) + INTERVAL 10 SECOND AS window_end, count(*)::BIGINT AS count
+SELECT line, make_timestamptz(epoch_us(arrival_ts) // 10000000 * 10000000) AS window_start,
+       make_timestamptz(epoch_us(arrival_ts) // 10000000 * 10000000 + 10000000) AS window_end, count(*)::BIGINT AS count
 FROM ({_LINES_SQL}) GROUP BY 1, 2, 3
 """
 

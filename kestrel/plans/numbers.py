@@ -41,8 +41,8 @@ FROM r GROUP BY i // 5 HAVING count(*) = 5
 """
 
 PROC_TUMBLING_NUMBER_SUM_SQL = f"""
-SELECT time_bucket(INTERVAL 5 SECOND, arrival_ts) AS window_start,
-       time_bucket(INTERVAL 5 SECOND, arrival_ts) + INTERVAL 5 SECOND AS window_end,
+SELECT make_timestamptz(epoch_us(arrival_ts) // 5000000 * 5000000) AS window_start,
+       make_timestamptz(epoch_us(arrival_ts) // 5000000 * 5000000 + 5000000) AS window_end,
        sum(n)::BIGINT AS total
 FROM ({NUMBERS_SQL}) GROUP BY 1, 2
 """

@@ -94,8 +94,8 @@ SELECT province, hi.id AS max_line_id, hi.c AS max_city, hi.m AS max_money,
 """
 
 PROVINCE_REVENUE_PER_MINUTE_SQL = f"""
-SELECT province, time_bucket(INTERVAL 1 MINUTE, arrival_ts) AS window_start,
-       time_bucket(INTERVAL 1 MINUTE, arrival_ts) + INTERVAL 1 MINUTE AS window_end,
+SELECT province, make_timestamptz(epoch_us(arrival_ts) // 60000000 * 60000000) AS window_start,
+       make_timestamptz(epoch_us(arrival_ts) // 60000000 * 60000000 + 60000000) AS window_end,
        count(*)::BIGINT AS orders, sum(money) AS money_total
 FROM ({ORDERS_SQL}) GROUP BY 1, 2, 3
 """

@@ -28,7 +28,7 @@ SELECT word, c::BIGINT AS count FROM t, range(1, total + 1) AS s(c)
 """
 
 ROLLING_UPPER_CASE_FILES_SQL = """
-SELECT strftime(arrival_ts, '%Y-%m-%d--%H') AS bucket, upper(line) AS line
+SELECT strftime(arrival_ts AT TIME ZONE 'UTC', '%Y-%m-%d--%H') AS bucket, upper(line) AS line
 FROM (SELECT DISTINCT line_id, arrival_ts, line FROM text_lines WHERE line IS NOT NULL)
 """
 

@@ -80,8 +80,8 @@ FROM w WHERE NOT COALESCE(s + 9999 <= hi, false) GROUP BY word, s
 """
 
 TICK_HOURLY_WORD_COUNTS_SQL = f"""
-SELECT word, time_bucket(INTERVAL 1 HOUR, event_ts) AS window_start,
-       time_bucket(INTERVAL 1 HOUR, event_ts) + INTERVAL 1 HOUR AS window_end, count(*)::BIGINT AS count
+SELECT word, make_timestamptz(epoch_us(event_ts) // 3600000000 * 3600000000) AS window_start,
+       make_timestamptz(epoch_us(event_ts) // 3600000000 * 3600000000 + 3600000000) AS window_end, count(*)::BIGINT AS count
 FROM ({TICKS_SQL}) GROUP BY 1, 2, 3
 """
 
