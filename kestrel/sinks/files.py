@@ -29,6 +29,11 @@ def write_csv_new(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
+def write_text_new(df: DataFrame, path: str, column: str = "value") -> None:
+    """Write one text line per row of ``column`` into ``path``, failing if it exists."""
+    df.select(F.col(column).cast("string").alias("value")).write.mode("errorifexists").text(path)
+
+
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
 

@@ -125,3 +125,25 @@ def test_rejects_and_rows_partition_deliveries(spark, data_root, folder_name):
         mine = {k[1]: v for k, v in report.items() if k[0] == feed}
         assert sum(v[0] for v in mine.values()) == len(rejected)
         assert all(v[1] == len(valid | rejected) for v in mine.values())
+
+
+def test_rolling_files_split_by_record_count(spark):
+    import glob
+
+    from kestrel.sinks.files import read_bucketed_text, start_rolling_text, write_text_new
+    from kestrel.sources.tables import read_feed_stream
+    from tests.test_streaming import land
+
+    work = job_folder(spark, "test-rolling")
+    land(spark, f"{work}/src", "b0", [(i, f"line {i}") for i in range(5)])
+    stream = read_feed_stream(spark, f"{work}/src/*", "text_lines").select(
+        F.upper("line").alias("value"), F.lit("2031-03-02--08").alias("bucket"))
+    start_rolling_text(stream.coalesce(1), f"{work}/out", f"{work}/ck", max_records_per_file=2,
+                       available_now=True).awaitTermination()
+    files_ = glob.glob(os.path.join(local_path(f"{work}/out"), "bucket=2031-03-02--08", "part-*"))
+    assert len(files_) == 3
+    assert sorted(r.line for r in read_bucketed_text(spark, f"{work}/out").collect()) == \
+        [f"LINE {i}" for i in range(5)]
+    write_text_new(stream.sparkSession.createDataFrame([("a",)], "value string"), f"{work}/text")
+    with pytest.raises(Exception):
+        write_text_new(stream.sparkSession.createDataFrame([("a",)], "value string"), f"{work}/text")
