@@ -29,12 +29,27 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
+def drop_redeliveries(stream: DataFrame, ids: list[str], horizon: str | None = None,
+                      time_column: str = "arrival_ts") -> DataFrame:
+    """Drop copies of a delivery across micro-batches and runs.
+
+    Without ``horizon`` every id is remembered (exact; state grows with the
+    number of ids). With ``horizon`` (such as ``"10 minutes"``) ids are
+    forgotten once the watermark on ``time_column`` passes them, which
+    bounds the state, as long as copies arrive within the horizon; rows
+    older than the watermark are dropped too.
+    """
+    if horizon is None:
+        return stream.dropDuplicates(ids)
+    return stream.withWatermark(time_column, horizon).dropDuplicatesWithinWatermark(ids)
+
+
 def start_ingest(spark: SparkSession, source_folder: str, table_path: str, checkpoint: str,
                  available_now: bool = True, max_files_per_trigger: int | None = None,
-                 processing_time: str | None = None) -> StreamingQuery:
+                 processing_time: str | None = None, dedup_horizon: str | None = None) -> StreamingQuery:
     """Start landing ``text_lines`` files of ``source_folder`` into ``table_path``."""
     stream = read_table_stream(spark, source_folder, "text_lines", max_files_per_trigger)
-    deduped = stream.dropDuplicates(["line_id"])
+    deduped = drop_redeliveries(stream, ["line_id"], dedup_horizon)
     writer = (deduped.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", table_path))
     if available_now:

@@ -222,3 +222,15 @@ def test_python_running_reduce(spark, width):
         best = max(best, v)
         exp_hi[i] = best
     assert {r.id: r.hi for r in mx.collect()} == exp_hi
+
+
+def test_hot_key_is_spread_over_buckets(spark):
+    from kestrel.operators.scan import BUCKET, bucket_of, choose_width
+
+    # One key holds every row: the scan must still cut it into several buckets.
+    df = spark.range(0, 200_000).withColumnRenamed("id", "seq").withColumn("k", F.lit("hot"))
+    width = choose_width(df, "seq", target_rows=50_000)
+    sizes = [r["count"] for r in df.withColumn(BUCKET, bucket_of("seq", width)).groupBy(BUCKET).count().collect()]
+    assert len(sizes) >= 4 and max(sizes) <= 50_000
+    out = keyed_scan(df, ["k"], ["seq"], [running_count("n")], width)
+    assert out.filter(F.col("n") != F.col("seq") + 1).count() == 0

@@ -161,3 +161,12 @@ def test_stateful_map_and_foreach_writer(spark):
         .awaitTermination()
     texts = sorted(r.text.split(" > ", 1)[1] for r in spark.read.json(f"{out}/part-*.jsonl").collect())
     assert texts == ["x", "x", "x", "y", "y"]
+
+
+def test_ingest_with_bounded_dedup_state(spark):
+    work = job_folder(spark, "test-ingest-horizon")
+    src, table, ckpt = f"{work}/src", f"{work}/table", f"{work}/ckpt"
+    land_file(src, "text_lines-0.parquet", [(1, "a"), (2, "b"), (1, "a")])
+    land_file(src, "text_lines-1.parquet", [(2, "b"), (3, "c")])
+    start_ingest(spark, src, table, ckpt, max_files_per_trigger=1, dedup_horizon="1 hour").awaitTermination()
+    assert sorted(r.line_id for r in spark.read.parquet(table).collect()) == [1, 2, 3]
