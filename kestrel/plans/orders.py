@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.parsing import has_fields, nth_field, parse_decimal
 from kestrel.operators.scan import (
-    choose_width, keyed_scan, running_count, running_first, running_max, running_min, running_sum)
+    choose_width, keyed_scan, running_first, running_max, running_min, running_sum)
 from kestrel.plans.parsed import Parsed, first_failure, split_valid
 from kestrel.sources.tables import read_table
 

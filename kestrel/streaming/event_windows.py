@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.functions.parsing import epoch_ms_to_ts, has_fields, nth_field, parse_long
 from kestrel.plans.numbers import parse_numbers

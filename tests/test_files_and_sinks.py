@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kestrel.plans import files, outputs
 from kestrel.session import job_folder, local_path
 from kestrel.sinks.files import read_csv, write_csv_new
-from kestrel.sinks.writers import PrefixedLineWriter, write_hash, write_partitions
+from kestrel.sinks.writers import write_hash
 
 
 def brute_lines(folder):

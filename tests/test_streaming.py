@@ -1,13 +1,7 @@
 """Streaming jobs: resume after a stop, replays, batch/stream parity, restarts."""
 
 import datetime as dt
-import json
 import os
-import uuid
-from collections import Counter
-
-import pytest
-from pyspark.sql import functions as F
 
 from kestrel.functions.tokens import explode_tokens
 from kestrel.operators.scan import keyed_scan, running_count
