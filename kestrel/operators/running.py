@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.operators.scan import Running, choose_width, keyed_scan
+from kestrel.operators.scan import Running, choose_buckets, keyed_scan
 
 
 def running_aggregate(df: DataFrame, keys: list[str], order: list[str], aggs: list[Running],
@@ -23,7 +23,7 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str], aggs: li
     if emit != "each":
         raise ValueError(f"emit must be 'each' or 'final', not {emit!r}")
     if width is None:
-        width = choose_width(df, order[0])
+        width = choose_buckets(df, order[0])
     return keyed_scan(df, keys, order, aggs, width)
 
 

@@ -12,7 +12,7 @@ rows are cut into buckets by a range of the first order column:
 4. the local scan and the earlier-bucket prefix are combined per row.
 
 The summary has one row per (key, bucket), so its size is bounded by the
-bucket count, which :func:`choose_width` caps. Exact copies of a row (same
+bucket count, which :func:`choose_buckets` caps. Exact copies of a row (same
 key and order values) are dropped inside the scan, so redelivered input
 counts once without an extra shuffle.
 """
@@ -105,10 +105,57 @@ def running_first(value: Column | str, name: str, order: list[str]) -> Running:
                    lambda p, l: F.coalesce(p, l))
 
 
-def bucket_of(column: str, width: int) -> Column:
-    """Integer bucket ``floor(column / width)``, computed without floating point."""
-    w = int(width)
-    return F.expr(f"(`{column}` - pmod(`{column}`, {w})) div {w}")
+@dataclass(frozen=True)
+class BucketSpec:
+    """Buckets ``[lo + i * width, lo + (i + 1) * width)`` for i in 0 .. count - 1,
+    with everything below the first or above the last bucket clamped into it.
+
+    Buckets stay contiguous, ordered ranges of the column, so prefix logic
+    holds; clamping keeps the bucket count fixed even when a few values lie
+    far outside the bulk of the data.
+    """
+
+    lo: int
+    width: int
+    count: int
+
+
+def bucket_of(column: str, spec: int | BucketSpec) -> Column:
+    """Bucket of integral ``column``, computed without floating point.
+
+    An ``int`` spec is a plain width: ``floor(column / width)``.
+    """
+    c = f"`{column}`"
+    if isinstance(spec, BucketSpec):
+        return F.expr(f"least(greatest(({c} - ({spec.lo})) div {int(spec.width)}, 0), {int(spec.count) - 1})")
+    w = int(spec)
+    return F.expr(f"({c} - pmod({c}, {w})) div {w}")
+
+
+def choose_buckets(df: DataFrame, column: str, target_rows: int = 1_000_000,
+                   max_buckets: int = 65_536, min_buckets: int | None = None,
+                   tail: float = 0.001) -> BucketSpec:
+    """Buckets over integral ``column`` holding about ``target_rows`` rows each.
+
+    One pass computes the row count and the ``tail`` and ``1 - tail``
+    quantiles; buckets split that central range evenly, and the few values
+    outside it are clamped into the edge buckets, so outliers cannot stretch
+    the buckets until one holds most rows. There are at least
+    ``min_buckets`` (default: the session's parallelism) and at most
+    ``max_buckets`` buckets, which bounds every per-bucket summary.
+    """
+    accuracy = max(10_000, int(4 / tail))
+    row = df.agg(F.count(F.col(column)).alias("n"),
+                 F.percentile_approx(column, [tail, 1.0 - tail], accuracy).alias("q")).first()
+    n = row["n"] if row else 0
+    if not n:
+        return BucketSpec(0, 1, 1)
+    lo, hi = int(row["q"][0]), int(row["q"][1])
+    if min_buckets is None:
+        min_buckets = df.sparkSession.sparkContext.defaultParallelism
+    count = max(1, min(max_buckets, max(min_buckets, math.ceil(n / target_rows))))
+    width = max(1, math.ceil((hi - lo + 1) / count))
+    return BucketSpec(lo, width, max(1, min(count, math.ceil((hi - lo + 1) / width))))
 
 
 def choose_width(df: DataFrame, column: str, target_rows: int = 1_000_000,
@@ -118,7 +165,8 @@ def choose_width(df: DataFrame, column: str, target_rows: int = 1_000_000,
     Runs one small aggregate (count, min and max of one column). There are
     at least ``min_buckets`` buckets (default: the session's parallelism, so
     every core has work) and never more than ``max_buckets``, which bounds
-    every per-bucket summary.
+    every per-bucket summary. Suits dense columns such as delivery sequence
+    numbers; :func:`choose_buckets` is robust to outliers.
     """
     row = df.agg(F.count(F.col(column)).alias("n"), F.min(column).alias("lo"),
                  F.max(column).alias("hi")).first()
@@ -131,7 +179,7 @@ def choose_width(df: DataFrame, column: str, target_rows: int = 1_000_000,
 
 
 def keyed_scan(df: DataFrame, keys: list[str], order: list[str], aggs: list[Running],
-               width: int, dedup: bool = True) -> DataFrame:
+               width: int | BucketSpec, dedup: bool = True) -> DataFrame:
     """Add one column per running aggregate, computed in ``order`` within ``keys``.
 
     ``order`` must be unique within a key once exact copies are dropped; its

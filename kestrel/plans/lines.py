@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.tokens import token_count
 from kestrel.operators.count_windows import count_windows
 from kestrel.operators.dedup import one_per_delivery
-from kestrel.operators.scan import choose_width
+from kestrel.operators.scan import choose_buckets
 from kestrel.operators.sessions import session_aggregate
 from kestrel.operators.windows import time_window_aggregate
 from kestrel.sources.tables import read_table
@@ -92,7 +92,7 @@ def count_window_per_line(spark: SparkSession, folder: str, size: int = 5) -> Da
     """Per whole line, each full group of ``size`` consecutive occurrences."""
     raw = read_table(spark, folder, "text_lines")
     lines = raw.select("line_id", "line").filter(F.col("line").isNotNull())
-    out = count_windows(lines, ["line"], "line_id", size, choose_width(raw, "line_id"),
+    out = count_windows(lines, ["line"], "line_id", size, choose_buckets(raw, "line_id"),
                         {"total": F.count(F.lit(1))}, dedup=True)
     return out.select("line", "window_index", "total", "first_line_id", "last_line_id")
 

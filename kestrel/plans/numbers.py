@@ -10,7 +10,7 @@ from kestrel.functions.parsing import parse_int
 from kestrel.operators.count_windows import count_windows
 from kestrel.operators.dedup import one_per_delivery
 from kestrel.operators.routing import connect_map, select_tags, tag_rows
-from kestrel.operators.scan import choose_width
+from kestrel.operators.scan import choose_buckets
 from kestrel.operators.sessions import session_aggregate
 from kestrel.operators.windows import time_window_aggregate
 from kestrel.plans.parsed import Parsed, first_failure, split_valid
@@ -108,7 +108,7 @@ def count_window_number_sum(spark: SparkSession, folder: str, size: int = 5) ->
     """Sum of each full group of ``size`` consecutive valid numbers in line_id order."""
     raw = read_table(spark, folder, "number_lines")
     valid = parse_numbers(raw).typed  # copies are dropped in the scan's own shuffle
-    out = count_windows(valid, [], "line_id", size, choose_width(raw, "line_id"),
+    out = count_windows(valid, [], "line_id", size, choose_buckets(raw, "line_id"),
                         {"total": F.sum(F.col("n").cast("long"))}, dedup=True)
     return out.select("window_index", "total", "first_line_id", "last_line_id")
 

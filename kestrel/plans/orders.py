@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.parsing import has_fields, nth_field, parse_decimal
 from kestrel.operators.scan import (
-    choose_width, keyed_scan, running_first, running_max, running_min, running_sum)
+    choose_buckets, keyed_scan, running_first, running_max, running_min, running_sum)
 from kestrel.plans.parsed import Parsed, first_failure, split_valid
 from kestrel.sources.tables import read_table
 
@@ -134,7 +134,7 @@ def parse_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 def _scan(spark: SparkSession, folder: str, keys: list[str], aggs) -> DataFrame:
     raw = read_table(spark, folder, "order_lines")
     valid = parse_orders(raw).typed  # copies are dropped in the scan's own shuffle
-    return keyed_scan(valid, keys, ["line_id"], aggs, choose_width(raw, "line_id"))
+    return keyed_scan(valid, keys, ["line_id"], aggs, choose_buckets(raw, "line_id"))
 
 
 def province_city_money_running(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.tokens import explode_tokens
-from kestrel.operators.scan import choose_width, keyed_scan, running_count
+from kestrel.operators.scan import choose_buckets, keyed_scan, running_count
 from kestrel.plans.lines import non_null_lines
 from kestrel.session import job_folder
 from kestrel.sinks.files import hour_bucket, read_bucketed_text, read_csv, start_rolling_text, write_csv_new
@@ -42,7 +42,7 @@ def running_comma_token_counts(raw: DataFrame, width: int) -> DataFrame:
 def write_running_counts_csv(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write every running count update of comma tokens as CSV to a new folder; read it back."""
     raw = read_table(spark, folder, "text_lines")
-    counts = running_comma_token_counts(raw, choose_width(raw, "line_id")).select("word", "count")
+    counts = running_comma_token_counts(raw, choose_buckets(raw, "line_id")).select("word", "count")
     target = target or f"{job_folder(spark, 'running_counts_csv')}/out"
     write_csv_new(counts, target)
     return read_csv(spark, target, "word string, count long")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators.scan import choose_width, keyed_scan, running_count, running_sum
+from kestrel.operators.scan import choose_buckets, keyed_scan, running_count, running_sum
 from kestrel.sources.tables import read_table
 
 DEFAULT_POISON = "error"
@@ -36,7 +36,7 @@ FROM r WHERE line <> 'error'
 
 def _lines(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
     raw = read_table(spark, folder, "text_lines")
-    return raw.select("line_id", "line").filter(F.col("line").isNotNull()), choose_width(raw, "line_id")
+    return raw.select("line_id", "line").filter(F.col("line").isNotNull()), choose_buckets(raw, "line_id")
 
 
 def line_state_count(spark: SparkSession, folder: str, poison: str = DEFAULT_POISON) -> DataFrame:

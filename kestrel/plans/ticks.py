@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.parsing import epoch_ms_to_ts, has_fields, nth_field, parse_datetime, parse_int, parse_long
-from kestrel.operators.scan import choose_width
+from kestrel.operators.scan import choose_buckets
 from kestrel.operators.sessions import session_aggregate
 from kestrel.operators.windows import (
     ms_to_ts, time_window_aggregate, window_pairs, windowed_counts, with_watermark_ms)
@@ -129,7 +129,7 @@ def parse_tick_lines(spark: SparkSession, folder: str) -> DataFrame:
 def _watermarked_ticks(spark: SparkSession, folder: str, delay_ms: int) -> DataFrame:
     raw = read_table(spark, folder, "tick_lines")
     valid = parse_ticks(raw).typed  # the scan's shuffle drops copies
-    return with_watermark_ms(valid, "line_id", "event_ms", delay_ms, choose_width(raw, "line_id"))
+    return with_watermark_ms(valid, "line_id", "event_ms", delay_ms, choose_buckets(raw, "line_id"))
 
 
 def tick_late_rows_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,7 +263,7 @@ def parse_stamped_lines(spark: SparkSession, folder: str) -> DataFrame:
 def _watermarked_readings(spark: SparkSession, folder: str, delay_ms: int) -> DataFrame:
     raw = read_table(spark, folder, "stamped_lines")
     valid = parse_readings(raw).typed  # the scan's shuffle drops copies
-    return with_watermark_ms(valid, "line_id", "event_ms", delay_ms, choose_width(raw, "line_id"))
+    return with_watermark_ms(valid, "line_id", "event_ms", delay_ms, choose_buckets(raw, "line_id"))
 
 
 def stamped_tumbling_total(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.tokens import explode_tokens
 from kestrel.operators.dedup import one_per_delivery
 from kestrel.operators.running import final_aggregate
-from kestrel.operators.scan import choose_width, keyed_scan, running_count, running_sum
+from kestrel.operators.scan import choose_buckets, keyed_scan, running_count, running_sum
 from kestrel.sources.tables import read_table
 
 ERROR_PREFIX = "error"
@@ -89,7 +89,7 @@ def word_count_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def _raw_tokens(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
     raw = read_table(spark, folder, "text_lines")
-    width = choose_width(raw, "line_id")
+    width = choose_buckets(raw, "line_id")
     return explode_tokens(raw.select("line_id", "line")), width
 
 

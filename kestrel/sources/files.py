@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.operators.scan import choose_width, keyed_scan, running_sum
+from kestrel.operators.scan import choose_buckets, keyed_scan, running_sum
 
 SEGMENTS_TYPE = T.StructType([
     T.StructField("newlines", T.IntegerType()),
@@ -53,7 +53,7 @@ def chunk_positions(appends: DataFrame, width: int | None = None) -> DataFrame:
                             chunk_segments("chunk").alias("s"))
     chunks = chunks.select("file_name", "append_no", "length", "s.newlines", "s.last_newline", "s.segments")
     if width is None:
-        width = choose_width(appends, "append_no")
+        width = choose_buckets(appends, "append_no")
     scanned = keyed_scan(chunks, ["file_name"], ["append_no"],
                          [running_sum("length", "_end"), running_sum(F.col("newlines").cast("long"), "_nl")],
                          width)

@@ -234,3 +234,19 @@ def test_hot_key_is_spread_over_buckets(spark):
     assert len(sizes) >= 4 and max(sizes) <= 50_000
     out = keyed_scan(df, ["k"], ["seq"], [running_count("n")], width)
     assert out.filter(F.col("n") != F.col("seq") + 1).count() == 0
+
+
+def test_outliers_do_not_collapse_buckets(spark):
+    from kestrel.operators.scan import BUCKET, bucket_of, choose_buckets
+
+    # Dense values plus two far-off outliers: buckets must still split the bulk.
+    dense = spark.range(0, 100_000).withColumnRenamed("id", "t")
+    far = spark.createDataFrame([(-10**15,), (10**15,)], "t long")
+    df = dense.unionByName(far)
+    spec = choose_buckets(df, "t", target_rows=10_000, min_buckets=1)
+    sizes = [r["count"] for r in df.withColumn(BUCKET, bucket_of("t", spec)).groupBy(BUCKET).count().collect()]
+    assert len(sizes) >= 8 and max(sizes) <= 15_000
+    rows = [("k", t) for t in (0, 4_000_000, 9_000_000, 10**15)]
+    ts = spark.createDataFrame(rows, "k string, t long").withColumn("ts", F.timestamp_micros("t"))
+    out = session_aggregate(ts, ["k"], "ts", 5_000_000, {"n": ("count", F.lit(1))})
+    assert sorted(r.n for r in out.collect()) == [1, 3]
