@@ -9,7 +9,7 @@ is computed over line_id buckets, so no step puts the whole feed in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.parsing import epoch_ms_to_ts, has_fields, nth_field, parse_datetime, parse_int, parse_long
@@ -284,3 +284,46 @@ def stamped_session_total(spark: SparkSession, folder: str) -> DataFrame:
     return session_aggregate(valid, [], "event_ts", SESSION_GAP_US,
                              {"rows": ("count", F.lit(1)), "total": ("sum", F.col("n").cast("long"))},
                              copies_of="line_id")
+
+
+# Lateness of ticks: arrival minus event time, in ranges that bracket the
+# usual watermark delays (upper bounds in milliseconds; the last is open).
+LATENESS_BOUNDS_MS = [0, 1_000, 2_000, 10_000, 60_000, 600_000, 3_600_000]
+
+TICK_LATENESS_PROFILE_SQL = f"""
+WITH d AS (SELECT (epoch_us(arrival_ts) // 1000) - (epoch_us(event_ts) // 1000) AS late_ms FROM ({TICKS_SQL})),
+b AS (SELECT CASE {" ".join(f"WHEN late_ms < {b} THEN {i}" for i, b in enumerate(LATENESS_BOUNDS_MS))}
+                  ELSE {len(LATENESS_BOUNDS_MS)} END AS bucket FROM d),
+c AS (SELECT bucket, count(*) AS rows FROM b GROUP BY bucket)
+SELECT CAST(bucket AS INTEGER) AS bucket,
+       CASE WHEN bucket = 0 THEN NULL ELSE CAST([{", ".join(str(b) for b in LATENESS_BOUNDS_MS)}][bucket] AS BIGINT) END AS from_ms,
+       CASE WHEN bucket = {len(LATENESS_BOUNDS_MS)} THEN NULL
+            ELSE CAST([{", ".join(str(b) for b in LATENESS_BOUNDS_MS)}][bucket + 1] AS BIGINT) END AS below_ms,
+       rows::BIGINT AS rows,
+       (sum(rows) OVER (ORDER BY bucket ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::BIGINT AS rows_up_to
+FROM c
+"""
+
+
+def tick_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How late valid ticks arrive (arrival minus event time), in ranges.
+
+    One row per lateness range: ``bucket``, its bounds ``from_ms`` (null for
+    "ahead of arrival") and ``below_ms`` (null for the open last range),
+    ``rows`` and ``rows_up_to`` (rows in this and all earlier ranges). The
+    share kept by a watermark delay d is roughly ``rows_up_to`` of the range
+    ending at d over all rows, which helps choose the delay.
+    """
+    t = ticks(spark, folder)
+    late_ms = F.floor(F.unix_micros("arrival_ts") / 1000) - F.floor(F.unix_micros("event_ts") / 1000)
+    bucket = F.lit(len(LATENESS_BOUNDS_MS))
+    for i, bound in reversed(list(enumerate(LATENESS_BOUNDS_MS))):
+        bucket = F.when(late_ms < bound, F.lit(i)).otherwise(bucket)
+    counts = t.select(bucket.cast("int").alias("bucket")).groupBy("bucket").agg(F.count(F.lit(1)).alias("rows"))
+    bounds = [None] + LATENESS_BOUNDS_MS + [None]
+    lower = F.element_at(F.array(*[F.lit(b).cast("long") for b in bounds]), F.col("bucket") + 1)
+    upper = F.element_at(F.array(*[F.lit(b).cast("long") for b in bounds]), F.col("bucket") + 2)
+    # A handful of ranges: ordering them needs no data shuffle.
+    running = F.sum("rows").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0))
+    return counts.select("bucket", lower.alias("from_ms"), upper.alias("below_ms"), "rows",
+                         running.alias("rows_up_to"))

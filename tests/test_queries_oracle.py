@@ -24,7 +24,7 @@ JOBS = [
     (ticks, "tick_late_reconciliation"), (ticks, "tick_tumbling_total"), (ticks, "tick_sliding_word_count"),
     (ticks, "tick_hourly_word_counts"), (ticks, "tick_session_word_count"),
     (ticks, "parse_stamped_lines"), (ticks, "stamped_tumbling_total"), (ticks, "stamped_sliding_total"),
-    (ticks, "stamped_session_total"),
+    (ticks, "stamped_session_total"), (ticks, "tick_lateness_profile"),
     (lines, "proc_tumbling_line_count"), (lines, "proc_sliding_line_count"),
     (lines, "proc_session_line_count"), (lines, "count_window_per_line"),
     (lines, "feed_activity_sessions"),
