@@ -126,6 +126,13 @@ def redis_client_factory(host: str, port: int, password: str | None = None) -> C
     return make
 
 
+def merge_statement(table: str, staging: str, key: str, value: str) -> str:
+    """Standard SQL MERGE replacing ``value`` by key from a staging table."""
+    return (f"MERGE INTO {table} t USING {staging} s ON t.{key} = s.{key} "
+            f"WHEN MATCHED THEN UPDATE SET {value} = s.{value} "
+            f"WHEN NOT MATCHED THEN INSERT ({key}, {value}) VALUES (s.{key}, s.{value})")
+
+
 def jdbc_upsert(spark: SparkSession, changes: DataFrame, url: str, table: str, key: str,
                 value: str, properties: dict[str, str]) -> None:
     """Upsert ``changes`` (one row per key) into ``table`` replacing values.
@@ -136,9 +143,7 @@ def jdbc_upsert(spark: SparkSession, changes: DataFrame, url: str, table: str, k
     """
     staging = f"{table}_staging_{uuid.uuid4().hex[:8]}"
     changes.select(key, value).write.mode("overwrite").jdbc(url, staging, properties=properties)
-    merge = (f"MERGE INTO {table} t USING {staging} s ON t.{key} = s.{key} "
-             f"WHEN MATCHED THEN UPDATE SET {value} = s.{value} "
-             f"WHEN NOT MATCHED THEN INSERT ({key}, {value}) VALUES (s.{key}, s.{value})")
+    merge = merge_statement(table, staging, key, value)
     jvm = spark.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k, v in properties.items():

@@ -147,3 +147,11 @@ def test_rolling_files_split_by_record_count(spark):
     write_text_new(stream.sparkSession.createDataFrame([("a",)], "value string"), f"{work}/text")
     with pytest.raises(Exception):
         write_text_new(stream.sparkSession.createDataFrame([("a",)], "value string"), f"{work}/text")
+
+
+def test_merge_statement_replaces_by_key():
+    from kestrel.sinks.writers import merge_statement
+
+    sql = merge_statement("t_wordcount", "t_stage", "word", "counts")
+    assert sql.startswith("MERGE INTO t_wordcount t USING t_stage s ON t.word = s.word")
+    assert "UPDATE SET counts = s.counts" in sql and "INSERT (word, counts)" in sql
