@@ -134,7 +134,8 @@ def bucket_of(column: str, spec: int | BucketSpec) -> Column:
 
 def choose_buckets(df: DataFrame, column: str, target_rows: int = 1_000_000,
                    max_buckets: int = 65_536, min_buckets: int | None = None,
-                   tail: float = 0.001) -> BucketSpec:
+                   tail: float = 0.001, sample_fraction: float | None = None,
+                   sampled_fraction: float | None = None) -> BucketSpec:
     """Buckets over integral ``column`` holding about ``target_rows`` rows each.
 
     One pass computes the row count and the ``tail`` and ``1 - tail``
@@ -143,11 +144,19 @@ def choose_buckets(df: DataFrame, column: str, target_rows: int = 1_000_000,
     the buckets until one holds most rows. There are at least
     ``min_buckets`` (default: the session's parallelism) and at most
     ``max_buckets`` buckets, which bounds every per-bucket summary.
+
+    With ``sample_fraction`` the boundaries come from a sample of ``df``
+    (every row is still bucketed and processed). When ``df`` already is a
+    sample (say, of the raw input, to skip an extra pass over expensive
+    derived columns), ``sampled_fraction`` tells its fraction.
     """
     accuracy = max(10_000, int(4 / tail))
+    scale = 1.0 / sampled_fraction if sampled_fraction else 1.0
+    if sample_fraction:
+        df, scale = df.sample(fraction=sample_fraction, seed=17), scale / sample_fraction
     row = df.agg(F.count(F.col(column)).alias("n"),
                  F.percentile_approx(column, [tail, 1.0 - tail], accuracy).alias("q")).first()
-    n = row["n"] if row else 0
+    n = int((row["n"] if row else 0) * scale)
     if not n:
         return BucketSpec(0, 1, 1)
     lo, hi = int(row["q"][0]), int(row["q"][1])

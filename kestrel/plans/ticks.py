@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.parsing import epoch_ms_to_ts, has_fields, nth_field, parse_datetime, parse_int, parse_long
 from kestrel.operators.scan import choose_buckets
-from kestrel.operators.sessions import session_aggregate
+from kestrel.operators.sessions import session_aggregate, time_buckets
 from kestrel.operators.windows import (
     ms_to_ts, time_window_aggregate, window_pairs, windowed_counts, with_watermark_ms)
 from kestrel.plans.parsed import Parsed, first_failure, split_valid
 from kestrel.sources.tables import read_table
 
 SESSION_GAP_US = 5_000_000
+# Share of raw rows parsed to place session time buckets (boundaries only).
+BUCKET_SAMPLE = 0.02
 
 # Valid ticks, one per line_id: fields split at ',' without trailing empty ones.
 TICKS_SQL = """
@@ -176,9 +178,11 @@ def tick_hourly_word_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def tick_session_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Per word, event-time sessions split by gaps over 5 seconds, with counts."""
-    valid = parse_ticks(read_table(spark, folder, "tick_lines")).typed
-    return session_aggregate(valid, ["word"], "event_ts", SESSION_GAP_US,
-                             {"count": ("count", F.lit(1))}, copies_of="line_id")
+    raw = read_table(spark, folder, "tick_lines")
+    buckets = time_buckets(parse_ticks(raw.sample(fraction=BUCKET_SAMPLE, seed=17)).typed, "event_ts",
+                           SESSION_GAP_US, BUCKET_SAMPLE)
+    return session_aggregate(parse_ticks(raw).typed, ["word"], "event_ts", SESSION_GAP_US,
+                             {"count": ("count", F.lit(1))}, width_us=buckets, copies_of="line_id")
 
 
 # Valid readings, one per line_id: strict UTC date-time and a 32-bit count.
@@ -280,10 +284,12 @@ def stamped_sliding_total(spark: SparkSession, folder: str) -> DataFrame:
 
 def stamped_session_total(spark: SparkSession, folder: str) -> DataFrame:
     """Keyless event-time sessions of readings split by gaps over 5 seconds."""
-    valid = parse_readings(read_table(spark, folder, "stamped_lines")).typed
-    return session_aggregate(valid, [], "event_ts", SESSION_GAP_US,
+    raw = read_table(spark, folder, "stamped_lines")
+    buckets = time_buckets(parse_readings(raw.sample(fraction=BUCKET_SAMPLE, seed=17)).typed, "event_ts",
+                           SESSION_GAP_US, BUCKET_SAMPLE)
+    return session_aggregate(parse_readings(raw).typed, [], "event_ts", SESSION_GAP_US,
                              {"rows": ("count", F.lit(1)), "total": ("sum", F.col("n").cast("long"))},
-                             copies_of="line_id")
+                             width_us=buckets, copies_of="line_id")
 
 
 # Lateness of ticks: arrival minus event time, in ranges that bracket the
