@@ -155,3 +155,21 @@ def test_merge_statement_replaces_by_key():
     sql = merge_statement("t_wordcount", "t_stage", "word", "counts")
     assert sql.startswith("MERGE INTO t_wordcount t USING t_stage s ON t.word = s.word")
     assert "UPDATE SET counts = s.counts" in sql and "INSERT (word, counts)" in sql
+
+
+def test_parsed_orders_land_as_tables(spark, data_root):
+    from kestrel.plans.orders import parse_orders
+    from kestrel.sources.tables import read_table
+
+    folder = os.path.join(data_root, "odd")
+    parsed = parse_orders(read_table(spark, folder, "order_lines"))
+    work = job_folder(spark, "test-parsed")
+    parsed.write(f"{work}/orders", f"{work}/rejects")
+    rows = spark.read.parquet(f"{work}/orders")
+    rejects = spark.read.parquet(f"{work}/rejects")
+    assert rows.count() == parsed.rows.count() and rejects.count() == parsed.rejects.count()
+    reasons = {r.reason for r in rejects.select("reason").distinct().collect()}
+    assert reasons <= {"null line", "fewer than 3 fields", "money is not a number"} and reasons
+    assert rejects.columns == ["line_id", "line", "reason"]
+    with pytest.raises(Exception):
+        parsed.write(f"{work}/orders", f"{work}/rejects")
