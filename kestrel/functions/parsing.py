@@ -59,7 +59,8 @@ def parse_datetime(text: Column | str) -> Column:
 
     ts = F.try_make_timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2),
                               F.lit("UTC"))
-    return F.when(t.rlike(DATETIME_TEXT), ts)
+    # make_timestamp would roll a 60th second into the next minute; a real time has none.
+    return F.when(t.rlike(DATETIME_TEXT) & (part(18, 2) < 60), ts)
 
 
 def epoch_ms_to_ts(ms: Column | str) -> Column:

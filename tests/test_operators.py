@@ -60,10 +60,11 @@ def test_parsers(spark):
     money = spark.createDataFrame([("1e3",), (" 12.5",), ("n/a",), ("-3",), ("",)], "s string")
     assert [r[0] for r in money.select(parse_decimal(F.trim("s"))).collect()] == [1000.0, 12.5, None, -3.0, None]
     stamps = spark.createDataFrame([("2031-03-02 08:00:03",), ("2031-02-30 08:00:00",), ("2031-03-02 8:00:00",),
-                                    ("2031/03/02 08:00:00",), ("2031-03-02T08:00:00",), ("2031-03-02 24:00:00",)],
+                                    ("2031/03/02 08:00:00",), ("2031-03-02T08:00:00",), ("2031-03-02 24:00:00",),
+                                    ("2031-03-02 08:00:60",), ("2031-03-02 08:60:00",)],
                                    "s string")
     got = [r[0] for r in stamps.select(parse_datetime("s")).collect()]
-    assert got[0] == dt.datetime(2031, 3, 2, 8, 0, 3) and got[1:] == [None] * 5
+    assert got[0] == dt.datetime(2031, 3, 2, 8, 0, 3) and got[1:] == [None] * 7
     ticks = spark.createDataFrame([("5,a",), ("5,a,b",), ("5,",), ("5,,x",), (" 5,a",), ("5.0,a",), ("x,a",), (",,",)],
                                   "s string")
     out = ticks.select(has_fields("s", 2).alias("ok"), parse_long(nth_field("s", 1)).alias("ms"),
@@ -250,3 +251,22 @@ def test_outliers_do_not_collapse_buckets(spark):
     ts = spark.createDataFrame(rows, "k string, t long").withColumn("ts", F.timestamp_micros("t"))
     out = session_aggregate(ts, ["k"], "ts", 5_000_000, {"n": ("count", F.lit(1))})
     assert sorted(r.n for r in out.collect()) == [1, 3]
+
+
+def test_tokens_property_random_lines(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from([" ", ",", "\t", "a", "B", "é", "́", "省", "\n"])
+    lines_ = st.one_of(st.none(), st.text(alphabet, max_size=12))
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(lines_, min_size=1, max_size=40), st.sampled_from([" ", ","]))
+    def check(batch, delim):
+        rows = list(enumerate(batch))
+        df = spark.createDataFrame(rows, "line_id long, line string")
+        got = sorted(tuple(r) for r in explode_tokens(df, delimiter=delim).collect())
+        expected = sorted((i, pos, w) for i, line in rows for pos, w in enumerate(java_split(line, delim)))
+        assert got == expected
+
+    check()
