@@ -214,8 +214,8 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[str], aggs: list[Runn
     earlier = ws.rowsBetween(Window.unboundedPreceding, -1)
     prefix = summary.select(*part, *[a.prefix(F.col(f"_s_{a.name}"), earlier).alias(f"_p_{a.name}")
                                      for a in aggs])
-    if not keys:
-        # One row per bucket, and the bucket count is capped: safe to broadcast.
+    if not keys and isinstance(width, BucketSpec):
+        # One row per bucket and at most ``width.count`` buckets: a proven bound.
         prefix = F.broadcast(prefix)
     joined = local.join(prefix, on=part, how="left")
     return joined.select(*base_cols, *[a.combine(F.col(f"_p_{a.name}"), F.col(f"_l_{a.name}")).alias(a.name)
