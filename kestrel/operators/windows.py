@@ -27,13 +27,13 @@ def window_starts_ms(ms: Column, size_ms: int, slide_ms: int | None = None) -> C
     return F.array(*[last - F.lit(i * slide) for i in range(k - 1, -1, -1)])
 
 
-def with_watermark_ms(df: DataFrame, order: str, event_ms: str, delay_ms: int, width: int,
-                      name: str = "watermark_ms") -> DataFrame:
+def with_watermark_ms(df: DataFrame, order: str, event_ms: str, delay_ms: int, width,
+                      name: str = "watermark_ms", dedup: bool = True) -> DataFrame:
     """Add ``name``: max ``event_ms`` of rows earlier in ``order``, minus ``delay_ms``.
 
     Null for the first row. ``order`` must be unique (copies are dropped).
     """
-    out = keyed_scan(df, [], [order], [running_max(event_ms, "_wm_max", inclusive=False)], width)
+    out = keyed_scan(df, [], [order], [running_max(event_ms, "_wm_max", inclusive=False)], width, dedup=dedup)
     return out.withColumn(name, F.col("_wm_max") - F.lit(delay_ms)).drop("_wm_max")
 
 

@@ -83,24 +83,22 @@ def proc_sliding_line_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def proc_session_line_count(spark: SparkSession, folder: str) -> DataFrame:
     """Per whole line, arrival-time sessions closed by 5 seconds without it."""
-    raw = read_table(spark, folder, "text_lines").select("line_id", "arrival_ts", "line")
-    return session_aggregate(raw.filter(F.col("line").isNotNull()), ["line"], "arrival_ts", SESSION_GAP_US,
-                             {"count": ("count", F.lit(1))}, copies_of="line_id")
+    return session_aggregate(non_null_lines(spark, folder), ["line"], "arrival_ts", SESSION_GAP_US,
+                             {"count": ("count", F.lit(1))})
 
 
 def count_window_per_line(spark: SparkSession, folder: str, size: int = 5) -> DataFrame:
     """Per whole line, each full group of ``size`` consecutive occurrences."""
     raw = read_table(spark, folder, "text_lines")
-    lines = raw.select("line_id", "line").filter(F.col("line").isNotNull())
+    lines = one_per_delivery(raw.select("line_id", "line").filter(F.col("line").isNotNull()))
     out = count_windows(lines, ["line"], "line_id", size, choose_buckets(raw, "line_id"),
-                        {"total": F.count(F.lit(1))}, dedup=True)
+                        {"total": F.count(F.lit(1))}, dedup=False)
     return out.select("line", "window_index", "total", "first_line_id", "last_line_id")
 
 
 def feed_activity_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed, arrival sessions split by pauses over 5 seconds: lines and words."""
     raw = read_table(spark, folder, "text_lines")
-    rows = raw.select("line_id", "feed", "arrival_ts", token_count("line").alias("n_words"))
+    rows = one_per_delivery(raw.select("line_id", "feed", "arrival_ts", token_count("line").alias("n_words")))
     return session_aggregate(rows, ["feed"], "arrival_ts", SESSION_GAP_US,
-                             {"lines": ("count", F.lit(1)), "words": ("sum", F.col("n_words"))},
-                             copies_of="line_id")
+                             {"lines": ("count", F.lit(1)), "words": ("sum", F.col("n_words"))})

@@ -107,9 +107,9 @@ def split_even_odd(spark: SparkSession, folder: str, selected: tuple[str, ...] =
 def count_window_number_sum(spark: SparkSession, folder: str, size: int = 5) -> DataFrame:
     """Sum of each full group of ``size`` consecutive valid numbers in line_id order."""
     raw = read_table(spark, folder, "number_lines")
-    valid = parse_numbers(raw).typed  # copies are dropped in the scan's own shuffle
+    valid = parse_numbers(raw).rows  # one per line_id; copies collapse map-side
     out = count_windows(valid, [], "line_id", size, choose_buckets(raw, "line_id"),
-                        {"total": F.sum(F.col("n").cast("long"))}, dedup=True)
+                        {"total": F.sum(F.col("n").cast("long"))}, dedup=False)
     return out.select("window_index", "total", "first_line_id", "last_line_id")
 
 
@@ -127,10 +127,8 @@ def proc_sliding_number_sum(spark: SparkSession, folder: str) -> DataFrame:
 
 def proc_session_number_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions of arrival time split by pauses over 5 seconds: rows and sum."""
-    valid = parse_numbers(read_table(spark, folder, "number_lines")).typed
-    return session_aggregate(valid, [], "arrival_ts", SESSION_GAP_US,
-                             {"rows": ("count", F.lit(1)), "total": ("sum", F.col("n").cast("long"))},
-                             copies_of="line_id")
+    return session_aggregate(numbers(spark, folder), [], "arrival_ts", SESSION_GAP_US,
+                             {"rows": ("count", F.lit(1)), "total": ("sum", F.col("n").cast("long"))})
 
 
 def connect_co_map(spark: SparkSession, folder: str) -> DataFrame:

@@ -133,8 +133,8 @@ def parse_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def _scan(spark: SparkSession, folder: str, keys: list[str], aggs) -> DataFrame:
     raw = read_table(spark, folder, "order_lines")
-    valid = parse_orders(raw).typed  # copies are dropped in the scan's own shuffle
-    return keyed_scan(valid, keys, ["line_id"], aggs, choose_buckets(raw, "line_id"))
+    valid = parse_orders(raw).rows  # one per line_id; copies collapse map-side
+    return keyed_scan(valid, keys, ["line_id"], aggs, choose_buckets(raw, "line_id"), dedup=False)
 
 
 def province_city_money_running(spark: SparkSession, folder: str) -> DataFrame:

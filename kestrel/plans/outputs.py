@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.tokens import explode_tokens
+from kestrel.operators.dedup import one_per_delivery
 from kestrel.operators.scan import choose_buckets, keyed_scan, running_count
 from kestrel.plans.lines import non_null_lines
 from kestrel.session import job_folder
@@ -35,8 +36,9 @@ FROM (SELECT DISTINCT line_id, arrival_ts, line FROM text_lines WHERE line IS NO
 
 def running_comma_token_counts(raw: DataFrame, width: int) -> DataFrame:
     """Per comma token occurrence in line_id order: word and its count so far."""
-    tokens = explode_tokens(raw.select("line_id", "line").filter(F.col("line").isNotNull()), delimiter=",")
-    return keyed_scan(tokens, ["word"], ["line_id", "pos"], [running_count("count")], width)
+    lines = one_per_delivery(raw.select("line_id", "line").filter(F.col("line").isNotNull()))
+    tokens = explode_tokens(lines, delimiter=",")
+    return keyed_scan(tokens, ["word"], ["line_id", "pos"], [running_count("count")], width, dedup=False)
 
 
 def write_running_counts_csv(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.operators.dedup import one_per_delivery
 from kestrel.operators.scan import choose_buckets, keyed_scan, running_count, running_sum
 from kestrel.sources.tables import read_table
 
@@ -36,14 +37,15 @@ FROM r WHERE line <> 'error'
 
 def _lines(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
     raw = read_table(spark, folder, "text_lines")
-    return raw.select("line_id", "line").filter(F.col("line").isNotNull()), choose_buckets(raw, "line_id")
+    lines = one_per_delivery(raw.select("line_id", "line").filter(F.col("line").isNotNull()))
+    return lines, choose_buckets(raw, "line_id")
 
 
 def line_state_count(spark: SparkSession, folder: str, poison: str = DEFAULT_POISON) -> DataFrame:
     """Per non-poison line: line_id, line and the count of that line text so far."""
     lines, width = _lines(spark, folder)
     kept = lines.filter(F.col("line") != F.lit(poison))
-    out = keyed_scan(kept, ["line"], ["line_id"], [running_count("count")], width)
+    out = keyed_scan(kept, ["line"], ["line_id"], [running_count("count")], width, dedup=False)
     return out.select("line_id", "line", "count")
 
 
@@ -55,7 +57,7 @@ def line_count_restart_without_state(spark: SparkSession, folder: str, poison: s
     """
     lines, width = _lines(spark, folder)
     flagged = lines.withColumn("is_poison", (F.col("line") == F.lit(poison)).cast("long"))
-    numbered = keyed_scan(flagged, [], ["line_id"], [running_sum("is_poison", "restart")], width)
+    numbered = keyed_scan(flagged, [], ["line_id"], [running_sum("is_poison", "restart")], width, dedup=False)
     kept = numbered.filter(F.col("is_poison") == 0).drop("is_poison")
     out = keyed_scan(kept, ["restart", "line"], ["line_id"], [running_count("count")], width, dedup=False)
     return out.select("line_id", "line", F.col("restart").cast("long").alias("restart"), "count")

@@ -130,8 +130,8 @@ def parse_tick_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def _watermarked_ticks(spark: SparkSession, folder: str, delay_ms: int) -> DataFrame:
     raw = read_table(spark, folder, "tick_lines")
-    valid = parse_ticks(raw).typed  # the scan's shuffle drops copies
-    return with_watermark_ms(valid, "line_id", "event_ms", delay_ms, choose_buckets(raw, "line_id"))
+    valid = parse_ticks(raw).rows  # one per line_id; copies collapse map-side
+    return with_watermark_ms(valid, "line_id", "event_ms", delay_ms, choose_buckets(raw, "line_id"), dedup=False)
 
 
 def tick_late_rows_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,8 +181,8 @@ def tick_session_word_count(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_table(spark, folder, "tick_lines")
     buckets = time_buckets(parse_ticks(raw.sample(fraction=BUCKET_SAMPLE, seed=17)).typed, "event_ts",
                            SESSION_GAP_US, BUCKET_SAMPLE)
-    return session_aggregate(parse_ticks(raw).typed, ["word"], "event_ts", SESSION_GAP_US,
-                             {"count": ("count", F.lit(1))}, width_us=buckets, copies_of="line_id")
+    return session_aggregate(parse_ticks(raw).rows, ["word"], "event_ts", SESSION_GAP_US,
+                             {"count": ("count", F.lit(1))}, width_us=buckets)
 
 
 # Valid readings, one per line_id: strict UTC date-time and a 32-bit count.
@@ -266,8 +266,8 @@ def parse_stamped_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def _watermarked_readings(spark: SparkSession, folder: str, delay_ms: int) -> DataFrame:
     raw = read_table(spark, folder, "stamped_lines")
-    valid = parse_readings(raw).typed  # the scan's shuffle drops copies
-    return with_watermark_ms(valid, "line_id", "event_ms", delay_ms, choose_buckets(raw, "line_id"))
+    valid = parse_readings(raw).rows  # one per line_id; copies collapse map-side
+    return with_watermark_ms(valid, "line_id", "event_ms", delay_ms, choose_buckets(raw, "line_id"), dedup=False)
 
 
 def stamped_tumbling_total(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,9 +287,9 @@ def stamped_session_total(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_table(spark, folder, "stamped_lines")
     buckets = time_buckets(parse_readings(raw.sample(fraction=BUCKET_SAMPLE, seed=17)).typed, "event_ts",
                            SESSION_GAP_US, BUCKET_SAMPLE)
-    return session_aggregate(parse_readings(raw).typed, [], "event_ts", SESSION_GAP_US,
+    return session_aggregate(parse_readings(raw).rows, [], "event_ts", SESSION_GAP_US,
                              {"rows": ("count", F.lit(1)), "total": ("sum", F.col("n").cast("long"))},
-                             width_us=buckets, copies_of="line_id")
+                             width_us=buckets)
 
 
 # Lateness of ticks: arrival minus event time, in ranges that bracket the

@@ -87,19 +87,22 @@ def word_count_totals(spark: SparkSession, folder: str) -> DataFrame:
     return word_totals(tokenize_lines(spark, folder))
 
 
-def _raw_tokens(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
+def _raw_tokens(spark: SparkSession, folder: str) -> tuple[DataFrame, object]:
     raw = read_table(spark, folder, "text_lines")
     width = choose_buckets(raw, "line_id")
-    return explode_tokens(raw.select("line_id", "line")), width
+    # Copies are dropped before tokenizing: the distinct removes them map-side,
+    # so even a record delivered a huge number of times never piles up in one task.
+    return explode_tokens(one_per_delivery(raw.select("line_id", "line"))), width
 
 
-def running_word_counts(tokens: DataFrame, width: int, seed: int | None = None) -> DataFrame:
+def running_word_counts(tokens: DataFrame, width, seed: int | None = None, dedup: bool = False) -> DataFrame:
     """Per token occurrence, the word's occurrences so far (plus ``seed``).
 
-    Redelivered lines give identical (word, line_id, pos) rows, which the
-    scan drops in the same shuffle that groups the word.
+    ``tokens`` must hold each (line_id, pos) once unless ``dedup`` is set, in
+    which case the scan drops exact copies in its own shuffle.
     """
-    return keyed_scan(tokens, ["word"], ["line_id", "pos"], [running_count("count", seed=seed)], width)
+    return keyed_scan(tokens, ["word"], ["line_id", "pos"], [running_count("count", seed=seed)], width,
+                      dedup=dedup)
 
 
 def socket_word_count_running(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +135,7 @@ def word_count_by_reduce(spark: SparkSession, folder: str) -> DataFrame:
     """
     tokens, width = _raw_tokens(spark, folder)
     ones = tokens.withColumn("one", F.lit(1).cast("long"))
-    out = keyed_scan(ones, ["word"], ["line_id", "pos"], [running_sum("one", "count")], width)
+    out = keyed_scan(ones, ["word"], ["line_id", "pos"], [running_sum("one", "count")], width, dedup=False)
     return out.select("line_id", "pos", "word", F.col("count").cast("long").alias("count"))
 
 
