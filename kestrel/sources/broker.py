@@ -30,7 +30,8 @@ def decode_records(records: DataFrame, topic: str = "wordfeed", dedup: bool = Tr
     and line; rejects has partition_id, msg_offset and reason. Replayed
     copies of a record count once when ``dedup`` is on.
     """
-    mine = records.filter(F.col("topic") == F.lit(topic))
+    # Keep only what the lines need before copies are dropped: less to shuffle.
+    mine = records.filter(F.col("topic") == F.lit(topic)).select(*RECORD_ID, "msg_ts", "msg_value")
     if dedup:
         mine = one_per_delivery(mine, RECORD_ID)
     line = decoded_value()

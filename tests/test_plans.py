@@ -32,3 +32,17 @@ def test_native_plan(spark, data_root, module, name):
             # Allowed: one row per bucket, or the (at most two) boundary sessions per bucket.
             assert "HashAggregate" in below or "_sess_local" in below, \
                 f"single partition over raw rows:\n{line}\n{below}"
+
+
+def test_topic_filter_and_columns_reach_the_scan(spark, data_root):
+    from kestrel.plans import broker
+
+    plan = executed_plan(broker.decode_wire_messages(spark, os.path.join(data_root, "sf0.001")))
+    scan = next(line for line in plan.split("\n") if "FileScan parquet" in line)
+    assert "EqualTo(topic,wordfeed)" in scan
+    assert "msg_key" not in scan.split("ReadSchema:")[1]
+
+
+def test_word_totals_combine_map_side(spark, data_root):
+    plan = executed_plan(words.word_count_totals(spark, os.path.join(data_root, "sf0.001")))
+    assert "partial_count" in plan
