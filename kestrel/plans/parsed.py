@@ -15,11 +15,14 @@ class Parsed:
     """``rows``: one typed row per distinct valid delivery. ``rejects``: one
     row per distinct invalid delivery with its id, raw line and reason.
     ``typed``: the valid rows before copies are dropped, for jobs whose own
-    shuffle drops them anyway (such as the bucketed scan)."""
+    shuffle drops them anyway (such as the bucketed scan). ``verdicts``: one
+    row per distinct delivery with its id and reason (null when valid), from
+    a single pass over the input."""
 
     rows: DataFrame
     rejects: DataFrame
     typed: DataFrame
+    verdicts: DataFrame | None = None
 
     def write(self, rows_path: str, rejects_path: str, mode: str = "errorifexists") -> None:
         """Land typed rows and rejects as Parquet tables."""
@@ -36,7 +39,8 @@ def split_valid(raw: DataFrame, valid: Column, reason: Column, typed: list[Colum
     ok = F.coalesce(valid, F.lit(False))
     typed_rows = raw.filter(ok).select(*typed)
     rejects = one_per_delivery(raw.filter(~ok).select(*raw_cols, reason.alias("reason")), ids)
-    return Parsed(one_per_delivery(typed_rows, ids), rejects, typed_rows)
+    verdicts = one_per_delivery(raw.select(ids, F.when(ok, F.lit(None)).otherwise(reason).alias("reason")), ids)
+    return Parsed(one_per_delivery(typed_rows, ids), rejects, typed_rows, verdicts)
 
 
 def first_failure(*checks: tuple[Column, str]) -> Column:

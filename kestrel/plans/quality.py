@@ -25,10 +25,8 @@ def feed_rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
     with the feed's distinct deliveries and the rejected share."""
     parts = []
     for feed, parse in PARSERS.items():
-        parsed = parse(read_table(spark, folder, feed))
-        tagged = parsed.rows.select(F.lit(None).cast("string").alias("reason")).unionByName(
-            parsed.rejects.select("reason"))
-        counts = tagged.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
+        verdicts = parse(read_table(spark, folder, feed)).verdicts
+        counts = verdicts.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
         # One row per reason: the total over this tiny result needs no shuffle of data.
         counts = counts.withColumn("deliveries", F.sum("lines").over(Window.partitionBy()))
         parts.append(counts.filter(F.col("reason").isNotNull())
