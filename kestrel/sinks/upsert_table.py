@@ -31,9 +31,15 @@ class UpsertTable:
         """Write one batch of changed rows (at most one per key) as version ``batch_id + 1``."""
         changes.write.mode("overwrite").parquet(self._version_path(batch_id + 1))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Current contents: per key, the row of its latest version."""
+    def read(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
+        """Current contents: per key, the row of its latest version.
+
+        With ``before_batch``, the contents as they were before that batch's
+        write, which makes a replayed batch see the same starting point.
+        """
         raw = spark.read.parquet(self.path)
+        if before_batch is not None:
+            raw = raw.filter(F.col(VERSION) < before_batch + 1)
         values = [c for c in raw.columns if c not in self.keys and c != VERSION]
         latest = raw.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col(VERSION)).alias("_row"))
