@@ -1,9 +1,9 @@
 """Running reduce with a user's Python function, for logic Column
 expressions cannot state.
 
-The function must be associative and vectorized: ``fn(a, b)`` takes and
-returns NumPy arrays (or scalars) of the value, e.g. ``numpy.add`` or
-``lambda a, b: numpy.maximum(a, b)``. Rows are cut into (key, bucket)
+The function must be associative: a NumPy ufunc such as ``numpy.add`` or
+``numpy.maximum`` runs vectorized (``accumulate``); a plain function of two
+scalars, such as ``lambda a, b: a + b``, is applied element by element. Rows are cut into (key, bucket)
 groups by a range of the order column, so a hot key is spread over many
 tasks; each group is scanned with ``fn`` in pandas (Arrow-batched), each
 group's total is chained over earlier buckets of its key in a second small
@@ -75,7 +75,9 @@ def running_reduce(df: DataFrame, keys: list[str], order: list[str], value: str,
             merged = loc.copy()
             has = pre.notna().to_numpy()
             if has.any():
-                merged[has] = fn(pre.to_numpy()[has].astype(loc.dtype), loc[has])
+                left, right = pre.to_numpy()[has].astype(loc.dtype), loc[has]
+                merged[has] = fn(left, right) if isinstance(fn, np.ufunc) else \
+                    np.array([fn(a, b) for a, b in zip(left, right)], dtype=loc.dtype)
             yield pdf[out_cols].assign(**{name: merged})
 
     out_schema = T.StructType([data.schema[c] for c in out_cols] + [T.StructField(name, vtype)])

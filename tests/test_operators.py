@@ -270,3 +270,24 @@ def test_tokens_property_random_lines(spark):
         assert got == expected
 
     check()
+
+
+def test_python_reduce_with_plain_function_and_each_mode(spark):
+    from kestrel.operators.python_reduce import running_reduce
+
+    rows = [(i, "k" if i % 3 else "j", (i * 7) % 5) for i in range(30)]
+    df = spark.createDataFrame(rows, "id long, k string, v long")
+    out = running_reduce(df, ["k"], ["id"], "v", lambda a, b: a * 0 + max(a, b), "hi", 4)
+    best, exp = {}, {}
+    for i, k, v in rows:
+        best[k] = max(best.get(k, v), v)
+        exp[i] = best[k]
+    assert {r.id: r.hi for r in out.collect()} == exp
+    each = running_aggregate(df, ["k"], ["id"], [running_sum("v", "s")], emit="each", width=5)
+    acc, exp_s = {}, {}
+    for i, k, v in rows:
+        acc[k] = acc.get(k, 0) + v
+        exp_s[i] = acc[k]
+    assert {r.id: r.s for r in each.collect()} == exp_s
+    with pytest.raises(ValueError):
+        running_aggregate(df, ["k"], ["id"], [running_sum("v", "s")], emit="sometimes")
