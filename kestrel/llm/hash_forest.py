@@ -110,7 +110,8 @@ def nearest_neighbours(df: DataFrame, is_query: Column, k: int = 20, id_column:
             ids, vectors = own["id"].to_numpy(), np.stack(own["vector"].to_numpy())
             wanted = np.stack(asked["vector"].to_numpy())
             forest = HashForest(vectors, trees)
-            for query_id, query, near in zip(asked["id"], wanted, forest.search(wanted, share * len(ids)), strict=True):
+            enough = max(share * len(ids), trees * (k + 1))  # k others at least, even if every tree meets the same rows
+            for query_id, query, near in zip(asked["id"], wanted, forest.search(wanted, enough), strict=True):
                 near = near[ids[near] != query_id]
                 best, scores = nearest(ids[near], vectors[near], query, k)
                 found.append(pd.DataFrame({"query_id": query_id, "vec_id": best, "score": scores}))
