@@ -94,5 +94,5 @@ def line_quality(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Which texts each pass over the sources reads, and where in the pass."""
     documents = read_table(spark, folder, "documents")
-    sizes = token_counts.count_tokens(documents.select("doc_id", "source", "text"), tokenizer_path(), output="tokens")
+    sizes = token_counts.count_tokens(documents.select("doc_id", "source", "text"), tokenizer_path(), output="tokens", table_size=0)
     return source_mixing.mix_sources(documents.select("doc_id", "source"), sizes.drop("text").checkpoint())

@@ -74,9 +74,11 @@ def count_tokens(df: DataFrame, path: str, text: str = "text", output: str = "n_
 
     ``path`` is a tokenizers file whose tokens never cross white space. Special
     strings inside a text count as the library counts them; none are added. A
-    null or empty text has 0 tokens. Repeated rows are counted each.
+    null or empty text has 0 tokens. Repeated rows are counted each. A
+    ``table_size`` of 0 saves the pass that finds frequent words; workers then
+    rely on their own memory.
     """
-    words = [word.encode() for word in frequent_words(df, text, table_size)]
+    words = [word.encode() for word in frequent_words(df, text, table_size)] if table_size else []
     lengths = {word: len(ids) // 4 for word, ids in zip(words, WordTokens(path).encode(words), strict=True)}
     table = df.sparkSession.sparkContext.broadcast(lengths)
     return with_python_columns(df, text, [(output, "long")],
