@@ -42,7 +42,7 @@ def cut_points(data: bytes, mean_bits: int = 9) -> list[int]:
 class ChunkEncoder:
     """Encodes texts chunk by chunk, remembering chunks and words."""
 
-    def __init__(self, path: str, limit: int = 60_000):
+    def __init__(self, path: str, limit: int = 20_000):
         self.words = WordTokens(path)
         self.limit = limit
         self.chunks: dict[bytes, tuple[bytes, bytes | None, bytes]] = {}

@@ -46,7 +46,7 @@ def frequent_words(df: DataFrame, text: str = "text", size: int = 20_000) -> lis
 class WordLengths:
     """Tokens per word: a shared table of frequent words, and a worker's own memory of others."""
 
-    def __init__(self, path: str, frequent: dict[bytes, int], limit: int = 500_000):
+    def __init__(self, path: str, frequent: dict[bytes, int], limit: int = 200_000):
         self.tokens = WordTokens(path)
         self.frequent, self.limit = frequent, limit
         self.known = dict(frequent)

@@ -57,7 +57,7 @@ class WordTokens:
     more often than whole words do.
     """
 
-    def __init__(self, path: str, limit: int = 250_000):
+    def __init__(self, path: str, limit: int = 150_000):
         self.tokenizer = load_tokenizer(path)
         self.limit = limit
         self.ids: dict[bytes, bytes] = {}
