@@ -38,7 +38,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats texts of small sources so that sources weigh more alike; every text stays at least once."""
-    sizes = token_counts.count_tokens(docs.select("doc_id", "source", "text"), tokenizer_path(), output="tokens")
+    sizes = token_counts.count_tokens(docs.select("doc_id", "source", "text"), tokenizer_path(), output="tokens", table_size=0)
     return source_mixing.mix_sources(docs, sizes.drop("text").checkpoint()).select(docs.columns)
 
 
