@@ -66,21 +66,7 @@ def parse_datetime(text: Column | str) -> Column:
 def epoch_ms_to_ts(ms: Column | str) -> Column:
     """Timestamp of epoch milliseconds; null outside the timestamp range."""
     m = _c(ms)
-    return F.when(F.abs(m) <= F.lit(MAX_EPOCH_MS), F.timestamp_millis(m))
-
-
-def fields(line: Column | str, delimiter: str = ",", drop_trailing_empty: bool = True) -> Column:
-    """Fields of a delimited line, optionally without trailing empty fields."""
-    from kestrel.functions.tokens import split_tokens
-
-    if drop_trailing_empty:
-        return split_tokens(line, delimiter)
-    return F.split(_c(line), delimiter, -1)
-
-
-def field(arr: Column, index: int) -> Column:
-    """1-based field of a field array, null when missing."""
-    return F.try_element_at(arr, F.lit(index))
+    return F.when(m.between(-MAX_EPOCH_MS, MAX_EPOCH_MS), F.timestamp_millis(m))
 
 
 def nth_field(line: Column | str, index: int, delimiter: str = ",") -> Column:

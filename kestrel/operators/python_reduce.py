@@ -53,19 +53,20 @@ def running_reduce(df: DataFrame, keys: list[str], order: list[str], value: str,
 
     local = data.groupBy(*part).applyInPandas(local_scan, local_schema)
     totals = local.groupBy(*part).agg(F.max_by("_local", F.struct(*order)).alias("_total"))
-    prefix_schema = T.StructType([data.schema[k] for k in part] + [T.StructField("_prefix", vtype)])
+    before = [T.StructField("_prefix", vtype), T.StructField("_has_prefix", T.BooleanType())]
+    prefix_schema = T.StructType([data.schema[k] for k in part] + before)
 
     def chain(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(BUCKET)
         running = _scan(pdf["_total"].to_numpy(), fn)
-        prev = pd.Series(running).shift(1)
-        return pdf[part].assign(_prefix=prev.to_numpy())
+        # The first bucket has no prefix; a value stands there all the same, so that integers stay integers.
+        return pdf[part].assign(_prefix=np.concatenate([running[:1], running[:-1]]), _has_prefix=np.arange(len(running)) > 0)
 
     prefix = totals.groupBy(*keys).applyInPandas(chain, prefix_schema) if keys else \
         totals.withColumn("_one", F.lit(1)).groupBy("_one").applyInPandas(
             lambda p: chain(p.drop(columns=["_one"])), prefix_schema)
-    joined = local.join(prefix, on=part, how="left")
-    result_schema = T.StructType(local_schema.fields + [T.StructField("_prefix", vtype)])
+    joined = local.join(prefix, on=part)
+    result_schema = T.StructType(local_schema.fields + before)
     out_cols = [c for c in cols if c != BUCKET]
 
     def combine(batches):
@@ -73,7 +74,7 @@ def running_reduce(df: DataFrame, keys: list[str], order: list[str], value: str,
             loc = pdf["_local"].to_numpy()
             pre = pdf["_prefix"]
             merged = loc.copy()
-            has = pre.notna().to_numpy()
+            has = pdf["_has_prefix"].to_numpy(dtype=bool)
             if has.any():
                 left, right = pre.to_numpy()[has].astype(loc.dtype), loc[has]
                 merged[has] = fn(left, right) if isinstance(fn, np.ufunc) else \

@@ -24,7 +24,7 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str], aggs: li
         raise ValueError(f"emit must be 'each' or 'final', not {emit!r}")
     if width is None:
         width = choose_buckets(df, order[0])
-    return keyed_scan(df, keys, order, aggs, width)
+    return keyed_scan(df, keys, order, aggs, width, null_keys=True)
 
 
 def final_aggregate(df: DataFrame, keys: list[str], aggs: list[Running]) -> DataFrame:

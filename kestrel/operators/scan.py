@@ -11,8 +11,8 @@ rows are cut into buckets by a range of the first order column:
    of all earlier buckets of the key;
 4. the local scan and the earlier-bucket prefix are combined per row.
 
-The summary has one row per (key, bucket), so its size is bounded by the
-bucket count, which :func:`choose_buckets` caps. Exact copies of a row (same
+Buckets hold about equal numbers of rows (:func:`choose_buckets`), so no task
+grows with the data. Exact copies of a row (same
 key and order values) are dropped inside the scan, so redelivered input
 counts once without an extra shuffle.
 """
@@ -28,6 +28,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_scan_bucket"
+#: A keyless scan's summary is broadcast up to this number of buckets.
+MOST_BROADCAST = 100_000
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,7 @@ def running_sum(value: Column | str, name: str, seed: Column | int | float | Non
     v = _col(value)
 
     def combine(p: Column, l: Column) -> Column:
-        total = F.coalesce(p, F.lit(0)) + l
+        total = F.coalesce(p + l, p, l)  # null until the first value, wherever buckets are cut
         return total if seed is None else total + (seed if isinstance(seed, Column) else F.lit(seed))
 
     return Running(name, lambda w: F.sum(v).over(w), lambda: F.sum(v),
@@ -97,104 +99,97 @@ def running_min(value: Column | str, name: str, inclusive: bool = True) -> Runni
 
 
 def running_first(value: Column | str, name: str, order: list[str]) -> Running:
-    """``value`` of the key's first row in order."""
-    v = _col(value)
+    """``value`` of the key's first row in order, null if it is null there."""
+    v = F.struct(_col(value).alias("value"))  # tells a null value from no earlier row
     return Running(name, lambda w: F.first(v).over(w),
                    lambda: F.min_by(v, F.struct(*[F.col(c) for c in order])),
                    lambda s, w: F.first(s, ignorenulls=True).over(w),
-                   lambda p, l: F.coalesce(p, l))
+                   lambda p, l: F.coalesce(p, l)["value"])
 
 
 @dataclass(frozen=True)
 class BucketSpec:
-    """Buckets ``[lo + i * width, lo + (i + 1) * width)`` for i in 0 .. count - 1,
-    with everything below the first or above the last bucket clamped into it.
+    """Contiguous, ordered ranges of an integral column: each bound begins a new bucket."""
 
-    Buckets stay contiguous, ordered ranges of the column, so prefix logic
-    holds; clamping keeps the bucket count fixed even when a few values lie
-    far outside the bulk of the data.
-    """
+    bounds: tuple[int, ...] = ()
 
-    lo: int
-    width: int
-    count: int
+    @property
+    def count(self) -> int:
+        return len(self.bounds) + 1
 
 
 def bucket_of(column: str, spec: int | BucketSpec) -> Column:
-    """Bucket of integral ``column``, computed without floating point.
+    """Bucket of integral ``column``: the number of bounds at or below it, by binary search.
 
     An ``int`` spec is a plain width: ``floor(column / width)``.
     """
     c = f"`{column}`"
-    if isinstance(spec, BucketSpec):
-        return F.expr(f"least(greatest(({c} - ({spec.lo})) div {int(spec.width)}, 0), {int(spec.count) - 1})")
-    w = int(spec)
-    return F.expr(f"({c} - pmod({c}, {w})) div {w}")
-
-
-def choose_buckets(df: DataFrame, column: str, target_rows: int = 1_000_000,
-                   max_buckets: int = 65_536, min_buckets: int | None = None,
-                   tail: float = 0.001, sample_fraction: float | None = None,
-                   sampled_fraction: float | None = None) -> BucketSpec:
-    """Buckets over integral ``column`` holding about ``target_rows`` rows each.
-
-    One pass computes the row count and the ``tail`` and ``1 - tail``
-    quantiles; buckets split that central range evenly, and the few values
-    outside it are clamped into the edge buckets, so outliers cannot stretch
-    the buckets until one holds most rows. There are at least
-    ``min_buckets`` (default: the session's parallelism) and at most
-    ``max_buckets`` buckets, which bounds every per-bucket summary.
-
-    With ``sample_fraction`` the boundaries come from a sample of ``df``
-    (every row is still bucketed and processed). When ``df`` already is a
-    sample (say, of the raw input, to skip an extra pass over expensive
-    derived columns), ``sampled_fraction`` tells its fraction.
-    """
-    accuracy = max(10_000, int(4 / tail))
-    scale = 1.0 / sampled_fraction if sampled_fraction else 1.0
-    if sample_fraction:
-        df, scale = df.sample(fraction=sample_fraction, seed=17), scale / sample_fraction
-    row = df.agg(F.count(F.col(column)).alias("n"),
-                 F.percentile_approx(column, [tail, 1.0 - tail], accuracy).alias("q")).first()
-    n = int((row["n"] if row else 0) * scale)
+    if not isinstance(spec, BucketSpec):
+        w = int(spec)
+        return F.expr(f"({c} - pmod({c}, {w})) div {w}")
+    n = len(spec.bounds)
     if not n:
-        return BucketSpec(0, 1, 1)
-    lo, hi = int(row["q"][0]), int(row["q"][1])
-    if min_buckets is None:
-        min_buckets = df.sparkSession.sparkContext.defaultParallelism
-    count = max(1, min(max_buckets, max(min_buckets, math.ceil(n / target_rows))))
-    width = max(1, math.ceil((hi - lo + 1) / count))
-    return BucketSpec(lo, width, max(1, min(count, math.ceil((hi - lo + 1) / width))))
-
-
-def choose_width(df: DataFrame, column: str, target_rows: int = 1_000_000,
-                 max_buckets: int = 65_536, min_buckets: int | None = None) -> int:
-    """Bucket width over integral ``column`` for about ``target_rows`` rows per bucket.
-
-    Runs one small aggregate (count, min and max of one column). There are
-    at least ``min_buckets`` buckets (default: the session's parallelism, so
-    every core has work) and never more than ``max_buckets``, which bounds
-    every per-bucket summary. Suits dense columns such as delivery sequence
-    numbers; :func:`choose_buckets` is robust to outliers.
+        return F.lit(0)
+    bounds = f"cast(split('{','.join(map(str, spec.bounds))}', ',') as array<bigint>)"
+    steps = ", ".join(str(1 << i) for i in range(n.bit_length() - 1, -1, -1))
+    return F.expr(f"aggregate(array({steps}), 0, (found, step) -> "
+                  f"if(found + step <= {n} and element_at({bounds}, found + step) <= {c}, found + step, found))")
+
+
+def choose_buckets(df: DataFrame, column: str, target_rows: int = 1_000_000, min_buckets: int | None = None,
+                   sampled_fraction: float = 1.0) -> BucketSpec:
+    """Buckets over integral ``column`` that hold at most ``target_rows`` rows each.
+
+    Rows are counted per range of values by an ordinary grouped aggregate.
+    Ranges with too many rows are split and counted again until none is left,
+    so neither outliers nor a burst of close values fills a bucket; only equal
+    values stay together. Neighbouring ranges are then joined up to the target.
+    There are at least about ``min_buckets`` buckets (default: the session's
+    parallelism). When ``df`` is a sample, ``sampled_fraction`` is its share.
     """
-    row = df.agg(F.count(F.col(column)).alias("n"), F.min(column).alias("lo"),
-                 F.max(column).alias("hi")).first()
-    if not row or not row["n"]:
-        return 1
+    n, low, high = df.agg(F.count(column), F.min(column), F.max(column)).first()
+    if not n:
+        return BucketSpec()
     if min_buckets is None:
         min_buckets = df.sparkSession.sparkContext.defaultParallelism
-    buckets = max(1, min(max_buckets, max(min_buckets, math.ceil(row["n"] / target_rows))))
-    return max(1, math.ceil((row["hi"] - row["lo"] + 1) / buckets))
+    target = max(1, min(int(target_rows * sampled_fraction), math.ceil(n / max(1, min_buckets))))
+
+    def split(start: int, end: int, rows: int) -> list[int]:
+        step = max(1, (end - start) // max(64, 4 * rows // target))
+        return list(range(start, end, step))
+
+    starts = split(low, high + 1, n)
+    while True:
+        spec = BucketSpec(tuple(starts[1:]))
+        counted = {row[0]: row[1] for row in df.where(F.col(column).isNotNull())
+                   .groupBy(bucket_of(column, spec).alias("range")).count().collect()}
+        ranges = [(start, end, counted.get(i, 0)) for i, (start, end) in enumerate(zip(starts, [*starts[1:], high + 1]))]
+        if all(rows <= target or end - start == 1 for start, end, rows in ranges):
+            break
+        starts = [own for start, end, rows in ranges
+                  for own in (split(start, end, rows) if rows > target else [start])]
+    bounds, held = [], 0
+    for start, _, rows in ranges:
+        if held and held + rows > target:
+            bounds.append(start)
+            held = 0
+        held += rows
+    return BucketSpec(tuple(bounds))
 
 
 def keyed_scan(df: DataFrame, keys: list[str], order: list[str], aggs: list[Running],
-               width: int | BucketSpec, dedup: bool = True) -> DataFrame:
+               width: int | BucketSpec, dedup: bool = True, null_keys: bool = False) -> DataFrame:
     """Add one column per running aggregate, computed in ``order`` within ``keys``.
 
     ``order`` must be unique within a key once exact copies are dropped; its
-    first column must be integral (it defines the buckets of ``width``).
-    Keys must not be null. With no keys the scan runs over the whole input.
+    first column must be integral (it defines the buckets of ``width``). Rows
+    without it are left out, as are those with a null key unless ``null_keys``
+    is set, which makes null a key of its own at the cost of slower sorting.
+    With no keys the scan runs over the whole input.
     """
+    if null_keys and keys:
+        wrapped = df.withColumn("_scan_key", F.struct(*keys))
+        return keyed_scan(wrapped, ["_scan_key"], order, aggs, width, dedup).drop("_scan_key")
     base_cols = df.columns
     part = [*keys, BUCKET]
     not_null = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in [*keys, order[0]]])
@@ -214,14 +209,9 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[str], aggs: list[Runn
     earlier = ws.rowsBetween(Window.unboundedPreceding, -1)
     prefix = summary.select(*part, *[a.prefix(F.col(f"_s_{a.name}"), earlier).alias(f"_p_{a.name}")
                                      for a in aggs])
-    if not keys and isinstance(width, BucketSpec):
-        # One row per bucket and at most ``width.count`` buckets: a proven bound.
+    if not keys and isinstance(width, BucketSpec) and width.count <= MOST_BROADCAST:
+        # One row per bucket.
         prefix = F.broadcast(prefix)
     joined = local.join(prefix, on=part, how="left")
     return joined.select(*base_cols, *[a.combine(F.col(f"_p_{a.name}"), F.col(f"_l_{a.name}")).alias(a.name)
                                        for a in aggs])
-
-
-def deduplicate_ordered(df: DataFrame, keys: list[str], order: list[str], width: int) -> DataFrame:
-    """Drop exact copies within (keys, order) using the scan's partitioning."""
-    return keyed_scan(df, keys, order, [], width, dedup=True)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.tokens import explode_tokens
 from kestrel.operators.routing import union_all
 from kestrel.plans.words import distinct_lines, word_totals
+from kestrel.session import job_folder
 from kestrel.sources.broker import decode_records, decoded_value
 from kestrel.sources.tables import read_table
 
@@ -68,8 +69,12 @@ def topic_lines(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) ->
 
 
 def decode_wire_messages(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Decoded text lines of one topic, one per distinct record."""
-    return topic_lines(spark, folder, topic)
+    """Decoded text lines of one topic, one per distinct record, landed beside a table of rejects."""
+    lines, rejects = decode_records(read_table(spark, folder, "wire_messages"), topic)
+    target = job_folder(spark, "decode_wire_messages")
+    lines.write.parquet(f"{target}/lines")
+    rejects.write.parquet(f"{target}/rejects")
+    return spark.read.parquet(f"{target}/lines")
 
 
 def wire_offset_ranges(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,8 +88,8 @@ def numbers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_number_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed numbers, one per distinct valid line_id."""
-    return numbers(spark, folder)
+    """Typed numbers, one per distinct valid line_id, landed beside a table of rejects."""
+    return parse_numbers(read_table(spark, folder, "number_lines")).land(spark, "parse_number_lines")
 
 
 def number_lines_keep_even(spark: SparkSession, folder: str) -> DataFrame:

@@ -127,8 +127,8 @@ def orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed orders, one per distinct valid line_id; rejects go to ``parse_orders().rejects``."""
-    return orders(spark, folder)
+    """Typed orders, one per distinct valid line_id, landed beside a table of rejects."""
+    return parse_orders(read_table(spark, folder, "order_lines")).land(spark, "parse_order_lines")
 
 
 def _scan(spark: SparkSession, folder: str, keys: list[str], aggs) -> DataFrame:

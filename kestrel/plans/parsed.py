@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.dedup import one_per_delivery
+from kestrel.session import job_folder
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,12 @@ class Parsed:
         self.rows.write.mode(mode).parquet(rows_path)
         self.rejects.write.mode(mode).parquet(rejects_path)
 
+    def land(self, spark: SparkSession, job: str) -> DataFrame:
+        """Land both tables in a new shared folder of ``job``; returns the typed rows as landed."""
+        folder = job_folder(spark, job)
+        self.write(f"{folder}/rows", f"{folder}/rejects")
+        return spark.read.parquet(f"{folder}/rows")
+
 
 def split_valid(raw: DataFrame, valid: Column, reason: Column, typed: list[Column],
                 ids: str = "line_id", raw_cols: tuple[str, ...] = ("line_id", "line")) -> Parsed:

@@ -2,9 +2,7 @@
 
 ``line_state_count`` is what the recoverable job produces: because counts
 are restored from the checkpoint after each failure, the result equals a run
-with poison lines removed. ``line_count_restart_without_state`` is what the
-same job produces when counts live only in memory: every poison line
-restarts the job, and each restart begins counting from zero.
+with poison lines removed.
 """
 
 from __future__ import annotations
@@ -13,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.dedup import one_per_delivery
-from kestrel.operators.scan import choose_buckets, keyed_scan, running_count, running_sum
+from kestrel.operators.scan import choose_buckets, keyed_scan, running_count
 from kestrel.sources.tables import read_table
 
 DEFAULT_POISON = "error"
@@ -24,16 +22,6 @@ SELECT line_id, line,
 FROM (SELECT DISTINCT line_id, line FROM text_lines WHERE line IS NOT NULL AND line <> 'error')
 """
 
-LINE_COUNT_RESTART_WITHOUT_STATE_SQL = """
-WITH d AS (SELECT DISTINCT line_id, line FROM text_lines WHERE line IS NOT NULL),
-r AS (SELECT *, count(*) FILTER (WHERE line = 'error') OVER (ORDER BY line_id
-                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS restart FROM d)
-SELECT line_id, line, restart,
-       count(*) OVER (PARTITION BY restart, line ORDER BY line_id
-                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS count
-FROM r WHERE line <> 'error'
-"""
-
 
 def _lines(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
     raw = read_table(spark, folder, "text_lines")
@@ -47,17 +35,3 @@ def line_state_count(spark: SparkSession, folder: str, poison: str = DEFAULT_POI
     kept = lines.filter(F.col("line") != F.lit(poison))
     out = keyed_scan(kept, ["line"], ["line_id"], [running_count("count")], width, dedup=False)
     return out.select("line_id", "line", "count")
-
-
-def line_count_restart_without_state(spark: SparkSession, folder: str, poison: str = DEFAULT_POISON) -> DataFrame:
-    """Per non-poison line: the restart it runs in and its count since that restart.
-
-    ``restart`` is the number of poison lines at or before it in line_id
-    order (a global prefix count, computed over line_id buckets).
-    """
-    lines, width = _lines(spark, folder)
-    flagged = lines.withColumn("is_poison", (F.col("line") == F.lit(poison)).cast("long"))
-    numbered = keyed_scan(flagged, [], ["line_id"], [running_sum("is_poison", "restart")], width, dedup=False)
-    kept = numbered.filter(F.col("is_poison") == 0).drop("is_poison")
-    out = keyed_scan(kept, ["restart", "line"], ["line_id"], [running_count("count")], width, dedup=False)
-    return out.select("line_id", "line", F.col("restart").cast("long").alias("restart"), "count")

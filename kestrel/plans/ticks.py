@@ -124,8 +124,9 @@ def ticks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_tick_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed ticks, one per distinct valid line_id."""
-    return ticks(spark, folder).select("line_id", "arrival_ts", "event_ts", "word")
+    """Typed ticks, one per distinct valid line_id, landed beside a table of rejects."""
+    parsed = parse_ticks(read_table(spark, folder, "tick_lines"))
+    return parsed.land(spark, "parse_tick_lines").select("line_id", "arrival_ts", "event_ts", "word")
 
 
 def _watermarked_ticks(spark: SparkSession, folder: str, delay_ms: int) -> DataFrame:
@@ -179,8 +180,7 @@ def tick_hourly_word_counts(spark: SparkSession, folder: str) -> DataFrame:
 def tick_session_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Per word, event-time sessions split by gaps over 5 seconds, with counts."""
     raw = read_table(spark, folder, "tick_lines")
-    buckets = time_buckets(parse_ticks(raw.sample(fraction=BUCKET_SAMPLE, seed=17)).typed, "event_ts",
-                           SESSION_GAP_US, BUCKET_SAMPLE)
+    buckets = time_buckets(parse_ticks(raw.sample(fraction=BUCKET_SAMPLE, seed=17)).typed, "event_ts", BUCKET_SAMPLE)
     return session_aggregate(parse_ticks(raw).rows, ["word"], "event_ts", SESSION_GAP_US,
                              {"count": ("count", F.lit(1))}, width_us=buckets)
 
@@ -260,8 +260,9 @@ def readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_stamped_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed readings, one per distinct valid line_id."""
-    return readings(spark, folder).select("line_id", "arrival_ts", "event_ts", "n")
+    """Typed readings, one per distinct valid line_id, landed beside a table of rejects."""
+    parsed = parse_readings(read_table(spark, folder, "stamped_lines"))
+    return parsed.land(spark, "parse_stamped_lines").select("line_id", "arrival_ts", "event_ts", "n")
 
 
 def _watermarked_readings(spark: SparkSession, folder: str, delay_ms: int) -> DataFrame:
@@ -285,8 +286,7 @@ def stamped_sliding_total(spark: SparkSession, folder: str) -> DataFrame:
 def stamped_session_total(spark: SparkSession, folder: str) -> DataFrame:
     """Keyless event-time sessions of readings split by gaps over 5 seconds."""
     raw = read_table(spark, folder, "stamped_lines")
-    buckets = time_buckets(parse_readings(raw.sample(fraction=BUCKET_SAMPLE, seed=17)).typed, "event_ts",
-                           SESSION_GAP_US, BUCKET_SAMPLE)
+    buckets = time_buckets(parse_readings(raw.sample(fraction=BUCKET_SAMPLE, seed=17)).typed, "event_ts", BUCKET_SAMPLE)
     return session_aggregate(parse_readings(raw).rows, [], "event_ts", SESSION_GAP_US,
                              {"rows": ("count", F.lit(1)), "total": ("sum", F.col("n").cast("long"))},
                              width_us=buckets)

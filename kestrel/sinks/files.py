@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+#: ``nullValue`` holds commas, so no token cut at commas can equal it.
 CSV_OPTIONS = {
     "header": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "quoteAll": "false",
-    "nullValue": "\\N",
+    "nullValue": ",null,",
+    "escape": '"',
 }
 
 # Folder name of an hourly bucket: the UTC hour of arrival.
@@ -35,7 +37,8 @@ def write_text_new(df: DataFrame, path: str, column: str = "value") -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    """Read back what :func:`write_csv_new` wrote, line breaks inside fields included."""
+    return spark.read.options(**CSV_OPTIONS, multiLine="true").schema(schema).csv(path)
 
 
 def hour_bucket(ts: str = "arrival_ts", session_time_zone: str = "UTC"):

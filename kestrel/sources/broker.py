@@ -27,7 +27,7 @@ def decode_records(records: DataFrame, topic: str = "wordfeed", dedup: bool = Tr
     """Split a topic's records into decoded lines and set-aside records.
 
     Returns ``(lines, rejects)``: lines has partition_id, msg_offset, msg_ts
-    and line; rejects has partition_id, msg_offset and reason. Replayed
+    and line; rejects has partition_id, msg_offset, msg_value and reason. Replayed
     copies of a record count once when ``dedup`` is on.
     """
     # Keep only what the lines need before copies are dropped: less to shuffle.
@@ -38,7 +38,7 @@ def decode_records(records: DataFrame, topic: str = "wordfeed", dedup: bool = Tr
     tagged = mine.withColumn("line", line)
     lines = tagged.filter(F.col("line").isNotNull()).select(*RECORD_ID, "msg_ts", "line")
     rejects = tagged.filter(F.col("line").isNull()).select(
-        *RECORD_ID, F.when(F.col("msg_value").isNull(), F.lit("null value"))
+        *RECORD_ID, "msg_value", F.when(F.col("msg_value").isNull(), F.lit("null value"))
         .otherwise(F.lit("not valid UTF-8")).alias("reason"))
     return lines, rejects
 

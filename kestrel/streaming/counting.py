@@ -92,17 +92,3 @@ def start_running_word_count_batches(lines: DataFrame, path: str, totals_path: s
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
-
-
-def socket_word_count_running_stream(spark, folder: str) -> DataFrame:
-    """Read the line feed as a stream and emit a running count for every word occurrence."""
-    from kestrel.session import job_folder
-    from kestrel.sources.tables import read_table_stream
-    from kestrel.streaming.runner import state_partitions
-
-    work = job_folder(spark, "socket_word_count_running")
-    with state_partitions(spark):
-        query = start_running_word_count_batches(read_table_stream(spark, folder, "text_lines"),
-                                                 f"{work}/out", f"{work}/totals", f"{work}/checkpoint")
-    query.awaitTermination()
-    return spark.read.parquet(f"{work}/out").select("line_id", "pos", "word", "count")

@@ -86,7 +86,8 @@ def proc_sessions_stream(stream: DataFrame, key: str | None, ts: str, value: str
                 if current is not None and t - current[1] > gap_us:
                     out.append(emit(k, *current))
                     current = None
-                current = (t, t, 1, v) if current is None else (current[0], t, current[2] + 1, current[3] + v)
+                current = (t, t, 1, v) if current is None else (
+                    min(current[0], t), max(current[1], t), current[2] + 1, current[3] + v)
             state.update(current)
             state.setTimeoutDuration(int(gap_seconds * 1000))
         yield pd.DataFrame(out, columns=out_schema.fieldNames())

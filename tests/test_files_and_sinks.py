@@ -57,7 +57,8 @@ def test_union_sources_is_sum_of_sources(spark, data_root):
 
 def test_csv_refuses_existing_folder(spark):
     target = f"{job_folder(spark, 'test-csv')}/out"
-    df = spark.createDataFrame([("a", 1), ("", 1), (" b ", 1), ("a", 2)], "word string, count long")
+    df = spark.createDataFrame([(word, 1) for word in ("a", "", " b ", "\\N", "x\ny", 'say "hi"', "back\\", '\\"', "#c", "null", "\t")],
+                               "word string, count long")
     write_csv_new(df, target)
     with pytest.raises(Exception):
         write_csv_new(df, target)

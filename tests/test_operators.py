@@ -226,17 +226,38 @@ def test_python_running_reduce(spark, width):
 
 
 def test_hot_key_is_spread_over_buckets(spark):
-    from kestrel.operators.scan import BUCKET, bucket_of, choose_width
+    from kestrel.operators.scan import BUCKET, bucket_of, choose_buckets
 
     # One key holds every row: the scan must still cut it into several buckets.
     df = spark.range(0, 200_000).withColumnRenamed("id", "seq").withColumn("k", F.lit("hot"))
-    width = choose_width(df, "seq", target_rows=50_000)
-    sizes = [r["count"] for r in df.withColumn(BUCKET, bucket_of("seq", width)).groupBy(BUCKET).count().collect()]
-    assert len(sizes) >= 4 and max(sizes) <= 50_000
-    out = keyed_scan(df, ["k"], ["seq"], [running_count("n")], width)
+    spec = choose_buckets(df, "seq", target_rows=50_000)
+    sizes = [r["count"] for r in df.withColumn(BUCKET, bucket_of("seq", spec)).groupBy(BUCKET).count().collect()]
+    assert len(sizes) == spec.count >= 4 and max(sizes) <= 50_000
+    out = keyed_scan(df, ["k"], ["seq"], [running_count("n")], spec)
     assert out.filter(F.col("n") != F.col("seq") + 1).count() == 0
 
 
+def test_buckets_hold_their_target_however_values_bunch(spark):
+    from kestrel.operators.scan import bucket_of, choose_buckets
+
+    even = spark.range(2_000_000).select(F.col("id").alias("t"))
+    burst = spark.range(1_000_000).select(F.when(F.col("id") % 10 > 0, F.col("id") + 10**12).otherwise(F.col("id") * 10**7).alias("t"))
+    for df in (even, burst):
+        spec = choose_buckets(df, "t", target_rows=1_000)
+        sizes = df.groupBy(bucket_of("t", spec).alias("b")).count().agg(F.max("count"), F.count("*")).first()
+        assert sizes[0] <= 1_000 and sizes[1] <= 4 * df.count() / 1_000
+    same = spark.range(5_000).select(F.lit(7).cast("long").alias("t"))
+    assert choose_buckets(same, "t", target_rows=10).count == 1 and choose_buckets(same.limit(0), "t").count == 1
+
+
+def test_running_values_with_nulls_do_not_depend_on_buckets(spark):
+    df = spark.createDataFrame([(1, None, 5), (2, None, None), (3, None, None), (4, None, 1), (5, "k", None), (6, "k", 2)],
+                               "seq long, k string, v long")
+    for width in (1, 2, 100):
+        out = keyed_scan(df, ["k"], ["seq"], [running_sum("v", "total"), running_first("v", "first", ["seq"])], width, null_keys=True)
+        assert [(r.total, r.first) for r in out.orderBy("seq").collect()] == [(5, 5), (5, 5), (5, 5), (6, 5), (None, None), (2, None)]
+
+
 def test_outliers_do_not_collapse_buckets(spark):
     from kestrel.operators.scan import BUCKET, bucket_of, choose_buckets
 
@@ -272,6 +293,23 @@ def test_tokens_property_random_lines(spark):
     check()
 
 
+def test_python_reduce_keeps_large_integers(spark):
+    import numpy as np
+
+    from kestrel.operators.python_reduce import running_reduce
+
+    df = spark.createDataFrame([(1, "k", 2**53 + 1), (2, "k", 2), (3, "j", 1)], "id long, k string, v long")
+    out = running_reduce(df, ["k"], ["id"], "v", np.add, "total", 1).orderBy("id").collect()
+    assert [r.total for r in out] == [2**53 + 1, 2**53 + 3, 1]
+
+
+def test_epoch_beyond_timestamps_is_set_aside(spark):
+    from kestrel.functions.parsing import epoch_ms_to_ts
+
+    df = spark.createDataFrame([(-2**63,), (2**63 - 1,), (0,)], "ms long")
+    assert [r.ts is None for r in df.select(epoch_ms_to_ts("ms").alias("ts")).collect()] == [True, True, False]
+
+
 def test_python_reduce_with_plain_function_and_each_mode(spark):
     from kestrel.operators.python_reduce import running_reduce
 

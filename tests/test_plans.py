@@ -37,7 +37,7 @@ def test_native_plan(spark, data_root, module, name):
 def test_topic_filter_and_columns_reach_the_scan(spark, data_root):
     from kestrel.plans import broker
 
-    plan = executed_plan(broker.decode_wire_messages(spark, os.path.join(data_root, "sf0.001")))
+    plan = executed_plan(broker.topic_lines(spark, os.path.join(data_root, "sf0.001")))
     scan = next(line for line in plan.split("\n") if "FileScan parquet" in line)
     assert "EqualTo(topic,wordfeed)" in scan
     assert "msg_key" not in scan.split("ReadSchema:")[1]

@@ -30,7 +30,7 @@ JOBS = [
     (lines, "feed_activity_sessions"),
     (broker, "decode_wire_messages"), (broker, "wire_offset_ranges"), (broker, "union_all_feeds"),
     (broker, "broker_word_count_db_upsert"), (broker, "broker_word_count_kv_upsert"),
-    (state, "line_state_count"), (state, "line_count_restart_without_state"),
+    (state, "line_state_count"),
     (outputs, "write_running_counts_csv"), (outputs, "rolling_upper_case_files"),
 ]
 

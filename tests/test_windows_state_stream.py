@@ -45,3 +45,21 @@ def test_proc_sessions_close_on_idle_clock(spark):
     q.stop()
     got = sorted((r.key, r.rows, r.total) for r in spark.table("ps").collect())
     assert got == [("x", 1, 3), ("x", 2, 3), ("y", 1, 5)]
+
+
+def test_a_late_row_extends_its_session(spark):
+    work = job_folder(spark, "test-late")
+    schema = "ts timestamp, k string, n long"
+    t0 = dt.datetime(2031, 3, 2, 8, 0, 0)
+    for i, seconds in enumerate((10, 9, 14.5)):
+        spark.createDataFrame([(t0 + dt.timedelta(seconds=seconds), "x", 1)], schema).coalesce(1).write.parquet(f"{work}/in/b{i}")
+        time.sleep(0.05)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(f"{work}/in/*")
+    q = (proc_sessions_stream(stream, "k", "ts", "n", 5.0).writeStream.format("memory").queryName("late")
+         .outputMode("append").trigger(processingTime="200 milliseconds").start())
+    deadline = time.time() + 60
+    while time.time() < deadline and spark.table("late").count() < 1:
+        time.sleep(0.3)
+    q.stop()
+    got = [((r.session_end - r.session_start).total_seconds(), r.rows) for r in spark.table("late").collect()]
+    assert got == [(10.5, 3)]
