@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from kestrel.llm.columns import with_python_columns
-from kestrel.llm.word_tokens import WordTokens, load_tokenizer, split_words
+from kestrel.llm.word_tokens import load_tokenizer, split_words, worker_words
 
 #: One random 32-bit number per byte value.
 BYTE_HASHES = np.random.default_rng(5).integers(0, 1 << 32, 256, dtype=np.uint32)
@@ -43,7 +43,7 @@ class ChunkEncoder:
     """Encodes texts chunk by chunk, remembering chunks and words."""
 
     def __init__(self, path: str, limit: int = 20_000):
-        self.words = WordTokens(path)
+        self.words = worker_words(path)
         self.limit = limit
         self.chunks: dict[bytes, tuple[bytes, bytes | None, bytes]] = {}
 

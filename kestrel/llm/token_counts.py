@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.columns import with_python_columns
-from kestrel.llm.word_tokens import WordTokens, split_words
+from kestrel.llm.word_tokens import WordTokens, split_words, worker_words
 
 
 def frequent_words(df: DataFrame, text: str = "text", size: int = 20_000) -> list[str]:
@@ -46,8 +46,8 @@ def frequent_words(df: DataFrame, text: str = "text", size: int = 20_000) -> lis
 class WordLengths:
     """Tokens per word: a shared table of frequent words, and a worker's own memory of others."""
 
-    def __init__(self, path: str, frequent: dict[bytes, int], limit: int = 200_000):
-        self.tokens = WordTokens(path)
+    def __init__(self, path: str, frequent: dict[bytes, int], limit: int = 350_000):
+        self.tokens = worker_words(path)
         self.frequent, self.limit = frequent, limit
         self.known = dict(frequent)
 

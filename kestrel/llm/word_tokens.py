@@ -8,11 +8,10 @@ worker remembers what the library said about each and asks only for new ones.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterable
 from functools import lru_cache
 
-import numpy as np
-
 #: Texts that show whether words can be encoded one by one.
 PROBES = ("one two", "One,\n'two' ", "a  b\nc 1 2", "é\u0301 \u0301e x<|y")
 #: Marks that may follow a word; the tokenizer sets them apart from its letters.
@@ -49,6 +48,11 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
+def packed(ids: list[int]) -> bytes:
+    """Token ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordTokens:
     """Token ids by word, packed as little-endian unsigned 32-bit integers.
 
@@ -57,7 +61,7 @@ class WordTokens:
     more often than whole words do.
     """
 
-    def __init__(self, path: str, limit: int = 150_000):
+    def __init__(self, path: str, limit: int = 200_000):
         self.tokenizer = load_tokenizer(path)
         self.limit = limit
         self.ids: dict[bytes, bytes] = {}
@@ -67,11 +71,11 @@ class WordTokens:
         self.plain = self.splits and self._model("wordly") == self._library(["wordly"])[0]
 
     def _library(self, words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
+        return [packed(e.ids)
                 for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
 
     def _model(self, word: str) -> bytes:
-        return np.array([token.id for token in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
+        return packed([token.id for token in self.tokenizer.model.tokenize(word)])
 
     def _take_apart(self, word: str) -> tuple[str, str]:
         letters = word.rstrip(MARKS)
@@ -100,3 +104,9 @@ class WordTokens:
             self.ids, new = {}, list(words)
         self.ids.update(zip(new, self.encode(new), strict=True))
         return self.ids
+
+
+@lru_cache(maxsize=1)
+def worker_words(path: str) -> WordTokens:
+    """A worker's memory of words, shared by all that it runs."""
+    return WordTokens(path)
