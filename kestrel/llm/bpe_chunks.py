@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from kestrel.llm.columns import with_python_columns
-from kestrel.llm.word_tokens import load_tokenizer, split_words, worker_words
+from kestrel.llm.word_tokens import load_tokenizer, split_words, token_strings, worker_words
 
 #: One random 32-bit number per byte value.
 BYTE_HASHES = np.random.default_rng(5).integers(0, 1 << 32, 256, dtype=np.uint32)
@@ -93,12 +93,6 @@ def worker_encoder(path: str) -> ChunkEncoder:
     return ChunkEncoder(path)
 
 
-@lru_cache(maxsize=2)
-def token_strings(path: str) -> list[str]:
-    tokenizer = load_tokenizer(path)
-    return [tokenizer.id_to_token(i) or "" for i in range(max(tokenizer.get_vocab().values()) + 1)]
-
-
 def decode_ids(packed: bytes, path: str) -> str:
     """The text of packed token ids, special tokens included, as the library decodes them."""
     ids = np.frombuffer(packed, "<u4").tolist()

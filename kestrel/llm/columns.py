@@ -18,9 +18,19 @@ ARROW_TYPES = {
 
 def with_python_columns(df: DataFrame, column: str, fields: Sequence[tuple[str, str]],
                         make: Callable[[], Callable[[list], Sequence[Sequence]]], rows: int = 256) -> DataFrame:
+    """``with_arrow_columns`` for a function that takes a list of Python values."""
+    def listed():
+        compute = make()
+        return lambda values: compute(values.to_pylist())
+
+    return with_arrow_columns(df, column, fields, listed, rows)
+
+
+def with_arrow_columns(df: DataFrame, column: str, fields: Sequence[tuple[str, str]],
+                       make: Callable[[], Callable[[pa.Array], Sequence[Sequence]]], rows: int = 256) -> DataFrame:
     """``df`` with ``fields`` (name, type) computed from ``column``.
 
-    ``make()`` runs once per task and returns a function from a list of values
+    ``make()`` runs once per task and returns a function from an array of values
     to one list per field. Rows stay where they are: nothing is shuffled, and
     at most ``rows`` rows are worked on at once, so memory follows the longest
     texts and not the table. A field replaces a column of ``df`` that has its
@@ -38,7 +48,7 @@ def with_python_columns(df: DataFrame, column: str, fields: Sequence[tuple[str,
         for batch in batches:
             for start in range(0, batch.num_rows, rows):
                 part = batch.slice(start, rows)
-                values = compute(part.column(source).to_pylist())
+                values = compute(part.column(source))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(i) for i, _ in kept] + [pa.array(v, t) for v, t in zip(values, types, strict=True)],
                     names=schema.names)

@@ -10,13 +10,16 @@ from __future__ import annotations
 
 from collections import Counter
 from functools import lru_cache
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.columns import with_python_columns
+from kestrel.llm.columns import with_arrow_columns
 from kestrel.llm.word_tokens import WordTokens, split_words, worker_words
 
 
@@ -46,20 +49,36 @@ def frequent_words(df: DataFrame, text: str = "text", size: int = 20_000) -> lis
 class WordLengths:
     """Tokens per word: a shared table of frequent words, and a worker's own memory of others."""
 
-    def __init__(self, path: str, frequent: dict[bytes, int], limit: int = 350_000):
+    def __init__(self, path: str, frequent: dict[str, int], limit: int = 350_000):
         self.tokens = worker_words(path)
         self.frequent, self.limit = frequent, limit
         self.known = dict(frequent)
 
-    def count(self, texts: list[str | None]) -> list[int]:
-        words = [split_words((text or "").encode()) for text in texts]
-        seen = set().union(*words)
-        new = list(seen.difference(self.known))
+    def count(self, texts: pa.Array, block_bytes: int = 1 << 24) -> np.ndarray:
+        """Tokens of each text. Texts are taken in blocks of about ``block_bytes``, or one by one if longer."""
+        if not len(texts):
+            return np.zeros(0, np.int64)
+        sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+        blocks = np.cumsum(sizes, dtype=np.int64) // block_bytes
+        starts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(texts)]
+        return np.concatenate([self._count_block(texts[start:end]) for start, end in pairwise(starts)])
+
+    def _count_block(self, texts: pa.Array) -> np.ndarray:
+        """Looks each distinct part of a word up once."""
+        words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), "\n", " "), " ")
+        numbered = words.flatten().dictionary_encode()
+        lengths = sum(self._look_up(part.dictionary.to_pylist())[part.indices.to_numpy()]
+                      for part in map(pc.dictionary_encode, self.tokens.parts_of(numbered.dictionary)))
+        before = np.concatenate([[0], np.cumsum(lengths[numbered.indices.to_numpy()])])
+        return np.diff(before[words.offsets.to_numpy() - words.offsets[0].as_py()])
+
+    def _look_up(self, parts: list[str]) -> np.ndarray:
+        new = [part for part in parts if part not in self.known]
         if len(self.known) + len(new) > self.limit:
             self.known = dict(self.frequent)
-            new = list(seen.difference(self.known))
-        self.known.update((word, len(ids) // 4) for word, ids in zip(new, self.tokens.encode(new), strict=True))
-        return [sum(map(self.known.__getitem__, ws)) for ws in words]
+            new = [part for part in parts if part not in self.known]
+        self.known.update(self.tokens.lengths(new))
+        return np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))
 
 
 @lru_cache(maxsize=1)
@@ -78,8 +97,9 @@ def count_tokens(df: DataFrame, path: str, text: str = "text", output: str = "n_
     ``table_size`` of 0 saves the pass that finds frequent words; workers then
     rely on their own memory.
     """
-    words = [word.encode() for word in frequent_words(df, text, table_size)] if table_size else []
-    lengths = {word: len(ids) // 4 for word, ids in zip(words, WordTokens(path).encode(words), strict=True)}
-    table = df.sparkSession.sparkContext.broadcast(lengths)
-    return with_python_columns(df, text, [(output, "long")],
-                               lambda: lambda texts: [worker_lengths(path, table).count(texts)])
+    words = pa.array(frequent_words(df, text, table_size) if table_size else [], pa.large_string())
+    tokens = WordTokens(path)
+    parts = {part for column in tokens.parts_of(words) for part in column.to_pylist()}
+    table = df.sparkSession.sparkContext.broadcast(tokens.lengths(list(parts)))
+    return with_arrow_columns(df, text, [(output, "long")],
+                              lambda: lambda texts: [worker_lengths(path, table).count(texts)], rows=10_000)

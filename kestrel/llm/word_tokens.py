@@ -12,6 +12,10 @@ import struct
 from collections.abc import Iterable
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 #: Texts that show whether words can be encoded one by one.
 PROBES = ("one two", "One,\n'two' ", "a  b\nc 1 2", "é\u0301 \u0301e x<|y")
 #: Marks that may follow a word; the tokenizer sets them apart from its letters.
@@ -48,6 +52,13 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
+@lru_cache(maxsize=2)
+def token_strings(path: str) -> list[str]:
+    """The string of each id; empty where an id has none."""
+    tokenizer = load_tokenizer(path)
+    return [tokenizer.id_to_token(i) or "" for i in range(max(tokenizer.get_vocab().values()) + 1)]
+
+
 def packed(ids: list[int]) -> bytes:
     """Token ids as little-endian unsigned 32-bit integers."""
     return struct.pack(f"<{len(ids)}I", *ids)
@@ -69,6 +80,9 @@ class WordTokens:
         same = self._library(["Word,", "word", ",", "Été!!", "Été", "!!"])
         self.splits = same[0] == same[1] + same[2] and same[3] == same[4] + same[5]
         self.plain = self.splits and self._model("wordly") == self._library(["wordly"])[0]
+        end = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        #: Whether each id closes a run of letters, where the tokenizer tells.
+        self.closing = np.array([token.endswith(end) for token in token_strings(path)]) if end else None
 
     def _library(self, words: list[str]) -> list[bytes]:
         return [packed(e.ids)
@@ -83,6 +97,27 @@ class WordTokens:
             return word, ""
         return letters.lower() if letters.isascii() else letters, word[len(letters):]
 
+    def parts_of(self, words: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """The letters of each word, or the whole word if it has others inside, and the marks after the letters."""
+        letters = pc.ascii_rtrim(words, characters=MARKS)
+        whole = pc.utf8_is_alpha(letters) if self.splits else pa.scalar(False)
+        return (pc.if_else(whole, pc.ascii_lower(letters), words),
+                pc.if_else(whole, pc.replace_substring_regex(words, f"(?s)^.*[^{MARKS}]", ""), ""))
+
+    def lengths(self, parts: list[str]) -> dict[str, int]:
+        """Number of ids of each part. Nothing is remembered."""
+        plain = {part for part in parts if self.plain and part.isascii() and part.isalpha() and part.islower()}
+        found = {part: len(self.tokenizer.model.tokenize(part)) for part in plain}
+        letters = [part for part in parts if part not in plain and part.isalpha()]
+        if letters and self.closing is not None:
+            ids = self.tokenizer.encode(" ".join(letters), add_special_tokens=False).ids
+            ends = np.flatnonzero(self.closing[ids])
+            if len(ends) == len(letters):  # else some letters are tokens apart, such as a capital I with a dot
+                found.update(zip(letters, np.diff(ends, prepend=-1).tolist(), strict=True))
+        other = [part for part in parts if part not in found]
+        found.update((part, len(ids) // 4) for part, ids in zip(other, self._library(other), strict=True))
+        return found
+
     def encode(self, words: list[bytes]) -> list[bytes]:
         """Ids of each word, remembering only its parts."""
         apart = [self._take_apart(word.decode()) for word in words]

@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -37,6 +38,16 @@ def test_token_counts_and_ids_equal_the_library(texts):
         assert row.decoded == tokenizer.decode(ids, skip_special_tokens=False)
 
 
+def test_counts_do_not_depend_on_blocks_or_memory():
+    tokenizer = load_tokenizer(tokenizer_path())
+    texts = [*ODD, "Ünï, Ünï!! ÜNÏ İx łódź.", "don't, (a) b) ...c c... Ab1, ab#*", "\u01c5a, \u2c2fb. \ua7cdc!"]
+    want = [len(tokenizer.encode(text or "", add_special_tokens=False).ids) for text in texts]
+    for block_bytes, limit in ((1 << 24, 1000), (40, 1000), (40, 3)):
+        lengths = token_counts.WordLengths(tokenizer_path(), {"the": 1}, limit)
+        assert lengths.count(pa.array(["cut off", *texts]).slice(1), block_bytes).tolist() == want
+    assert lengths.count(pa.array([], pa.string())).tolist() == []
+
+
 def test_equal_passages_are_cut_alike():
     passage = " ".join(np.random.default_rng(6).choice(WORDS, 2000)).encode()
     cuts = bpe_chunks.cut_points(passage)
