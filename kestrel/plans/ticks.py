@@ -98,6 +98,13 @@ SELECT word, make_timestamptz(min(ms) * 1000) AS session_start, make_timestamptz
 FROM c GROUP BY word, sid
 """
 
+TICK_SESSIONS_PER_FEED_HOUR_SQL = f"""
+SELECT make_timestamptz(epoch_us(session_start) // 3600000000 * 3600000000) AS hour_start, count(*)::BIGINT AS sessions,
+       count(DISTINCT word)::BIGINT AS words, sum(count)::BIGINT AS ticks,
+       max((epoch_us(session_end) - epoch_us(session_start)) // 1000 - 5000)::BIGINT AS longest_ms
+FROM ({TICK_SESSION_WORD_COUNT_SQL}) GROUP BY 1
+"""
+
 
 def parse_ticks(raw: DataFrame) -> Parsed:
     """Typed ticks (line_id, arrival_ts, event_ts, word, event_ms) and rejects.
@@ -185,6 +192,17 @@ def tick_session_word_count(spark: SparkSession, folder: str) -> DataFrame:
                              {"count": ("count", F.lit(1))}, width_us=buckets)
 
 
+def tick_sessions_per_feed_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions, words, ticks and the longest session per UTC hour in which sessions start."""
+    length = F.unix_micros("session_end") - F.unix_micros("session_start") - SESSION_GAP_US
+    per_word = (tick_session_word_count(spark, folder)
+                .groupBy(F.date_trunc("hour", "session_start").alias("hour_start"), "word")
+                .agg(F.count("*").alias("sessions"), F.sum("count").alias("ticks"), F.max(length).alias("longest")))
+    return per_word.groupBy("hour_start").agg(
+        F.sum("sessions").alias("sessions"), F.count("*").alias("words"), F.sum("ticks").alias("ticks"),
+        F.floor(F.max("longest") / 1000).cast("long").alias("longest_ms"))
+
+
 # Valid readings, one per line_id: strict UTC date-time and a 32-bit count.
 READINGS_SQL = r"""
 WITH d AS (SELECT DISTINCT line_id, arrival_ts, line FROM stamped_lines WHERE line IS NOT NULL),

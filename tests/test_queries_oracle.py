@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from kestrel.plans import broker, lines, numbers, orders, outputs, state, ticks, words
+from kestrel.plans import broker, enriched, lines, numbers, orders, outputs, state, ticks, trends, words
 from tests.oracle import assert_same
 
 JOBS = [
@@ -30,7 +30,8 @@ JOBS = [
     (lines, "feed_activity_sessions"),
     (broker, "decode_wire_messages"), (broker, "wire_offset_ranges"), (broker, "union_all_feeds"),
     (broker, "broker_word_count_db_upsert"), (broker, "broker_word_count_kv_upsert"),
-    (state, "line_state_count"),
+    (state, "line_state_count"), (ticks, "tick_sessions_per_feed_hour"),
+    (trends, "hourly_trending_words"), (enriched, "orders_with_latest_reading"),
     (outputs, "write_running_counts_csv"), (outputs, "rolling_upper_case_files"),
 ]
 
