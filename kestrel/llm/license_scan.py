@@ -1,12 +1,14 @@
 """Licence notices in texts, by an exact set-similarity join with known wordings.
 
-A line of text matches a template when it holds at least a given share of the
-template's distinct words. To find all such pairs without comparing every line
-with every template, words are put in one order, rarest in the whole corpus
-first. A matching line must then share one of the template's first few words
-(prefix filter), hold enough template words at all (length filter) and have
-enough of them left after the first shared one (positional filter). Only pairs
-that pass are counted in full.
+A block of text matches a template when it holds at least a given share of the
+template's distinct words. Blocks are the lines and, as notices are often
+wrapped, all runs of consecutive words that are as long as the template,
+whatever line ends they cross. To find all such pairs without comparing every
+block with every template, words are put in one order, rarest in the whole
+corpus first. A matching block must then share one of the template's first few
+words (prefix filter), hold enough template words at all (length filter) and
+have enough of them left after the first shared one (positional filter). Only
+pairs that pass are counted in full.
 """
 
 from __future__ import annotations
@@ -64,7 +66,7 @@ def template_word_counts(df: DataFrame, text: str, vocabulary: set[bytes]) -> di
 
 @dataclass
 class TemplateJoin:
-    """Matches lines with templates that they hold to a share of ``threshold`` or more."""
+    """Matches blocks of text with templates that they hold to a share of ``threshold`` or more."""
 
     templates: dict[str, str]
     counts: dict[bytes, int]
@@ -76,6 +78,7 @@ class TemplateJoin:
         self.rank = {word: i for i, word in enumerate(sorted(vocabulary, key=lambda w: (self.counts.get(w, 0), w)))}
         self.ordered = {label: sorted(words, key=self.rank.get) for label, words in sets.items()}
         self.sets = sets
+        self.lengths = {label: len(license_words(text)) for label, text in self.templates.items()}
         self.least = {label: math.ceil(self.threshold * len(words) - 1e-9) for label, words in sets.items()}
         self.prefixes: dict[bytes, list[tuple[str, int]]] = {}
         for label, words in self.ordered.items():
@@ -99,6 +102,23 @@ class TemplateJoin:
                         found[label] = shared / size
         return found
 
+    def match_runs(self, words: list[bytes]) -> dict[str, float]:
+        """Labels of the templates that some run of a text's words matches, with the largest shares found."""
+        found: dict[str, float] = {}
+        for at, word in enumerate(words):
+            for label, place in self.prefixes.get(word, ()):
+                length, least, own = self.lengths[label], self.least[label], self.sets[label]
+                if found.get(label) == 1:
+                    continue
+                first = max(0, at - length + 1)
+                near = own.intersection(words[first:at + length])  # all runs that hold this word
+                # runs with a rarer word of the template are tried at that word
+                if len(near) >= least and len(near.intersection(self.ordered[label][place:])) >= least:
+                    shared = max(len(own.intersection(words[start:start + length])) for start in range(first, at + 1))
+                    if shared >= least:
+                        found[label] = max(shared / len(own), found.get(label, 0))
+        return found
+
 
 def phrase_places(words: list[bytes], phrases: list[tuple[bytes, ...]], lasts: set[bytes]) -> list[tuple[int, int]]:
     """(first word's number, phrase's number) wherever a phrase's words stand side by side."""
@@ -124,7 +144,8 @@ def find_licenses(df: DataFrame, text: str = "text", threshold: float = 0.8,
     Adds n_words; n_phrases, first_phrase and last_phrase (places of the
     phrases, in words from 0; null if there is none); phrase_labels and
     license_labels (sorted, joined by commas; the latter with those of
-    templates that some line holds to ``threshold`` or more); and
+    templates that a line, or a run of words as long as the template, holds to
+    ``threshold`` or more); and
     license_score, the largest share found, where a phrase counts as 1. A null
     or empty text has no words and a score of 0.
     """
@@ -143,8 +164,8 @@ def find_licenses(df: DataFrame, text: str = "text", threshold: float = 0.8,
             base = {names[number] for _, number in places}
             found: dict[str, float] = {}
             if not rare.isdisjoint(words):
-                for line in value.split("\n"):
-                    for label, share in join.match(license_words(line)).items():
+                for block in [join.match_runs(words), *(join.match(license_words(line)) for line in value.split("\n"))]:
+                    for label, share in block.items():
                         found[label] = max(share, found.get(label, 0))
             return (len(words), len(places), places[0][0] if places else None, places[-1][0] if places else None,
                     ",".join(sorted(base)), ",".join(sorted(base | set(found))),

@@ -74,6 +74,22 @@ def test_secrets_equal_a_full_search(spark):
     assert masked[0] == "# token=1" and masked[1] == "#'" and masked[6] is None and masked[5] == made_up[5]
 
 
+def test_masking_leaves_nothing_of_a_private_key():
+    # keys made up for this test: random letters, not key material
+    rng = np.random.default_rng(3)
+    body = ["".join(rng.choice(list("ABCDwxyz0189+/"), n)) for n in (64, 64, 64, 22)]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    head = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n"
+    keys = ["\n".join([begin, *body, end]), "\r\n".join([begin, *body, end]), "\\n".join([begin, *body, end]),
+            "\n> ".join([begin, *body, end]), f"{begin}\n{head}\n" + "\n".join([*body, end]), " ".join([begin, *body, end]),
+            "\n".join([begin, *body]), "\r\n".join([begin, *body]), "\\n".join([begin, *body]), "\n> ".join([begin, *body]),
+            f"{begin}\n{head}\n" + "\n".join(body), "\n".join([begin, "QUJD", "REVG"]), begin]
+    scanner = secret_scan.Scanner(secret_scan.RULES)
+    assert scanner.mask([f"before {key}\nand after it" for key in keys], "#") == ["before #\nand after it"] * len(keys)
+    two = f"{keys[6]}\nsome words\n{keys[0]} end"
+    assert scanner.mask([two, f"The line {begin} starts a key."], "#") == ["#\nsome words\n# end", "The line # starts a key."]
+
+
 @pytest.mark.parametrize("pattern, holds, lacks", [
     (r"foo(bar|baz)+qux", "foobarbazqux", "foobar"), (r"[ab]cd\d", "BCD1", "xcd"), (r"x?yzw", "yzw", "yz"), (r"(abc|d)", "d", None)])
 def test_trigram_queries_never_lose_a_match(pattern, holds, lacks):
