@@ -29,13 +29,22 @@ class Rule:
     any_case: bool = False
 
 
+#: A private key from its BEGIN line to its END line, however its lines are quoted or joined. If END is missing, the key
+#: ends with its base64: pieces of 16 characters or more, and shorter ones that fill a line.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:(?:\s|\\[nr])*(?:Proc-Type|DEK-Info):[^\r\n\\]*)*"
+    r"(?:(?:[\s\"'>#*|,;+]|\\[nr])*+[A-Za-z0-9+/=]{16,}+"
+    r"|(?:[\x20\t\"'>#*|,;+]|\\r)*+(?:\n|\\n)(?:[\x20\t\"'>#*|]|\\r)*+[A-Za-z0-9+/=]++(?=[\x20\t\"',;]*(?:[\r\n\\]|\Z)))*)")
+
 #: Kinds of secrets in their reporting order: assignments, cloud access keys and hexadecimal keys first.
 RULES = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
          group=2, least=6, any_case=True),
     Rule("access", r"AKIA[A-Z0-9]+", least=20),
     Rule("hex", r"[0-9a-f]+", least=24),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("hub_token", r"gh[pousr]_[A-Za-z0-9]+", least=40),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]+", least=15),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),

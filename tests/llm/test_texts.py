@@ -118,6 +118,20 @@ def test_licenses_equal_a_comparison_with_every_template(spark):
         assert row.license_labels == ",".join(sorted(labels))
 
 
+def test_notices_wrapped_over_lines_are_found(spark):
+    bsd = """/* Copyright the authors. All rights reserved.
+ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are
+ * met: */"""
+    mpl = """# This Source Code Form is subject to the terms of the Mozilla Public
+# License, v. 2.0. If a copy was not distributed with this file, ask for one."""
+    filler = "\n".join(["some words of the text and no more"] * 50)
+    apart = "\n".join(f"{word}\n{filler}" for word in license_scan.TEMPLATES["mpl-notice"].split())
+    df = spark.createDataFrame(enumerate([bsd, f"{filler}\n{mpl}\n{filler}", apart]), "doc_id long, text string")
+    found = {r.doc_id: (r.license_labels, r.license_score) for r in license_scan.find_licenses(df).collect()}
+    assert found == {0: ("bsd-terms", 1.0), 1: ("mpl-notice", 1.0), 2: ("", 0.0)}
+
+
 def test_fingerprints_and_components_equal_a_comparison_of_all_pairs(texts):
     rows = simhash_dedup.near_duplicate_components(texts.drop("score"), max_distance=8 - 2).collect()
     text_of = {row.doc_id: row.text for row in texts.collect()}
