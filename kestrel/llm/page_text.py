@@ -48,14 +48,22 @@ OUTSIDE_NAMES = frozenset(
     "promotion recommended related respond share sharing sidebar social sponsor sponsored subscribe subscription toolbar".split())
 #: The same, but only outside an article.
 PAGE_NAMES = frozenset("footer header masthead search top bottom".split())
+#: Names such as has-sidebar tell what else the page has, not what the element is.
+LAYOUT_NAMES = re.compile(r"(?<![a-z0-9])(?:has|with|without|no)[-_]+[a-z0-9]+")
 
 
 @dataclass
 class Block:
-    """Text between two block-level tags: its pieces, and whether it stands in an article."""
+    """Text between two block-level tags, and where it stands.
+
+    ``wraps`` counts the elements around its article whose names mark parts
+    without main text; ``own_article`` tells an article element from main.
+    """
 
     text: str
     in_article: bool
+    wraps: int = 0
+    own_article: bool = False
 
 
 @dataclass
@@ -76,7 +84,8 @@ def _names(rest: str) -> tuple[set[str], str, bool]:
         elif name == "hidden" or name == "aria-hidden":
             hidden |= name == "hidden" or value.lower() == "true"
         else:
-            words.update(re.split(r"[^a-z0-9]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value).lower()))
+            lower = re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value).lower()
+            words.update(re.split(r"[^a-z0-9]+", LAYOUT_NAMES.sub(" ", lower)))
             written.append(value)
     return words, " ".join(written), hidden
 
@@ -84,25 +93,26 @@ def _names(rest: str) -> tuple[set[str], str, bool]:
 def walk_page(html: str | None) -> Walk:
     """Reads a whole page, however broken, in one pass."""
     walk, pieces = Walk(), []
-    stack: list[tuple[str, bool, bool]] = []  # tag, outside, in an article
-    outside = in_article = False
+    top = (False, False, False, 0, False)
+    stack: list[tuple[str, bool, bool, bool, int, bool]] = []  # tag, outside, barred, in an article, wraps, own article
+    outside, barred, in_article, wraps, own_article = top  # barred: outside by more than names, for articles too
 
     def end_block():
         text = " ".join(unescape("".join(pieces)).split())
         pieces.clear()
         if text and not outside:
-            walk.blocks.append(Block(text, in_article))
+            walk.blocks.append(Block(text, in_article, wraps, own_article))
 
     def shut(tag: str, within: frozenset | None = None) -> None:
         """Ends the innermost open ``tag`` and what is open in it."""
-        nonlocal outside, in_article
+        nonlocal outside, barred, in_article, wraps, own_article
         for i in range(len(stack) - 1, -1, -1):
             if stack[i][0] == tag:
                 del stack[i:]
                 break
             if within is not None and stack[i][0] not in within:
                 break
-        outside, in_article = stack[-1][1:] if stack else (False, False)
+        outside, barred, in_article, wraps, own_article = stack[-1][1:] if stack else top
 
     at = 0
     for match in MARKUP.finditer(html or ""):
@@ -124,13 +134,14 @@ def walk_page(html: str | None) -> Walk:
             if tag in SELF_ENDING:
                 shut(tag, INLINE | SELF_ENDING)
             inside = in_article or tag in ARTICLE or "main" in words and tag in ("div", "section")
-            away = outside or tag in OUTSIDE or hidden or tag == "header" and not in_article
-            if tag not in ARTICLE and tag not in ("html", "body") or "comment" in words:
-                away |= not words.isdisjoint(OUTSIDE_NAMES) or not in_article and not words.isdisjoint(PAGE_NAMES)
+            bar = barred or tag in OUTSIDE or hidden or tag == "header" and not in_article
+            named = (tag not in ARTICLE and tag not in ("html", "body") or "comment" in words) and (
+                not words.isdisjoint(OUTSIDE_NAMES) or not in_article and not words.isdisjoint(PAGE_NAMES))
+            away = bar or named or outside and tag not in ARTICLE
             if tag in INLINE and away != outside:
                 end_block()
-            stack.append((tag, away, inside))
-            outside, in_article = away, inside
+            stack.append((tag, away, bar, inside, wraps + named, own_article or tag == "article"))
+            outside, barred, in_article, wraps, own_article = stack[-1][1:]
     pieces.append((html or "")[at:])
     end_block()
     return walk
@@ -179,11 +190,27 @@ def host_templates(pages: DataFrame, least_pages: int = 4) -> DataFrame:
     return classes.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))
 
 
+def article_blocks(blocks: list[Block]) -> list[Block]:
+    """The blocks of a page's article.
+
+    An article may stand in a wrapper whose name speaks of a sidebar or the
+    like, but so do teasers of other articles. Those with the fewest such
+    wrappers count, unless the main part around them holds more text.
+    """
+    inside = [block for block in blocks if block.in_article]
+    least = min((block.wraps for block in inside if block.own_article), default=min((b.wraps for b in inside), default=0))
+    around = [block for block in inside if block.wraps < least]
+    if sum(len(b.text) for b in around) > sum(len(b.text) for b in inside if b.wraps == least):
+        return around
+    return [block for block in inside if block.wraps <= least]
+
+
 def main_text(html: str | None, template: set[int]) -> str:
     """The text of a page's slots: of its article, or else of all that is neither template nor menu, advert or the like."""
     blocks = walk_page(html).blocks
-    if any(block.in_article for block in blocks):
-        return " ".join(block.text for block in blocks if block.in_article)
+    article = article_blocks(blocks)
+    if article:
+        return " ".join(block.text for block in article)
     slots = [b.text for b in blocks if xxhash.xxh64_intdigest(b.text) >> 1 not in template]
     return " ".join(slots or [b.text for b in blocks])  # pages that are all alike have no slots
 

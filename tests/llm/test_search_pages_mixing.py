@@ -48,6 +48,21 @@ def test_page_text_leaves_out_everything_around_the_article():
     assert main_text(None, set()) == main_text("", set()) == main_text("<p", set()).replace("<p", "") == ""
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<div class="content-sidebar-wrap"><main><p>one</p><div class="ad">buy</div></main><div class="sidebar">s</div></div>', "one"),
+    ('<div class="has-sidebar"><article>one</article><div class="sidebar">s</div></div>', "one"),
+    ('<div class="has-sidebar"><p>one</p><div class="sidebar">s</div></div>', "one"),
+    ('<body class="has-sidebar"><article>one</article>', "one"),
+    ('<div id="sidebar-layout"><article>one</article><div class="related"><article>another one</article></div></div>', "one"),
+    ('<article>one</article><div class="sidebar"><article>another one</article></div>', "one"),
+    ('<main><h1>T</h1><div class="sidebar-layout"><article>one two</article></div></main>', "T one two"),
+    ('<main>a long story<div class="related"><article>another</article></div></main>', "a long story"),
+    ('<article>one</article><div class="comments"><article class="comment">bad</article></div>', "one"),
+    ('<article>one<aside><article>another</article></aside></article>', "one")])
+def test_an_article_counts_in_whatever_wrapper(page, text):
+    assert main_text(page, set()) == text
+
+
 def test_text_shared_by_a_hosts_pages_is_template(spark):
     pages = [(i, f"https://a.example/{i}", f"<body><div>Welcome to us</div><div><p>story {i}</p><p>more {i % 2}</p></div>") for i in range(8)]
     pages += [(20, "https://b.example/", "<body><div>Welcome to us</div><p>alone</p>"), (21, None, None), (22, "x", "")]
