@@ -1,11 +1,12 @@
 """Main text of web pages, with the help of templates deduced from each host's pages.
 
 Pages of one host come from one template. Its parts show up on the same pages
-equally often, so tokens (opening tags, and texts outside the article) are
-grouped by their occurrence vector over the host's pages. Groups of tokens that
-stand once on most pages are the template; what lies between them are slots.
-Text of the template is not content, nor are slots in menus, adverts and the
-like. The article's own text is never taken for template text.
+equally often, so tokens (opening tags and texts) are grouped by their
+occurrence vector: how often they stand on each of the host's pages. Groups of
+tokens that most pages have are the template; what lies between them are slots.
+Text of the template is not content, inside an article or not, nor are slots in
+menus, adverts and the like. As a host may show one article at several
+addresses, text inside articles has to stand in nearly all of them.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ from kestrel.llm.columns import with_python_columns
 
 #: Templates are broadcast up to this number of hosts; beyond it, Spark shuffles pages by host.
 MOST_BROADCAST = 10_000
+#: Sums over tokens that a task holds before it passes them on.
+MOST_SUMS = 50_000
+#: Stand-ins for tokens, to count a host's pages and those with an article.
+ANY_PAGE, ARTICLE_PAGE = -1, -2
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|\]\]>"
@@ -70,7 +75,7 @@ class Block:
 class Walk:
     """One pass through a page: template tokens seen, and text blocks outside of menus and the like."""
 
-    tokens: dict[str, int] = field(default_factory=dict)
+    tokens: dict[tuple[str, bool], int] = field(default_factory=dict)  # by token and whether it stands in an article
     blocks: list[Block] = field(default_factory=list)
 
 
@@ -130,10 +135,11 @@ def walk_page(html: str | None) -> Walk:
             shut(tag)
         elif tag not in VOID:
             words, written, hidden = _names(match["rest"]) if match["rest"].strip() else (set(), "", False)
-            walk.tokens[f"<{tag} {written}>"] = walk.tokens.get(f"<{tag} {written}>", 0) + 1
             if tag in SELF_ENDING:
                 shut(tag, INLINE | SELF_ENDING)
             inside = in_article or tag in ARTICLE or "main" in words and tag in ("div", "section")
+            token = f"<{tag} {written}>", inside
+            walk.tokens[token] = walk.tokens.get(token, 0) + 1
             bar = barred or tag in OUTSIDE or hidden or tag == "header" and not in_article
             named = (tag not in ARTICLE and tag not in ("html", "body") or "comment" in words) and (
                 not words.isdisjoint(OUTSIDE_NAMES) or not in_article and not words.isdisjoint(PAGE_NAMES))
@@ -147,45 +153,65 @@ def walk_page(html: str | None) -> Walk:
     return walk
 
 
-def page_tokens(html: str | None) -> dict[str, int]:
-    """How often a page has each token: its opening tags, and its texts outside the article."""
+def token_hash(token: str, in_article: bool) -> int:
+    """A token's number: 0 or more, and odd if the token stands in an article."""
+    return xxhash.xxh64_intdigest(token) >> 2 << 1 | in_article
+
+
+def page_tokens(html: str | None) -> dict[int, int]:
+    """How often a page has each token: its opening tags and its texts."""
     walk = walk_page(html)
     for block in walk.blocks:
-        if not block.in_article:
-            walk.tokens[block.text] = walk.tokens.get(block.text, 0) + 1
-    return walk.tokens
+        token = block.text, block.in_article
+        walk.tokens[token] = walk.tokens.get(token, 0) + 1
+    return {token_hash(*token): n for token, n in walk.tokens.items()}
 
 
 def host_templates(pages: DataFrame, least_pages: int = 4) -> DataFrame:
     """The template of each host: ``template`` lists the hashes of its tokens.
 
     ``pages`` has host, page (a number that tells pages apart) and html. An
-    occurrence vector is summed up as the exclusive or of one hash per page, so
-    that a host of any size is worked out by partial aggregation. Classes hold
-    two or more tokens that stand once on each of at least half of a host's
-    pages; hosts of fewer than ``least_pages`` pages have no template.
+    occurrence vector is summed up as the exclusive or of one hash per page and
+    count, so that a host of any size is worked out by partial aggregation.
+    Classes hold two or more tokens that stand equally often on the same pages:
+    at least half of a host's pages or, for tokens in articles, nine tenths of
+    its pages with an article. Fewer than ``least_pages`` such pages have no
+    template.
     """
-    schema = pa.schema([("host", pa.string()), *((name, pa.int64()) for name in ("token", "pages", "most", "vector"))])
+    schema = pa.schema([("host", pa.string()), *((name, pa.int64()) for name in ("token", "pages", "vector"))])
+
+    def rows(sums: dict[tuple[str, int], list[int]]) -> pa.RecordBatch:
+        hosts, found = zip(*sums) if sums else ((), ())
+        counts, vectors = zip(*sums.values()) if sums else ((), ())
+        return pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(
+            (hosts, found, counts, vectors), schema.types, strict=True)], schema=schema)
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sums: dict[tuple[str, int], list[int]] = {}
             for host, page, html in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                found = {xxhash.xxh64_intdigest(token) >> 1: n for token, n in page_tokens(html).items()}
-                for token, n in {**found, -1: 1}.items():  # -1 stands on every page
-                    own = sums.setdefault((host, token), [0, 0, 0])
+                found = page_tokens(html)
+                marks = {n: xxhash.xxh64_intdigest(f"{page} {n}") >> 1 for n in {1, *found.values()}}
+                found[ANY_PAGE] = 1
+                if any(token > 0 and token % 2 for token in found):
+                    found[ARTICLE_PAGE] = 1
+                for token, n in found.items():
+                    own = sums.setdefault((host, token), [0, 0])
                     own[0] += 1
-                    own[1] = max(own[1], n)
-                    own[2] ^= xxhash.xxh64_intdigest(f"{page}") >> 1
-            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, (host, token, *own), strict=True))
-                                              for (host, token), own in sums.items()], schema)
+                    own[1] ^= marks[n]
+                if len(sums) > MOST_SUMS:
+                    yield rows(sums)
+                    sums = {}
+            yield rows(sums)
 
     counts = (pages.select("host", "page", "html")
-              .mapInArrow(tokens, "host string, token long, pages long, most long, vector long")
-              .groupBy("host", "token").agg(F.sum("pages").alias("pages"), F.max("most").alias("most"),
-                                            F.bit_xor("vector").alias("vector")).checkpoint())
-    sizes = counts.where("token = -1").select("host", F.col("pages").alias("all_pages")).where(F.col("pages") >= least_pages)
-    classes = (counts.where("token >= 0 and most = 1").join(sizes, "host").where("2 * pages >= all_pages")
+              .mapInArrow(tokens, "host string, token long, pages long, vector long")
+              .groupBy("host", "token").agg(F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector"))
+              .where((F.col("token") < 0) | (2 * F.col("pages") >= least_pages)).checkpoint())
+    sizes = (counts.where("token < 0").withColumn("in_article", F.col("token") == ARTICLE_PAGE)
+             .where(F.col("pages") >= least_pages).select("host", "in_article", F.col("pages").alias("all_pages")))
+    classes = (counts.where("token >= 0").withColumn("in_article", F.col("token") % 2 == 1).join(sizes, ["host", "in_article"])
+               .where(F.when(F.col("in_article"), F.expr("10 * pages >= 9 * all_pages")).otherwise(F.expr("2 * pages >= all_pages")))
                .groupBy("host", "vector").agg(F.collect_set("token").alias("tokens")).where(F.size("tokens") > 1))
     return classes.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))
 
@@ -206,12 +232,10 @@ def article_blocks(blocks: list[Block]) -> list[Block]:
 
 
 def main_text(html: str | None, template: set[int]) -> str:
-    """The text of a page's slots: of its article, or else of all that is neither template nor menu, advert or the like."""
+    """The text of a page's slots: those in its article, or else all outside of menus, adverts and the like."""
     blocks = walk_page(html).blocks
-    article = article_blocks(blocks)
-    if article:
-        return " ".join(block.text for block in article)
-    slots = [b.text for b in blocks if xxhash.xxh64_intdigest(b.text) >> 1 not in template]
+    blocks = article_blocks(blocks) or blocks
+    slots = [b.text for b in blocks if token_hash(b.text, b.in_article) not in template]
     return " ".join(slots or [b.text for b in blocks])  # pages that are all alike have no slots
 
 

@@ -73,6 +73,17 @@ def test_text_shared_by_a_hosts_pages_is_template(spark):
     assert host_templates(hosts.where("page < 8")).count() == 1 and host_templates(hosts.where("page < 3")).count() == 0
 
 
+def test_a_notice_inside_every_article_of_a_host_is_template(spark):
+    notice = "<p>Support our work</p>"
+    pages = [(i, f"https://a.example/{i}", f"<article><h1>title {i}</h1>{notice}<p>story {i}</p><div>More</div><p>end {i}</p><div>More</div></article>")
+             for i in range(8)]
+    pages += [(20 + i, f"https://b.example/{i}", f"<article><h1>one</h1><p>{'same story' if i < 5 else i}</p></article>") for i in range(8)]
+    pages += [(40 + i, f"https://c.example/{i}", "<article><p>all alike</p></article>") for i in range(5)]
+    texts = {r.page_id: r.text for r in extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert texts[3] == "title 3 story 3 end 3"
+    assert texts[21] == "same story" and texts[41] == "all alike"
+
+
 def test_mixing_lifts_small_sources_within_the_limit(spark):
     rows = [(i, "big" if i < 6000 else "small" if i < 7000 else None, 10 if i % 3 else 0) for i in range(7400)]
     sizes = spark.createDataFrame(rows, "doc_id long, source string, tokens long")
