@@ -107,10 +107,21 @@ def near_duplicate_components(df: DataFrame, id_column: str = "doc_id", text: st
 
 def drop_near_duplicates(df: DataFrame, id_column: str = "doc_id", text: str = "text", shingle: int = 3,
                          max_distance: int = 2) -> DataFrame:
-    """``df`` with one text of each component: the one that has the smallest id.
+    """``df`` with one row of each component: the one that has the smallest id.
 
-    Rows with a null id are kept. Repeated rows with that smallest id all stay.
+    A null id comes after all others. Rows are told apart by a hash of all their
+    columns, so ids may repeat; of rows that are equal throughout, one stays.
     """
-    components = near_duplicate_components(df, id_column, text, shingle, max_distance)
-    other = components.where(F.col(id_column) != F.col("component_id")).select(id_column).distinct()
-    return df.join(other, id_column, "left_anti")
+    keyed = df.withColumn("row_key", F.xxhash64(*df.columns))
+    components = near_duplicate_components(keyed, "row_key", text, shingle, max_distance)
+    rows = (components.groupBy("row_key").agg(F.min("component_id").alias("component_id"), F.count("*").alias("copies"))
+            .join(keyed.groupBy("row_key").agg(F.min(id_column).alias("id")), "row_key").checkpoint())
+    first = rows.groupBy("component_id").agg(
+        F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row_key")).alias("first"))
+    others = rows.join(first, "component_id").where(F.col("row_key") != F.col("first.row_key")).select("row_key")
+    kept = keyed.join(others, "row_key", "left_anti")
+    repeated = rows.where("copies > 1").select("row_key")
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, "row_key", "left_anti").unionByName(
+            kept.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]))
+    return kept.select(df.columns)

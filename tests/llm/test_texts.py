@@ -160,6 +160,13 @@ def test_long_chains_and_null_ids(spark):
     assert sorted(str(r.component_id) for r in simhash_dedup.near_duplicate_components(rows).collect()) == ["7", "7", "None"]
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    rows = [(1, "a b c"), (1, "a b c"), (2, "a b c"), (None, "a b c"), (None, "lone words here now"), (None, "lone words here now"),
+            (2, "quite another text of its own")]
+    kept = simhash_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [rows[0], rows[4], rows[6]]))
+
+
 def test_repeated_words_equal_marking_every_window():
     for text in ("a b c d e f a b c d e", "a " * 30, "a b c", "a b c d e x a b c d e a b c d e y"):
         words = text.encode().split()
