@@ -37,9 +37,13 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats texts of small sources so that sources weigh more alike; every text stays at least once."""
+    """Repeats texts of small sources so that sources weigh more alike; every text stays at least once.
+
+    Rows come in the order in which the mixture reads them, so repeats of a text stand far apart.
+    """
     sizes = token_counts.count_tokens(docs.select("doc_id", "source", "text"), tokenizer_path(), output="tokens", table_size=0)
-    return source_mixing.mix_sources(docs, sizes.drop("text").checkpoint()).select(docs.columns)
+    mixed = source_mixing.mix_sources(docs, sizes.drop("text").checkpoint())
+    return mixed.repartitionByRange("pass", "position").sortWithinPartitions("pass", "position").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

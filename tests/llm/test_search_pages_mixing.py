@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kestrel.llm.hash_forest import nearest_neighbours
 from kestrel.llm.page_text import extract_text, host_templates, main_text
 from kestrel.llm.source_mixing import mix_sources, source_weights
@@ -97,6 +98,14 @@ def test_mixing_lifts_small_sources_within_the_limit(spark):
     assert all(drawn[s].tokens / total == pytest.approx(plan[s].weight, abs=0.01) and drawn[s].passes <= 3 for s in plan)
 
 
+def test_mixed_texts_come_in_the_order_of_the_mixture(spark):
+    rows = [(i, "big" if i < 300 else "small", f"text {i}") for i in range(330)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    ids = [r.doc_id for r in corpus_pipeline.mix_sources(spark, docs, "").collect()]
+    assert set(ids) == set(range(330)) and len(ids) > 330
+    assert len(set(ids[:330])) == 330 and ids[:330] != sorted(ids[:330])  # the first pass comes first, in a new order
+
+
 def test_mixing_to_a_budget_and_an_entropy(spark):
     totals = spark.createDataFrame([("a", 900), ("b", 90), ("c", 10), ("none", 0)], "source string, tokens long")
     plan = source_weights(totals, max_passes=50.0, entropy=0.8, budget=500.0).collect()
