@@ -52,5 +52,6 @@ def with_arrow_columns(df: DataFrame, column: str, fields: Sequence[tuple[str, s
                 yield pa.RecordBatch.from_arrays(
                     [part.column(i) for i, _ in kept] + [pa.array(v, t) for v, t in zip(values, types, strict=True)],
                     names=schema.names)
+        pa.default_memory_pool().release_unused()  # a worker waits for its next task with what it needs only
 
     return df.mapInArrow(run, schema)

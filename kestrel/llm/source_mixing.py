@@ -14,11 +14,12 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-#: The plan is broadcast up to this number of sources; beyond it, Spark shuffles both sides.
+#: Up to this number of sources, their totals are read once and the plan is broadcast; beyond it, Spark adds up and shuffles.
 MOST_BROADCAST = 10_000
 #: Blocks in which a pass reads a source.
 BLOCKS = 1024
@@ -42,16 +43,22 @@ def source_weights(totals: DataFrame, max_passes: float = 2.0, entropy: float |
     Sources are made as equal as ``max_passes`` and ``entropy`` (in nats, if
     given) allow. ``budget`` is the number of tokens to draw; by default it is
     the least at which every source is read in full, so that no text is lost.
-    Sources without tokens have weight 0 and are read once. Only a few sums over
-    the sources reach the driver, never the sources themselves.
+    Sources without tokens have weight 0 and are read once. The driver holds the
+    totals of at most ``MOST_BROADCAST`` sources; of more, only a few sums reach it.
     """
     totals = totals.select("source", "tokens", F.when(F.col("tokens") > 0, F.log("tokens")).alias("size"))
+    first = totals.where(F.col("size").isNotNull()).select("size").limit(MOST_BROADCAST + 1).collect()
+    held = np.array([row.size for row in first]) if len(first) <= MOST_BROADCAST else None
 
     def sums(exponent: float) -> tuple[float, float, float]:
         """Log of the powers' sum, entropy, and log of passes at size 1, all at this exponent."""
-        power = F.exp(exponent * F.col("size"))
-        mass, spread, least = totals.agg(F.sum(power), F.sum(power * exponent * F.col("size")),
-                                         F.min((exponent - 1) * F.col("size"))).first()
+        if held is None:
+            power = F.exp(exponent * F.col("size"))
+            mass, spread, least = totals.agg(F.sum(power), F.sum(power * exponent * F.col("size")),
+                                             F.min((exponent - 1) * F.col("size"))).first()
+        else:
+            power = np.exp(exponent * held)
+            mass, spread, least = float(power.sum()), float((power * exponent * held).sum()), float(((exponent - 1) * held).min(initial=0))
         if not mass:
             return 0.0, 0.0, 0.0
         return math.log(mass), math.log(mass) - spread / mass, math.log(budget / mass) if budget else -least

@@ -54,7 +54,7 @@ class WordLengths:
         self.frequent, self.limit = frequent, limit
         self.known = dict(frequent)
 
-    def count(self, texts: pa.Array, block_bytes: int = 1 << 24) -> np.ndarray:
+    def count(self, texts: pa.Array, block_bytes: int = 1 << 22) -> np.ndarray:
         """Tokens of each text. Texts are taken in blocks of about ``block_bytes``, or one by one if longer."""
         if not len(texts):
             return np.zeros(0, np.int64)

@@ -20,6 +20,8 @@ import pyarrow.compute as pc
 PROBES = ("one two", "One,\n'two' ", "a  b\nc 1 2", "é\u0301 \u0301e x<|y")
 #: Marks that may follow a word; the tokenizer sets them apart from its letters.
 MARKS = ".,;:!?#$%&*|"
+#: In lower case this letter ends in a combining dot, which the tokenizer joins with a mark after it.
+DOTTED = "\u0130"
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
@@ -93,14 +95,14 @@ class WordTokens:
 
     def _take_apart(self, word: str) -> tuple[str, str]:
         letters = word.rstrip(MARKS)
-        if not self.splits or not letters.isalpha():
+        if not self.splits or not letters.isalpha() or letters.endswith(DOTTED):
             return word, ""
         return letters.lower() if letters.isascii() else letters, word[len(letters):]
 
     def parts_of(self, words: pa.Array) -> tuple[pa.Array, pa.Array]:
         """The letters of each word, or the whole word if it has others inside, and the marks after the letters."""
         letters = pc.ascii_rtrim(words, characters=MARKS)
-        whole = pc.utf8_is_alpha(letters) if self.splits else pa.scalar(False)
+        whole = pc.and_not(pc.utf8_is_alpha(letters), pc.ends_with(letters, DOTTED)) if self.splits else pa.scalar(False)
         return (pc.if_else(whole, pc.ascii_lower(letters), words),
                 pc.if_else(whole, pc.replace_substring_regex(words, f"(?s)^.*[^{MARKS}]", ""), ""))
 

@@ -48,6 +48,17 @@ def test_counts_do_not_depend_on_blocks_or_memory():
     assert lengths.count(pa.array([], pa.string())).tolist() == []
 
 
+def test_words_and_marks_in_any_order_equal_the_library():
+    """Made-up words; a capital I with a dot before a mark is what splitting off marks gets wrong most easily."""
+    rng = np.random.default_rng(11)
+    letters = list("abİIıŞßé.,;!?#'1  ")
+    texts = ["TARİHİ, KİTAP", "İ", "İ.", *("".join(rng.choice(letters, rng.integers(1, 25))) for _ in range(3000))]
+    tokenizer = load_tokenizer(tokenizer_path())
+    want = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert token_counts.WordLengths(tokenizer_path(), {}).count(pa.array(texts)).tolist() == list(map(len, want))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in bpe_chunks.ChunkEncoder(tokenizer_path()).encode(texts)] == want
+
+
 def test_equal_passages_are_cut_alike():
     passage = " ".join(np.random.default_rng(6).choice(WORDS, 2000)).encode()
     cuts = bpe_chunks.cut_points(passage)
