@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import (bpe_chunks, hash_forest, labelled_sample, license_scan, line_rules, page_text, quality_model,
-                         secret_scan, simhash_dedup, source_mixing, token_counts)
+from kestrel.llm import (bpe_chunks, hash_forest, labelled_sample, license_scan, line_rules, page_text, phrase_counts,
+                         quality_model, repeated_spans, secret_scan, simhash_dedup, source_mixing, token_counts)
 from kestrel.llm.word_tokens import tokenizer_path
 from kestrel.sources.tables import read_table
 
@@ -96,3 +96,14 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     sizes = token_counts.count_tokens(documents.select("doc_id", "source", "text"), tokenizer_path(), output="tokens", table_size=0)
     return source_mixing.mix_sources(documents.select("doc_id", "source"), sizes.drop("text").checkpoint())
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each text repeat 13 or more words of an earlier one, and the checksum of the words left."""
+    return repeated_spans.drop_repeated_spans(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def strong_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language."""
+    return phrase_counts.find_phrases(read_table(spark, folder, "documents").select("lang", "text"))
