@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.tokens import explode_tokens
 from kestrel.operators.routing import union_all
+from kestrel.operators.scan import choose_buckets, keyed_scan, running_sum
 from kestrel.plans.words import distinct_lines, word_totals
 from kestrel.session import job_folder
 from kestrel.sources.broker import decode_records, decoded_value
@@ -62,6 +63,15 @@ BROKER_WORD_COUNT_KV_UPSERT_SQL = f"""
 SELECT 'wc' AS hash_key, word AS field, CAST(counts AS VARCHAR) AS value FROM ({_TOPIC_TOTALS_SQL})
 """
 
+BROKER_TOPIC_LAG_SQL = """
+WITH r AS (SELECT DISTINCT topic, partition_id, msg_offset FROM wire_messages)
+SELECT b.batch_id, b.topic, b.partition_id, any_value(b.planned_at) AS planned_at, count(r.msg_offset)::BIGINT AS records_behind,
+       any_value(b.latest_offset - b.last_offset)::BIGINT AS offsets_behind
+FROM consumer_batches b LEFT JOIN r ON r.topic = b.topic AND r.partition_id = b.partition_id
+  AND r.msg_offset > b.last_offset AND r.msg_offset <= b.latest_offset
+GROUP BY b.batch_id, b.topic, b.partition_id
+"""
+
 
 def topic_lines(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     lines, _ = decode_records(read_table(spark, folder, "wire_messages"), topic)
@@ -131,3 +141,32 @@ def broker_word_count_kv_upsert(spark: SparkSession, folder: str, topic: str = D
     totals = topic_word_totals(spark, folder, topic)
     return totals.select(F.lit(KV_HASH).alias("hash_key"), F.col("word").alias("field"),
                          F.col("counts").cast("string").alias("value"))
+
+
+def counted_between(bounds: DataFrame, points: DataFrame, keys: list[str], at: str, low: str, high: str, name: str) -> DataFrame:
+    """``bounds`` with ``name``: how many ``points`` of the same ``keys`` lie above ``low`` and up to ``high``.
+
+    Points and both bounds are put in one order and counted in a single sweep,
+    so no bound is paired with the points between. Each bound row is one of a
+    kind; ``at`` must be integral, and each point counts.
+    """
+    bound = bounds.select(F.struct(*bounds.columns).alias("bound"), *keys, F.explode(F.array(
+        F.struct(F.col(low).alias(at), F.lit(-1).alias("sign")), F.struct(F.col(high).alias(at), F.lit(1).alias("sign")))).alias("end"))
+    both = (points.select(*keys, F.col(at).cast("long").alias(at), F.lit(0).alias("sign"), F.lit(1).alias("point"))
+            .unionByName(bound.select(*keys, "bound", F.col(f"end.{at}").cast("long").alias(at), "end.sign", F.lit(0).alias("point")),
+                         allowMissingColumns=True)
+            .withColumn("is_bound", F.col("sign") != 0))
+    swept = keyed_scan(both, keys, [at, "is_bound"], [running_sum("point", "points")], choose_buckets(both, at), dedup=False)
+    # Points have no bound and fall out with the null group, after map-side sums.
+    counted = swept.groupBy("bound").agg(F.sum(F.col("sign") * F.col("points")).alias(name))
+    return counted.where("bound is not null").select("bound.*", F.greatest(F.col(name), F.lit(0)).cast("long").alias(name))
+
+
+def broker_topic_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per micro-batch, topic and partition: captured records and offsets between the consumer and the newest record."""
+    log = read_table(spark, folder, "consumer_batches").select(
+        "batch_id", "topic", "partition_id", "planned_at", "last_offset", "latest_offset")
+    records = read_table(spark, folder, "wire_messages").select(
+        "topic", F.col("partition_id").cast("long").alias("partition_id"), "msg_offset").distinct()
+    return counted_between(log, records, ["topic", "partition_id"], "msg_offset", "last_offset", "latest_offset", "records_behind").select(
+        "batch_id", "topic", "partition_id", "planned_at", "records_behind", (F.col("latest_offset") - F.col("last_offset")).alias("offsets_behind"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.parsing import has_fields, nth_field, parse_decimal
+from kestrel.operators.recent import recent_values
 from kestrel.operators.scan import (
     choose_buckets, keyed_scan, running_first, running_max, running_min, running_sum)
 from kestrel.plans.parsed import Parsed, first_failure, split_valid
@@ -100,6 +101,14 @@ SELECT province, make_timestamptz(epoch_us(arrival_ts) // 60000000 * 60000000) A
 FROM ({ORDERS_SQL}) GROUP BY 1, 2, 3
 """
 
+PROVINCE_ORDER_SPIKES_SQL = f"""
+WITH m AS (
+  SELECT *, list(money) OVER (PARTITION BY province ORDER BY line_id ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) AS recent
+  FROM ({ORDERS_SQL})),
+t AS (SELECT *, CASE WHEN len(recent) = 20 THEN list_sort(recent)[10] END AS typical_money FROM m)
+SELECT line_id, province, city, money, typical_money, coalesce(money > 10 * typical_money, false) AS is_spike FROM t
+"""
+
 
 def parse_orders(raw: DataFrame) -> Parsed:
     """Typed orders (line_id, arrival_ts, province, city, money) and rejects.
@@ -206,3 +215,17 @@ def province_revenue_per_minute(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("orders"), F.sum("money").alias("money_total"))
     return g.select("province", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "orders", "money_total")
+
+
+def province_order_spikes(spark: SparkSession, folder: str, remembered: int = 20, times: float = 10.0) -> DataFrame:
+    """Each order with the typical money of its province's last ``remembered`` orders, and whether it is far above it.
+
+    The typical money is the lower median; it is null, and nothing a spike,
+    until the province has had that many orders.
+    """
+    raw = read_table(spark, folder, "order_lines")
+    known = recent_values(parse_orders(raw).rows, ["province"], ["line_id"], "money", remembered, choose_buckets(raw, "line_id"))
+    typical = F.when(F.size("recent") == remembered, F.element_at(F.array_sort("recent"), (remembered + 1) // 2))
+    return known.withColumn("typical_money", typical).select(
+        "line_id", "province", "city", "money", "typical_money",
+        F.coalesce(F.col("money") > times * F.col("typical_money"), F.lit(False)).alias("is_spike"))

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from kestrel.plans import broker, enriched, lines, numbers, orders, outputs, state, ticks, trends, words
+from kestrel.plans import broker, enriched, lines, numbers, orders, outputs, state, ticks, trends, users, words
 from tests.oracle import assert_same
 
 JOBS = [
@@ -32,6 +32,7 @@ JOBS = [
     (broker, "broker_word_count_db_upsert"), (broker, "broker_word_count_kv_upsert"),
     (state, "line_state_count"), (ticks, "tick_sessions_per_feed_hour"),
     (trends, "hourly_trending_words"), (enriched, "orders_with_latest_reading"),
+    (orders, "province_order_spikes"), (broker, "broker_topic_lag"), (users, "user_session_funnel"),
     (outputs, "write_running_counts_csv"), (outputs, "rolling_upper_case_files"),
 ]
 
