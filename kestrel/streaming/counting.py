@@ -53,42 +53,3 @@ def run_line_state_count(make_lines: Callable[[], DataFrame], path: str, checkpo
         return writer.start()
 
     return run_with_restarts(start, max_restarts, delay_seconds)
-
-
-def start_running_word_count_batches(lines: DataFrame, path: str, totals_path: str, checkpoint: str,
-                                     available_now: bool = True) -> StreamingQuery:
-    """Per-occurrence running word counts of a line stream, one micro-batch at a time.
-
-    Each micro-batch is counted with the bucketed batch scan (so a hot word
-    is spread over many tasks, unlike a per-key state function) and offset by
-    the word totals stored before that batch; the batch's rows and the new
-    totals are written under the batch id, so a replayed batch rewrites the
-    same files. Copies are dropped across batches by a stateful
-    de-duplication on line_id. Batches must arrive in line_id order, as a
-    feed's files do.
-    """
-    from kestrel.operators.scan import choose_buckets, keyed_scan, running_count
-    from kestrel.sinks.upsert_table import UpsertTable
-
-    totals = UpsertTable(totals_path, ["word"])
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        tokens = explode_tokens(batch.select("line_id", "line"))
-        local = keyed_scan(tokens, ["word"], ["line_id", "pos"], [running_count("n")],
-                           choose_buckets(batch, "line_id"), dedup=False)
-        if batch_id > 0:
-            before = totals.read(spark, before_batch=batch_id).withColumnRenamed("count", "before")
-            local = local.join(before, "word", "left")
-        else:
-            local = local.withColumn("before", F.lit(None).cast("long"))
-        out = local.select("line_id", "pos", "word", (F.coalesce("before", F.lit(0)) + F.col("n")).alias("count"))
-        out.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-        written = spark.read.parquet(f"{path}/batch={batch_id}")
-        totals.upsert(written.groupBy("word").agg(F.max("count").alias("count")), batch_id)
-
-    deduped = lines.select("line_id", "line").dropDuplicates(["line_id"])
-    writer = deduped.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()

@@ -164,26 +164,3 @@ def test_ingest_with_bounded_dedup_state(spark):
     land_file(src, "text_lines-1.parquet", [(2, "b"), (3, "c")])
     start_ingest(spark, src, table, ckpt, max_files_per_trigger=1, dedup_horizon="1 hour").awaitTermination()
     assert sorted(r.line_id for r in spark.read.parquet(table).collect()) == [1, 2, 3]
-
-
-def test_batched_running_word_count_matches_batch_job(spark):
-    from kestrel.streaming.counting import start_running_word_count_batches
-
-    work = job_folder(spark, "test-running-batches")
-    src = f"{work}/src"
-    batches = [[(1, "a b a"), (2, "b  c ")], [(3, ""), (2, "b  c "), (4, "error1 a")], [(5, "   "), (6, "a a")]]
-    for i, rows in enumerate(batches):
-        land(spark, src, f"b{i}", rows)
-
-    def run():
-        stream = read_feed_stream(spark, f"{src}/*", "text_lines", max_files_per_trigger=1)
-        start_running_word_count_batches(stream, f"{work}/out", f"{work}/totals", f"{work}/ckpt").awaitTermination()
-
-    run()
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{work}/out").select("line_id", "pos", "word", "count").collect())
-    every = lines_frame(spark, [r for b in batches for r in b]).dropDuplicates(["line_id"])
-    batch = keyed_scan(explode_tokens(every.select("line_id", "line")), ["word"], ["line_id", "pos"],
-                       [running_count("count")], width=2)
-    assert got == sorted(tuple(r) for r in batch.select("line_id", "pos", "word", "count").collect())
-    totals = {r.word: r["count"] for r in read_word_totals(spark, f"{work}/totals").collect()}
-    assert totals == {"a": 5, "b": 2, "c": 1, "": 2, "error1": 1}
