@@ -195,7 +195,10 @@ def find_phrases(df: DataFrame, text: str = "text", lang: str = "lang", least: i
              .withColumn("cut", F.least(F.struct(_score("a", "n1", "n23").alias("score"), F.lit(1).alias("k"), F.col("n1").alias("l"), F.col("n23").alias("r")),
                                         F.struct(_score("a", "n12", "n3").alias("score"), F.lit(2).alias("k"), F.col("n12").alias("l"), F.col("n3").alias("r"))))
              .select("lang", F.concat_ws(" ", "word1", "word2", "word3").alias("phrase"), "a", "cut.l", "cut.r", "cut.score"))
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (two.unionByName(three).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
+    best = [F.desc("score"), F.desc("a"), F.col("phrase")]
+    # The best of each slice of a language first, so that a large language doesn't land in one task.
+    sliced = (two.unionByName(three).withColumn("slice", F.pmod(F.hash("phrase"), F.lit(64)))
+              .withColumn("rank", F.row_number().over(Window.partitionBy("lang", "slice").orderBy(*best))).where(F.col("rank") <= most))
+    return (sliced.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*best))).where(F.col("rank") <= most)
             .join(F.broadcast(totals) if totals.limit(10_001).count() <= 10_000 else totals, "lang")
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
