@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -171,22 +172,39 @@ def drop_repeated_spans(df: DataFrame, id_column: str = "doc_id", text: str = "t
     name = F.xxhash64(text).bitwiseAND(F.lit((1 << 62 - PLACE_BITS) - 1))
     paths = (repeated_paths(df.select(F.col(id_column).cast("long").alias(OWN), name.alias(NAME), source.alias("text")), window)
              .groupBy(OWN, NAME).agg(F.collect_list(PATHS).alias(PATHS)))
-    found = (df.select(F.struct(*[f.name for f in kept]).alias("row"), F.col(id_column).cast("long").alias(OWN), name.alias(NAME), source.alias(DATA))
-             .join(paths, [OWN, NAME], "left").select("row", DATA, PATHS))
+    others = [f for f in kept if f.name.lower() != text.lower()]
+    row = T.StructType(others or [T.StructField("_", T.IntegerType())])
+    packed = df.select(F.struct(*[f.name for f in others] or [F.lit(0).alias("_")]).alias("row"), F.col(id_column).cast("long").alias(OWN),
+                       name.alias(NAME), source.alias(DATA)).mapInArrow(
+        _pack, T.StructType([T.StructField("row", row), T.StructField(OWN, T.LongType()), T.StructField(NAME, T.LongType()), T.StructField(DATA, T.BinaryType())]))
+    found = packed.join(paths, [OWN, NAME], "left").select("row", DATA, PATHS)
 
     def cut(batches):
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                rows = [_without(value or b"", held, window) for value, held in
-                        zip(part.column(1).to_pylist(), part.column(2), strict=True)]
+                texts = [data and unpack(data) for data in part.column(1).to_pylist()]
+                rows = [_without(value or b"", held, window) for value, held in zip(texts, part.column(2), strict=True)]
+                old = iter(part.column(0).flatten())
+                columns = [next(old) if f in others else pa.array(texts, pa.binary()).cast(pa.string()) for f in kept]
                 new = [pa.array(values, kind) for values, kind in
                        zip(zip(*rows, strict=True), (pa.string(), pa.int64(), pa.int64()), strict=True)]
-                yield pa.RecordBatch.from_arrays([*part.column(0).flatten(), *new], [f.name for f in kept] + [name for name, _ in added])
+                yield pa.RecordBatch.from_arrays([*columns, *new], [f.name for f in kept] + [name for name, _ in added])
 
     return found.mapInArrow(cut, T.StructType(kept + [T.StructField(name, kind) for name, kind in added]))
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compresses texts one by one, which halves what Spark's own compression of a shuffle leaves."""
+    pack = zstandard.ZstdCompressor().compress
+    for batch in batches:
+        for start in range(0, batch.num_rows, 256):
+            part = batch.slice(start, 256)
+            texts = pa.array([None if data is None else pack(data) for data in part.column(3).to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([*part.columns[:3], texts], part.schema.names)
+
+
 def _without(text: bytes, paths: pa.ListScalar, window: int) -> tuple[str, int, int]:
     """``text`` without the words that ``paths`` cover, and how many words it had and lost."""
     words = text.split()
