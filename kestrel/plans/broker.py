@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.tokens import explode_tokens
 from kestrel.operators.routing import union_all
-from kestrel.operators.scan import choose_buckets, keyed_scan, running_sum
+from kestrel.operators.scan import choose_buckets, keyed_scan, running_min, running_sum
 from kestrel.plans.words import distinct_lines, word_totals
 from kestrel.session import job_folder
+from kestrel.sinks.upsert_table import UpsertTable
 from kestrel.sources.broker import decode_records, decoded_value
 from kestrel.sources.tables import read_table
 
@@ -72,6 +73,19 @@ FROM consumer_batches b LEFT JOIN r ON r.topic = b.topic AND r.partition_id = b.
 GROUP BY b.batch_id, b.topic, b.partition_id
 """
 
+WORD_COUNT_TABLE_HISTORY_SQL = f"""
+WITH r AS (
+  SELECT line, (SELECT min(batch_id) FROM consumer_batches b
+                WHERE b.topic = 'wordfeed' AND b.partition_id = m.partition_id AND b.last_offset >= m.msg_offset) AS batch_id
+  FROM ({DECODE_WIRE_MESSAGES_SQL}) m),
+arr AS (
+  SELECT batch_id, CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                        ELSE string_split(rtrim(line, ' '), ' ') END AS toks
+  FROM r WHERE batch_id IS NOT NULL),
+a AS (SELECT batch_id, toks[i] AS word, count(*)::BIGINT AS added FROM arr, range(1, len(toks) + 1) AS t(i) GROUP BY 1, 2)
+SELECT batch_id, word, added, (sum(added) OVER (PARTITION BY word ORDER BY batch_id))::BIGINT AS counts FROM a
+"""
+
 
 def topic_lines(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     lines, _ = decode_records(read_table(spark, folder, "wire_messages"), topic)
@@ -170,3 +184,31 @@ def broker_topic_lag(spark: SparkSession, folder: str) -> DataFrame:
         "topic", F.col("partition_id").cast("long").alias("partition_id"), "msg_offset").distinct()
     return counted_between(log, records, ["topic", "partition_id"], "msg_offset", "last_offset", "latest_offset", "records_behind").select(
         "batch_id", "topic", "partition_id", "planned_at", "records_behind", (F.col("latest_offset") - F.col("last_offset")).alias("offsets_behind"))
+
+
+def read_in_batches(lines: DataFrame, log: DataFrame) -> DataFrame:
+    """``lines`` (partition_id, msg_offset, line) with the batch that read each one: the first to reach its offset.
+
+    Both are put in one order from the last offset down, so a line takes the
+    smallest batch at or above it. Lines that no batch reached are left out.
+    """
+    both = (log.select(F.col("partition_id").cast("long").alias("partition_id"), (-F.col("last_offset")).alias("down"), F.col("batch_id").alias("reached"))
+            .unionByName(lines.select(F.col("partition_id").cast("long").alias("partition_id"), (-F.col("msg_offset")).alias("down"),
+                                      F.struct("msg_offset", "line").alias("read")), allowMissingColumns=True)
+            .withColumn("is_line", F.col("read").isNotNull()))
+    swept = keyed_scan(both, ["partition_id"], ["down", "is_line"], [running_min("reached", "batch_id")], choose_buckets(both, "down"), dedup=False)
+    return swept.where("read is not null and batch_id is not null").select("batch_id", "partition_id", "read.msg_offset", "read.line")
+
+
+def word_count_table_history(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """What each consumer micro-batch added to the word-count table, and the totals it left.
+
+    The changes are stored by batch, so ``UpsertTable.read`` gives the table as it stood after any of them.
+    """
+    log = read_table(spark, folder, "consumer_batches").where(F.col("topic") == topic)
+    tokens = explode_tokens(read_in_batches(topic_lines(spark, folder, topic), log), keep=("batch_id",))
+    added = tokens.groupBy("batch_id", "word").agg(F.count("*").alias("added"))
+    totals = keyed_scan(added, ["word"], ["batch_id"], [running_sum("added", "counts")], choose_buckets(log, "batch_id"), dedup=False)
+    table = UpsertTable(f"{job_folder(spark, 'word_count_table_history')}/totals", ["word"])
+    table.upsert_batches(totals)
+    return table.read_batches(spark).select("batch_id", "word", "added", "counts")

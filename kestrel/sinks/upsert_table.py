@@ -31,6 +31,16 @@ class UpsertTable:
         """Write one batch of changed rows (at most one per key) as version ``batch_id + 1``."""
         changes.write.mode("overwrite").parquet(self._version_path(batch_id + 1))
 
+    def upsert_batches(self, changes: DataFrame, batch: str = "batch_id") -> None:
+        """Write the changes of many batches at once, each as its own version; other versions stay."""
+        (changes.withColumn(VERSION, F.col(batch) + 1).drop(batch).repartition(VERSION, F.pmod(F.hash(*self.keys), F.lit(8)))
+         .write.partitionBy(VERSION).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path))
+
+    def read_batches(self, spark: SparkSession, batch: str = "batch_id") -> DataFrame:
+        """What each batch wrote, with the number of the batch; the initial contents are no batch."""
+        raw = spark.read.parquet(self.path).where(F.col(VERSION) > 0)
+        return raw.select((F.col(VERSION) - 1).cast("long").alias(batch), *[c for c in raw.columns if c != VERSION])
+
     def read(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
         """Current contents: per key, the row of its latest version.
 

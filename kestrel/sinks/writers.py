@@ -17,6 +17,7 @@ from typing import Callable, Iterable, Protocol
 
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 
 class PartitionWriter(Protocol):
@@ -80,16 +81,31 @@ class HashClient(Protocol):
     """The part of a key-value store client the hash sink needs."""
 
     def hset(self, key: str, mapping: dict[str, str]) -> None: ...
+    def hmget(self, key: str, fields: list[str]) -> list[str | None]: ...
     def close(self) -> None: ...
 
 
 def write_hash(df: DataFrame, hash_key: str, field: str, value: str,
-               make_client: Callable[[], HashClient], batch_size: int = 1000) -> None:
+               make_client: Callable[[], HashClient], batch_size: int = 1000, batch_id: int | None = None) -> None:
     """Set ``field -> value`` of every row in hash ``hash_key``, pipelined per partition.
 
     Rows must already be one per field (the latest value); values are
-    absolute, so repeating a write changes nothing.
+    absolute, so repeating a write changes nothing. With ``batch_id``, the hash
+    ``<hash_key>:batch`` holds the batch that wrote each field last, and an older
+    batch that is written again leaves newer values in place.
     """
+    batches = f"{hash_key}:batch"
+
+    def send(client: HashClient, values: dict[str, str]) -> None:
+        if batch_id is not None:
+            known = client.hmget(batches, list(values))
+            values = {name: value for (name, value), last in zip(values.items(), known, strict=True)
+                      if last is None or int(last) <= batch_id}
+        if values:
+            client.hset(hash_key, values)
+            if batch_id is not None:
+                client.hset(batches, dict.fromkeys(values, str(batch_id)))
+
     def run(rows: Iterable[Row]) -> None:
         client = make_client()
         try:
@@ -97,10 +113,10 @@ def write_hash(df: DataFrame, hash_key: str, field: str, value: str,
             for row in rows:
                 pending[row[field]] = str(row[value])
                 if len(pending) >= batch_size:
-                    client.hset(hash_key, pending)
+                    send(client, pending)
                     pending = {}
             if pending:
-                client.hset(hash_key, pending)
+                send(client, pending)
         finally:
             client.close()
 
@@ -118,6 +134,9 @@ def redis_client_factory(host: str, port: int, password: str | None = None) -> C
             def hset(self, key: str, mapping: dict[str, str]) -> None:
                 client.hset(key, mapping=mapping)
 
+            def hmget(self, key: str, fields: list[str]) -> list[str | None]:
+                return client.hmget(key, fields)
+
             def close(self) -> None:
                 client.close()
 
@@ -126,24 +145,38 @@ def redis_client_factory(host: str, port: int, password: str | None = None) -> C
     return make
 
 
-def merge_statement(table: str, staging: str, key: str, value: str) -> str:
-    """Standard SQL MERGE replacing ``value`` by key from a staging table."""
+def merge_statement(table: str, staging: str, key: str, value: str, batch: str | None = None, mysql: bool = False) -> str:
+    """One statement that replaces ``value`` by key from a staging table.
+
+    With column ``batch``, rows that a newer batch wrote stay as they are. MySQL
+    has no MERGE; its own form needs a unique ``key``.
+    """
+    columns = [key, value, *([batch] if batch else [])]
+    if mysql:
+        newer = f"VALUES({batch}) >= {table}.{batch}"
+        sets = ([f"{c} = IF({newer}, VALUES({c}), {table}.{c})" for c in columns[1:]] if batch  # the batch comes last: it is compared before
+                else [f"{value} = VALUES({value})"])
+        return (f"INSERT INTO {table} ({', '.join(columns)}) SELECT {', '.join(columns)} FROM {staging} "
+                f"ON DUPLICATE KEY UPDATE {', '.join(sets)}")
     return (f"MERGE INTO {table} t USING {staging} s ON t.{key} = s.{key} "
-            f"WHEN MATCHED THEN UPDATE SET {value} = s.{value} "
-            f"WHEN NOT MATCHED THEN INSERT ({key}, {value}) VALUES (s.{key}, s.{value})")
+            f"WHEN MATCHED{f' AND s.{batch} >= t.{batch}' if batch else ''} THEN UPDATE SET {', '.join(f'{c} = s.{c}' for c in columns[1:])} "
+            f"WHEN NOT MATCHED THEN INSERT ({', '.join(columns)}) VALUES ({', '.join(f's.{c}' for c in columns)})")
 
 
 def jdbc_upsert(spark: SparkSession, changes: DataFrame, url: str, table: str, key: str,
-                value: str, properties: dict[str, str]) -> None:
+                value: str, properties: dict[str, str], batch_id: int | None = None) -> None:
     """Upsert ``changes`` (one row per key) into ``table`` replacing values.
 
     Rows go from the executors to a staging table with Spark's JDBC writer;
-    then one set-based MERGE statement, issued over a single driver-side
-    connection, applies them. No rows pass through the driver.
+    then one set-based statement, issued over a single driver-side
+    connection, applies them. No rows pass through the driver. With ``batch_id``,
+    the table's column ``batch_id`` keeps older batches from replacing newer values.
     """
     staging = f"{table}_staging_{uuid.uuid4().hex[:8]}"
-    changes.select(key, value).write.mode("overwrite").jdbc(url, staging, properties=properties)
-    merge = merge_statement(table, staging, key, value)
+    batch = None if batch_id is None else "batch_id"
+    staged = changes.select(key, value, *([F.lit(batch_id).cast("long").alias(batch)] if batch else []))
+    staged.write.mode("overwrite").jdbc(url, staging, properties=properties)
+    merge = merge_statement(table, staging, key, value, batch, url.startswith(("jdbc:mysql", "jdbc:mariadb")))
     jvm = spark.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k, v in properties.items():

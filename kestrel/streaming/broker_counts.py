@@ -45,11 +45,11 @@ def table_sink(path: str) -> BatchSink:
 
 
 def jdbc_sink(spark: SparkSession, url: str, table: str, properties: dict[str, str]) -> BatchSink:
-    return lambda batch, batch_id: jdbc_upsert(spark, batch, url, table, "word", "counts", properties)
+    return lambda batch, batch_id: jdbc_upsert(spark, batch, url, table, "word", "counts", properties, batch_id)
 
 
 def hash_sink(make_client, hash_key: str = "wc") -> BatchSink:
-    return lambda batch, batch_id: write_hash(batch, hash_key, "word", "counts", make_client)
+    return lambda batch, batch_id: write_hash(batch, hash_key, "word", "counts", make_client, batch_id=batch_id)
 
 
 def start_broker_word_count(records: DataFrame, topic: str, checkpoint: str, sink: BatchSink,

@@ -33,6 +33,7 @@ JOBS = [
     (state, "line_state_count"), (ticks, "tick_sessions_per_feed_hour"),
     (trends, "hourly_trending_words"), (enriched, "orders_with_latest_reading"),
     (orders, "province_order_spikes"), (broker, "broker_topic_lag"), (users, "user_session_funnel"),
+    (broker, "word_count_table_history"),
     (outputs, "write_running_counts_csv"), (outputs, "rolling_upper_case_files"),
 ]
 
