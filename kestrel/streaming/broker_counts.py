@@ -24,10 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.functions.tokens import explode_tokens
+from kestrel.session import job_folder
 from kestrel.sinks.upsert_table import UpsertTable
 from kestrel.sinks.writers import jdbc_upsert, redis_client_factory, write_hash
 from kestrel.sources.broker import RECORD_ID, decode_records, kafka_stream
-from kestrel.streaming.runner import run_with_restarts
+from kestrel.sources.tables import read_table, read_table_stream
+from kestrel.streaming.runner import run_with_restarts, state_partitions
 
 BatchSink = Callable[[DataFrame, int], None]
 
@@ -65,6 +67,18 @@ def start_broker_word_count(records: DataFrame, topic: str, checkpoint: str, sin
     return writer.start()
 
 
+def broker_word_count_db_upsert(spark: SparkSession, folder: str, topic: str = "wordfeed") -> DataFrame:
+    """The word-count table after a run of the job over the captured records, started from the stored counts."""
+    work = job_folder(spark, "broker_word_count_db_upsert")
+    table = UpsertTable(f"{work}/table", ["word"])
+    table.seed(read_table(spark, folder, "count_store").select("word", "counts"))
+    with state_partitions(spark):
+        query = start_broker_word_count(read_table_stream(spark, folder, "wire_messages"), topic, f"{work}/checkpoint",
+                                        table_sink(table.path), available_now=True)
+    query.awaitTermination()
+    return table.read(spark)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description=__doc__.split("\n\n")[0])
     parser.add_argument("--checkpoint", required=True)
