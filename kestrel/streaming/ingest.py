@@ -15,19 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.session import job_folder
 from kestrel.sources.tables import read_table_stream
-from kestrel.streaming.runner import run_until_done, state_partitions
+from kestrel.streaming.deliveries import SeenIds, start_landing
+from kestrel.streaming.runner import run_until_done
 
 # The landed table: one row per distinct line_id, values unchanged.
 INGEST_TEXT_LINES_SQL = "SELECT DISTINCT line_id, feed, arrival_ts, line FROM text_lines"
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB, which spills to local disk and
-    checkpoints incrementally, instead of the executor heap."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-
 
 def drop_redeliveries(stream: DataFrame, ids: list[str], horizon: str | None = None,
                       time_column: str = "arrival_ts") -> DataFrame:
@@ -60,11 +53,11 @@ def start_ingest(spark: SparkSession, source_folder: str, table_path: str, check
 
 
 def ingest_text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the line feed once per line_id and return the landed table."""
-    use_rocksdb_state(spark)
+    """Land the line feed once per line_id and return the landed table.
+
+    Seen ids are kept as spans, which a nearly gapless feed keeps few.
+    """
     work = job_folder(spark, "ingest_text_lines")
     table = f"{work}/landed"
-    with state_partitions(spark):
-        query = start_ingest(spark, folder, table, f"{work}/checkpoint")
-    run_until_done(query)
+    run_until_done(start_landing(read_table_stream(spark, folder, "text_lines"), table, SeenIds(f"{work}/seen"), f"{work}/checkpoint"))
     return spark.read.parquet(table).select("line_id", "feed", "arrival_ts", "line")
