@@ -46,6 +46,9 @@ SELF_ENDING = frozenset("p li dt dd tr td th option".split())
 #: Elements without main text.
 OUTSIDE = frozenset("aside button dialog footer form head menu nav".split())
 ARTICLE = frozenset("article main".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Occurrence vectors are sums below this number.
+VECTORS = 1 << 62
 #: Words in class, id and role that mark parts without main text, wherever they stand.
 OUTSIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -62,13 +65,15 @@ class Block:
     """Text between two block-level tags, and where it stands.
 
     ``wraps`` counts the elements around its article whose names mark parts
-    without main text; ``own_article`` tells an article element from main.
+    without main text; ``own_article`` tells an article element from main, and
+    ``heading`` a heading inside it.
     """
 
     text: str
     in_article: bool
     wraps: int = 0
     own_article: bool = False
+    heading: bool = False
 
 
 @dataclass
@@ -106,7 +111,8 @@ def walk_page(html: str | None) -> Walk:
         text = " ".join(unescape("".join(pieces)).split())
         pieces.clear()
         if text and not outside:
-            walk.blocks.append(Block(text, in_article, wraps, own_article))
+            holder = next((tag for tag, *_ in reversed(stack) if tag not in INLINE), "")
+            walk.blocks.append(Block(text, in_article, wraps, own_article, in_article and holder in HEADINGS))
 
     def shut(tag: str, within: frozenset | None = None) -> None:
         """Ends the innermost open ``tag`` and what is open in it."""
@@ -171,8 +177,9 @@ def host_templates(pages: DataFrame, least_pages: int = 4) -> DataFrame:
     """The template of each host: ``template`` lists the hashes of its tokens.
 
     ``pages`` has host, page (a number that tells pages apart) and html. An
-    occurrence vector is summed up as the exclusive or of one hash per page and
-    count, so that a host of any size is worked out by partial aggregation.
+    occurrence vector is summed up from one hash per page and count, so that a
+    host of any size is worked out by partial aggregation. A repeated page
+    adds equally to all of its tokens.
     Classes hold two or more tokens that stand equally often on the same pages:
     at least half of a host's pages or, for tokens in articles, nine tenths of
     its pages with an article. Fewer than ``least_pages`` such pages have no
@@ -198,7 +205,7 @@ def host_templates(pages: DataFrame, least_pages: int = 4) -> DataFrame:
                 for token, n in found.items():
                     own = sums.setdefault((host, token), [0, 0])
                     own[0] += 1
-                    own[1] ^= marks[n]
+                    own[1] = (own[1] + marks[n]) % VECTORS
                 if len(sums) > MOST_SUMS:
                     yield rows(sums)
                     sums = {}
@@ -206,7 +213,7 @@ def host_templates(pages: DataFrame, least_pages: int = 4) -> DataFrame:
 
     counts = (pages.select("host", "page", "html")
               .mapInArrow(tokens, "host string, token long, pages long, vector long")
-              .groupBy("host", "token").agg(F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector"))
+              .groupBy("host", "token").agg(F.sum("pages").alias("pages"), F.pmod(F.sum(F.col("vector").cast("decimal(20,0)")), F.lit(VECTORS)).alias("vector"))
               .where((F.col("token") < 0) | (2 * F.col("pages") >= least_pages)).checkpoint())
     sizes = (counts.where("token < 0").withColumn("in_article", F.col("token") == ARTICLE_PAGE)
              .where(F.col("pages") >= least_pages).select("host", "in_article", F.col("pages").alias("all_pages")))
@@ -232,10 +239,13 @@ def article_blocks(blocks: list[Block]) -> list[Block]:
 
 
 def main_text(html: str | None, template: set[int]) -> str:
-    """The text of a page's slots: those in its article, or else all outside of menus, adverts and the like."""
+    """The text of a page's slots: those in its article, or else all outside of menus, adverts and the like.
+
+    Articles of a host may share headings such as "Summary"; these are never template.
+    """
     blocks = walk_page(html).blocks
     blocks = article_blocks(blocks) or blocks
-    slots = [b.text for b in blocks if token_hash(b.text, b.in_article) not in template]
+    slots = [b.text for b in blocks if b.heading or token_hash(b.text, b.in_article) not in template]
     return " ".join(slots or [b.text for b in blocks])  # pages that are all alike have no slots
 
 

@@ -82,7 +82,16 @@ def test_a_notice_inside_every_article_of_a_host_is_template(spark):
     pages += [(40 + i, f"https://c.example/{i}", "<article><p>all alike</p></article>") for i in range(5)]
     texts = {r.page_id: r.text for r in extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert texts[3] == "title 3 story 3 end 3"
-    assert texts[21] == "same story" and texts[41] == "all alike"
+    assert texts[21] == "one same story" and texts[41] == "all alike"
+
+
+def test_shared_headings_stay_and_repeated_pages_change_nothing(spark):
+    pages = [(i, f"https://a.example/{i}", f"<div>Welcome</div><article><h1>title {i}</h1><p>Subscribe now</p><h2><a href='#s'>Summary</a></h2>"
+              f"<p>Shared line story {i % 3}</p><h2>Details</h2><p>end {i}</p></article>") for i in range(8)]
+    for rows in (pages, pages * 2):
+        texts = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+        assert len(texts) == len(rows)
+        assert all(r.text == f"title {r.page_id} Summary Shared line story {r.page_id % 3} Details end {r.page_id}" for r in texts)
 
 
 def test_mixing_lifts_small_sources_within_the_limit(spark):
