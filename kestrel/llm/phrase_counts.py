@@ -29,7 +29,7 @@ CLASSES = byte_classes(b" \t", b".,;:!?\n\x0b\x0c\r")
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 #: Bits of the map of frequent phrases: 8 MB, whatever the size of the corpus.
 MAP_BITS = 26
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 8 << 20
 
 
 def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
