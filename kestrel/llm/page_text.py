@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.functions.names import free_name
 from kestrel.llm.columns import with_python_columns
 
 #: Templates are broadcast up to this number of hosts; beyond it, Spark shuffles pages by host.
@@ -30,11 +31,13 @@ MOST_SUMS = 50_000
 #: Stand-ins for tokens, to count a host's pages and those with an article.
 ANY_PAGE, ARTICLE_PAGE = -1, -2
 
+#: Elements that are left out with all they hold.
+RAW = frozenset("script style noscript template iframe object svg math textarea select title".split())
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|\]\]>"
-    r"|<(?P<raw>script|style|noscript|template|iframe|object|svg|math|textarea|select|title)\b[^>]*(?<!/)>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)/?>|<[!?/][^>]*>",
-    re.IGNORECASE | re.DOTALL)
+    rf"<!--|<!\[CDATA\[|\]\]>|<(?P<raw>{'|'.join(sorted(RAW))})\b[^<>]*(?<!/)>"
+    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>",
+    re.IGNORECASE)
+RAW_ENDS = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in RAW}
 ATTRIBUTE = re.compile(r"""\b(class|id|role|style|hidden|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.IGNORECASE)
 
 #: Elements inside a line of text: their tags don't separate words.
@@ -43,6 +46,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that a new one of their kind ends.
 SELF_ENDING = frozenset("p li dt dd tr td th option".split())
+#: Stands for all other elements: a new one of these kinds ends none that lies outside of them.
+WALL = ""
 #: Elements without main text.
 OUTSIDE = frozenset("aside button dialog footer form head menu nav".split())
 ARTICLE = frozenset("article main".split())
@@ -100,36 +105,57 @@ def _names(rest: str) -> tuple[set[str], str, bool]:
     return words, " ".join(written), hidden
 
 
+def markup(html: str) -> Iterator[tuple[str, re.Match | None]]:
+    """Each piece of text with the tag after it; None stands for other markup, for raw elements and for the end.
+
+    A comment or raw element without an end lasts to the end of the page. Each
+    part of a page is searched a fixed number of times, so that time is in
+    proportion to its length.
+    """
+    at, last = 0, html.rfind(">") + 1  # no tag ends after it
+    while match := MARKUP.search(html, at, last):
+        text, at, tag = html[at:match.start()], match.end(), match
+        raw = (match["raw"] or match["tag"] or "").lower()
+        if match[0] == "<!--":
+            end = html.find("-->", at)
+            at, tag = end + 3 if end >= 0 else len(html), None
+        elif raw in RAW and not match["close"] and not (match["rest"] or "").endswith("/"):
+            end = RAW_ENDS[raw].search(html, at)
+            at, tag = end.end() if end else len(html), None
+        elif not raw:
+            tag = None
+        yield text, tag
+    yield html[at:].partition("<!--")[0].replace("<![CDATA[", ""), None
+
+
 def walk_page(html: str | None) -> Walk:
     """Reads a whole page, however broken, in one pass."""
     walk, pieces = Walk(), []
-    top = (False, False, False, 0, False)
-    stack: list[tuple[str, bool, bool, bool, int, bool]] = []  # tag, outside, barred, in an article, wraps, own article
-    outside, barred, in_article, wraps, own_article = top  # barred: outside by more than names, for articles too
+    top = (False, False, False, 0, False, "")
+    stack: list[tuple[str, bool, bool, bool, int, bool, str]] = []  # tag, outside, barred, in an article, wraps, own article, holder
+    outside, barred, in_article, wraps, own_article, holder = top  # barred: outside by more than names, for articles too
+    places: dict[str, list[int]] = {WALL: []}  # where each tag stands in the stack
 
     def end_block():
         text = " ".join(unescape("".join(pieces)).split())
         pieces.clear()
         if text and not outside:
-            holder = next((tag for tag, *_ in reversed(stack) if tag not in INLINE), "")
             walk.blocks.append(Block(text, in_article, wraps, own_article, in_article and holder in HEADINGS))
 
-    def shut(tag: str, within: frozenset | None = None) -> None:
-        """Ends the innermost open ``tag`` and what is open in it."""
-        nonlocal outside, barred, in_article, wraps, own_article
-        for i in range(len(stack) - 1, -1, -1):
-            if stack[i][0] == tag:
-                del stack[i:]
-                break
-            if within is not None and stack[i][0] not in within:
-                break
-        outside, barred, in_article, wraps, own_article = stack[-1][1:] if stack else top
-
-    at = 0
-    for match in MARKUP.finditer(html or ""):
-        pieces.append(html[at:match.start()])
-        at = match.end()
-        tag = (match["tag"] or "").lower()
+    def shut(tag: str, in_wall: bool = False) -> None:
+        """Ends the innermost open ``tag`` and what is open in it; ``in_wall``: unless a wall stands in it."""
+        nonlocal outside, barred, in_article, wraps, own_article, holder
+        if places.get(tag) and not (in_wall and places[WALL] and places[WALL][-1] > places[tag][-1]):
+            for name, *_ in reversed(stack[places[tag][-1]:]):
+                places[name].pop()
+                if name not in INLINE and name not in SELF_ENDING:
+                    places[WALL].pop()
+                stack.pop()
+        outside, barred, in_article, wraps, own_article, holder = stack[-1][1:] if stack else top
+
+    for text, match in markup(html or ""):
+        pieces.append(text)
+        tag = match["tag"].lower() if match else ""
         if not tag or tag == "wbr":
             continue
         if tag in ("br", "hr"):
@@ -142,7 +168,7 @@ def walk_page(html: str | None) -> Walk:
         elif tag not in VOID:
             words, written, hidden = _names(match["rest"]) if match["rest"].strip() else (set(), "", False)
             if tag in SELF_ENDING:
-                shut(tag, INLINE | SELF_ENDING)
+                shut(tag, in_wall=True)
             inside = in_article or tag in ARTICLE or "main" in words and tag in ("div", "section")
             token = f"<{tag} {written}>", inside
             walk.tokens[token] = walk.tokens.get(token, 0) + 1
@@ -152,9 +178,11 @@ def walk_page(html: str | None) -> Walk:
             away = bar or named or outside and tag not in ARTICLE
             if tag in INLINE and away != outside:
                 end_block()
-            stack.append((tag, away, bar, inside, wraps + named, own_article or tag == "article"))
-            outside, barred, in_article, wraps, own_article = stack[-1][1:]
-    pieces.append((html or "")[at:])
+            places.setdefault(tag, []).append(len(stack))
+            if tag not in INLINE and tag not in SELF_ENDING:
+                places[WALL].append(len(stack))
+            stack.append((tag, away, bar, inside, wraps + named, own_article or tag == "article", holder if tag in INLINE else tag))
+            outside, barred, in_article, wraps, own_article, holder = stack[-1][1:]
     end_block()
     return walk
 
@@ -264,11 +292,11 @@ def extract_text(df: DataFrame, url: str = "url", html: str = "html", output: st
     templates = host_templates(df.select(url_host(F.col(url)).alias("host"), F.xxhash64(url, html).alias("page"),
                                          F.col(html).alias("html"))).checkpoint()
     few = templates.limit(MOST_BROADCAST + 1).count() <= MOST_BROADCAST
-    templates = templates.withColumnRenamed("host", "template_host")
-    joined = df.join(F.broadcast(templates) if few else templates, url_host(F.col(url)) == F.col("template_host"), "left")
-    paired = joined.withColumn("page_and_template", F.struct(F.col(html).alias("html"), "template"))
+    host, template, both = (free_name(name, df) for name in ("template_host", "template", "page_and_template"))
+    templates = templates.select(F.col("host").alias(host), F.col("template").alias(template))
+    joined = df.join(F.broadcast(templates) if few else templates, url_host(F.col(url)) == F.col(host), "left")
     kept = [name for name in df.columns if name.lower() != output.lower()]
     return with_python_columns(
-        paired.select(*kept, "page_and_template"), "page_and_template", [(output, "string")],
+        joined.select(*kept, F.struct(F.col(html).alias("html"), F.col(template).alias("template")).alias(both)), both, [(output, "string")],
         lambda: lambda rows: [[main_text(row["html"], set(row["template"] or ())) for row in rows]],
     ).select(*kept, output)

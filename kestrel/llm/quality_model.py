@@ -14,9 +14,10 @@ import zlib
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.functions.names import free_name
 from kestrel.llm.columns import with_python_columns
 
 WORD_BUCKETS = 1 << 15
@@ -103,10 +104,10 @@ def fit_machine(features: list[np.ndarray], good: np.ndarray, rank: int = 4, pas
     return machine
 
 
-def _described(df: DataFrame, text: str, stated_length: str | None) -> DataFrame:
-    """``df`` with a column that holds the text and its stated length together."""
+def _described(text: str, stated_length: str | None) -> Column:
+    """The text and its stated length together."""
     length = F.col(stated_length).cast("double") if stated_length else F.lit(None).cast("double")
-    return df.withColumn("described", F.struct(F.col(text).alias("text"), length.alias("length")))
+    return F.struct(F.col(text).alias("text"), length.alias("length"))
 
 
 def learn_quality(sample: DataFrame, text: str = "text", label: str = "quality",
@@ -117,9 +118,9 @@ def learn_quality(sample: DataFrame, text: str = "text", label: str = "quality",
     gathered. Without labelled texts, every text scores 0.5.
     """
     rows = with_python_columns(
-        _described(sample, text, stated_length).select(label, "described"), "described", [("features", "binary")],
+        sample.select(F.col(label).alias("label"), _described(text, stated_length).alias("described")), "described", [("features", "binary")],
         lambda: lambda values: [[text_features(v["text"], v["length"]).tobytes() for v in values]],
-    ).select("features", label).collect()
+    ).select("features", "label").collect()
     if not rows:
         return FactorisationMachine(np.zeros(FEATURE_COUNT, np.float32), np.zeros((FEATURE_COUNT, 1), np.float32))
     return fit_machine([np.frombuffer(row[0], np.uint32) for row in rows], np.array([row[1] for row in rows], float))
@@ -133,7 +134,8 @@ def score_quality(df: DataFrame, machine: FactorisationMachine, text: str = "tex
     length counts as 0.
     """
     shared = df.sparkSession.sparkContext.broadcast(machine)
+    described = free_name("described", df)
     return with_python_columns(
-        _described(df, text, stated_length), "described", [(output, "double")],
+        df.withColumn(described, _described(text, stated_length)), described, [(output, "double")],
         lambda: lambda values: [shared.value.scores([text_features(v["text"], v["length"]) for v in values])],
-    ).drop("described")
+    ).drop(described)

@@ -20,13 +20,17 @@ SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: matches of ``pattern`` whose ``group`` has ``least`` characters or more."""
+    """A kind of secret: matches of ``pattern`` whose ``group`` has ``least`` characters or more.
+
+    The secret itself is the match's group ``span``, by default all of it.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     least: int = 0
     any_case: bool = False
+    span: int = 0
 
 
 #: A private key from its BEGIN line to its END line, however its lines are quoted or joined. If END is missing, the key
@@ -38,6 +42,11 @@ PRIVATE_KEY = (
     r"(?:(?:[\s\"'>#*|,;+]|\\[nr])*+[A-Za-z0-9+/=]{16,}+"
     r"|(?:[\x20\t\"'>#*|,;+]|\\r)*+(?:\n|\\n)(?:[\x20\t\"'>#*|]|\\r)*+[A-Za-z0-9+/=]++(?=[\x20\t\"',;]*(?:[\r\n\\]|\Z)))*)")
 
+#: Three runs of characters joined by dots, the first two with the usual start. The first may stand behind other characters;
+#: its start is looked for once in each run, so that time is in proportion to the text.
+WEB_TOKEN = (r"(?<![A-Za-z0-9_-])(?>[A-Za-z0-9_-]*?(?=eyJ))"
+             r"(eyJ[A-Za-z0-9_-]++\.eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++)")
+
 #: Kinds of secrets in their reporting order: assignments, cloud access keys and hexadecimal keys first.
 RULES = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -47,7 +56,7 @@ RULES = (
     Rule("private_key", PRIVATE_KEY),
     Rule("hub_token", r"gh[pousr]_[A-Za-z0-9]+", least=40),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]+", least=15),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
+    Rule("web_token", WEB_TOKEN, span=1),
 )
 
 
@@ -72,7 +81,7 @@ class Scanner:
             for i in candidates(query, postings, len(whole)):
                 for match in pattern.finditer(whole[i]):
                     if match.end(rule.group) - match.start(rule.group) >= rule.least:
-                        found[i].append((match.start(), order, match.end()))
+                        found[i].append((match.start(rule.span), order, match.end(rule.span)))
         return [[{"kind": self.rules[order].kind, "start": start, "end": end} for start, order, end in sorted(spans)]
                 for spans in found]
 

@@ -16,7 +16,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.functions.names import free_name
 from kestrel.llm.columns import with_python_columns
+from kestrel.operators.heavy_join import join_heavy
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
@@ -102,26 +104,34 @@ def near_duplicate_components(df: DataFrame, id_column: str = "doc_id", text: st
     named = (classes.join(reached.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
              .select("fingerprint", F.coalesce(F.when(F.col("label") < (1 << 63) - 1, F.col("label")), "first_id")
                      .alias("component_id")))
-    return prints.join(named, "fingerprint").select(F.col("doc_id").alias(id_column), "fingerprint", "component_id")
+    return join_heavy(prints, named, ["fingerprint"], spread_by=["doc_id"]).select(F.col("doc_id").alias(id_column), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(df: DataFrame, id_column: str = "doc_id", text: str = "text", shingle: int = 3,
                          max_distance: int = 2) -> DataFrame:
     """``df`` with one row of each component: the one that has the smallest id.
 
-    A null id comes after all others. Rows are told apart by a hash of all their
-    columns, so ids may repeat; of rows that are equal throughout, one stays.
+    A null id comes after all others. Rows are told apart by two hashes of all
+    their columns, so ids may repeat; of rows that are equal throughout, one stays.
+    The first row is picked per fingerprint and then per component, so that no
+    task gathers a large group of copies.
     """
-    keyed = df.withColumn("row_key", F.xxhash64(*df.columns))
-    components = near_duplicate_components(keyed, "row_key", text, shingle, max_distance)
-    rows = (components.groupBy("row_key").agg(F.min("component_id").alias("component_id"), F.count("*").alias("copies"))
-            .join(keyed.groupBy("row_key").agg(F.min(id_column).alias("id")), "row_key").checkpoint())
-    first = rows.groupBy("component_id").agg(
-        F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row_key")).alias("first"))
-    others = rows.join(first, "component_id").where(F.col("row_key") != F.col("first.row_key")).select("row_key")
-    kept = keyed.join(others, "row_key", "left_anti")
-    repeated = rows.where("copies > 1").select("row_key")
+    one, two = (free_name(name, df) for name in ("row_hash", "row_check"))
+    keyed = df.withColumn(one, F.xxhash64(*df.columns)).withColumn(two, F.xxhash64(F.lit(1), *df.columns))
+    rows = (add_fingerprints(keyed.select(F.col(id_column).alias("id"), F.col(text).alias("text"), one, two), "text", shingle)
+            .groupBy(one, two).agg(F.min("id").alias("id"), F.min("fingerprint").alias("fingerprint"), F.count("*").alias("copies"))
+            .checkpoint())
+    order = F.struct(F.col("id").isNull().alias("no_id"), "id", one, two)
+    firsts = rows.groupBy("fingerprint").agg(F.min(order).alias("first")).checkpoint()
+    prints = firsts.select("fingerprint")
+    reached = smallest_reachable(prints.select(F.col("fingerprint").alias("node"), F.col("fingerprint").alias("label")),
+                                 linked_fingerprints(prints, max_distance))
+    stay = (firsts.join(reached.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+            .groupBy(F.coalesce("label", "fingerprint").alias("component")).agg(F.min("first").alias("first"))
+            .select(f"first.{one}", f"first.{two}"))
+    kept = keyed.join(rows.join(stay, [one, two], "left_anti").select(one, two), [one, two], "left_anti")
+    repeated = rows.where("copies > 1").select(one, two)
     if not repeated.isEmpty():
-        kept = kept.join(repeated, "row_key", "left_anti").unionByName(
-            kept.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]))
+        kept = kept.join(repeated, [one, two], "left_anti").unionByName(
+            kept.join(repeated, [one, two], "left_semi").dropDuplicates([one, two]))
     return kept.select(df.columns)

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from kestrel.functions.names import free_name
+
 #: Up to this number of sources, their totals are read once and the plan is broadcast; beyond it, Spark adds up and shuffles.
 MOST_BROADCAST = 10_000
 #: Blocks in which a pass reads a source.
@@ -82,10 +84,11 @@ def _position(id_column: str, number: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.col(id_column), number.cast("int")), 11) / F.lit(float(1 << 53))
 
 
-def _with_plan(df: DataFrame, plan: DataFrame, few: bool) -> DataFrame:
-    """``df`` with the plan of each row's source, null included."""
-    plan = plan.withColumnRenamed("source", "planned_source")
-    return df.join(F.broadcast(plan) if few else plan, F.col("source").eqNullSafe(F.col("planned_source"))).drop("planned_source")
+def _with_plan(df: DataFrame, plan: DataFrame, few: bool, output: str = "plan") -> DataFrame:
+    """``df`` with the plan of each row's source, null included, as the struct ``output``."""
+    planned = free_name("planned_source", df)
+    plan = plan.select(F.col("source").alias(planned), F.struct(*[c for c in plan.columns if c != "source"]).alias(output))
+    return df.join(F.broadcast(plan) if few else plan, F.col("source").eqNullSafe(F.col(planned))).drop(planned)
 
 
 def mix_sources(df: DataFrame, sizes: DataFrame, id_column: str = "doc_id", max_passes: float = 2.0,
@@ -95,26 +98,30 @@ def mix_sources(df: DataFrame, sizes: DataFrame, id_column: str = "doc_id", max_
     ``sizes`` has the id, source and tokens of each row. Sorted by pass and
     position, the result reads each source in a new order each time. The last,
     partial pass of a source ends within the block where its budget runs out.
+    Columns of ``df`` named pass or position are replaced; all others stay.
     Null sources form one source; rows with a null id are read at one position.
     """
+    sizes = sizes.select(id_column, "source", "tokens")
     totals = sizes.groupBy("source").agg(F.sum("tokens").alias("tokens")).checkpoint()
     few = totals.limit(MOST_BROADCAST + 1).count() <= MOST_BROADCAST
     weights = (source_weights(totals, max_passes, entropy, budget)
                .withColumn("whole", F.floor("passes").cast("int"))
                .withColumn("rest", (F.col("passes") - F.col("whole")) * F.col("tokens")))
     blocks = (_with_plan(sizes, weights.select("source", "whole"), few)
-              .groupBy("source", F.floor(_position(id_column, F.col("whole") + 1) * BLOCKS).alias("block"))
+              .groupBy("source", F.floor(_position(id_column, F.col("plan.whole") + 1) * BLOCKS).alias("block"))
               .agg(F.sum("tokens").alias("own")))
     order = Window.partitionBy("source").orderBy("block")
     before = F.sum("own").over(order) - F.col("own")
     ends = (_with_plan(blocks, weights.select("source", "rest"), few)
-            .withColumn("before", before).where("before < rest and own > 0")
+            .select("source", "block", "own", "plan.rest").withColumn("before", before).where("before < rest and own > 0")
             .withColumn("end", (F.col("block") + F.least(F.lit(1.0), (F.col("rest") - F.col("before")) / F.col("own"))) / BLOCKS)
             .groupBy("source").agg(F.max("end").alias("end")))
     ends = ends.withColumnRenamed("source", "other")
     plan = (weights.select("source", "whole").join(ends, F.col("source").eqNullSafe(F.col("other")), "left")
             .select("source", "whole", F.coalesce("end", F.lit(0.0)).alias("end"))).checkpoint()
-    planned = _with_plan(df, plan, few)
-    times = F.col("whole") + F.when(_position(id_column, F.col("whole") + 1) < F.col("end"), 1).otherwise(0)
+    name = free_name("plan", df)
+    planned = _with_plan(df, plan, few, name)
+    whole, end = F.col(f"{name}.whole"), F.col(f"{name}.end")
+    times = whole + F.when(_position(id_column, whole + 1) < end, 1).otherwise(0)
     return (planned.withColumn("pass", F.explode(F.when(times > 0, F.sequence(F.lit(1), times))))
-            .withColumn("position", _position(id_column, F.col("pass"))).drop("whole", "end"))
+            .withColumn("position", _position(id_column, F.col("pass"))).drop(name))
