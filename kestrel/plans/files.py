@@ -33,8 +33,8 @@ def socket_lines_split(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
     return lines.filter(~poison), lines.filter(poison)
 
 
-def tail_files_union_socket(spark: SparkSession, folder: str) -> DataFrame:
-    """Tailed file lines tagged with their file, merged with the feed's lines.
+def merged_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Tailed file lines tagged with their file, merged with the feed's lines, in one batch.
 
     Feed lines starting with 'error' are poison: they are left out here and
     reported by :func:`socket_lines_split`, and the job goes on.

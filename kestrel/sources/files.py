@@ -70,7 +70,11 @@ def complete_lines(appends: DataFrame, width: int | None = None) -> DataFrame:
     line that crosses chunks; just those (two per chunk at most) are grouped
     by line number and joined.
     """
-    pos = chunk_positions(appends, width)
+    return lines_at(chunk_positions(appends, width))
+
+
+def lines_at(pos: DataFrame) -> DataFrame:
+    """:func:`complete_lines` of chunks with known positions."""
     seg = pos.select("file_name", "base", "lines_before", "newlines",
                      F.posexplode("segments").alias("i", "seg"))
     seg = seg.select("file_name",
@@ -93,6 +97,18 @@ def complete_lines(appends: DataFrame, width: int | None = None) -> DataFrame:
     return inside.unionByName(crossing)
 
 
+def unfinished_lines(pos: DataFrame) -> DataFrame:
+    """Per file with positioned chunks: next_append, committed (offset after the last line ending), and the bytes after it."""
+    own_end = F.when(F.col("last_newline") >= 0, F.col("base") + F.col("last_newline") + 1)
+    ends = pos.groupBy("file_name").agg((F.max("append_no") + 1).alias("next_append"), F.coalesce(F.max(own_end), F.lit(0)).cast("long").alias("committed"))
+    rest = (pos.select("file_name", "base", own_end.alias("own_end"), F.element_at("segments", -1)["data"].alias("data"))
+            .join(ends, "file_name").where((F.col("own_end") == F.col("committed")) | (F.col("base") >= F.col("committed")))
+            .groupBy("file_name").agg(F.sort_array(F.collect_list(F.struct("base", "data"))).alias("parts")))
+    joined = F.aggregate("parts", F.lit(b"").cast("binary"), lambda acc, part: F.concat(acc, part["data"]))
+    return ends.join(rest, "file_name", "left").select(
+        "file_name", "next_append", "committed", F.coalesce(joined, F.lit(b"").cast("binary")).alias("pending"))
+
+
 def file_offsets(appends: DataFrame, width: int | None = None) -> DataFrame:
     """Per file: appends, bytes_total, complete_lines, committed_offset, pending_bytes."""
     pos = chunk_positions(appends, width)

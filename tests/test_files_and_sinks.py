@@ -51,7 +51,7 @@ def test_union_sources_is_sum_of_sources(spark, data_root):
             expected[r.word] += r["count"]
     got = {r.word: r["count"] for r in files.union_sources_word_count(spark, folder).collect()}
     assert got == dict(expected)
-    union = files.tail_files_union_socket(spark, folder)
+    union = files.merged_lines(spark, folder)
     assert union.filter((F.col("origin") == "socket") & F.col("text").startswith("error")).count() == 0
 
 
