@@ -3,10 +3,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.session import job_folder
 from kestrel.sources.tables import SCHEMAS, read_table_stream, table_path
-from kestrel.streaming import broker_counts, ingest, late_counts
+from kestrel.streaming import broker_counts, event_windows, ingest, late_counts
 
 START = dt.datetime(2031, 3, 2, 8)
 #: Made-up lines; the last one is delivered twice.
@@ -51,3 +52,9 @@ def test_word_counts(spark, folder):
     assert _rows(late_counts.socket_word_count_running(spark, folder)) == [
         (1, 0, "a", 1), (1, 1, "b", 1), (3, 0, "error", 1), (3, 1, "a", 2), (4, 0, "ß", 1), (4, 1, "b", 2)]
     assert _rows(broker_counts.broker_word_count_db_upsert(spark, folder)) == [("a", 2), ("b", 2), ("z", 7)]
+
+
+def test_live_clock_windows(spark, folder):
+    windows = event_windows.proc_windows_live_clock(spark, folder)
+    assert _rows(windows.groupBy("feed", "key").agg(F.sum("value"))) == [
+        ("number_lines", None, 10), ("text_lines", "a b", 1), ("text_lines", "error a", 1), ("text_lines", "ß b", 1)]
