@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from kestrel.plans.outputs import rolling_upper_case_files
 from kestrel.session import job_folder
 from kestrel.sources.tables import SCHEMAS, read_table_stream, table_path
 from kestrel.streaming import broker_counts, event_windows, ingest, late_counts
@@ -58,3 +59,7 @@ def test_live_clock_windows(spark, folder):
     windows = event_windows.proc_windows_live_clock(spark, folder)
     assert _rows(windows.groupBy("feed", "key").agg(F.sum("value"))) == [
         ("number_lines", None, 10), ("text_lines", "a b", 1), ("text_lines", "error a", 1), ("text_lines", "ß b", 1)]
+
+
+def test_rolling_files(spark, folder):
+    assert _rows(rolling_upper_case_files(spark, folder)) == [("2031-03-02--08", line) for line in ("A B", "ERROR A", "SS B")]
