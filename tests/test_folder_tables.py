@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kestrel.plans.outputs import rolling_upper_case_files
 from kestrel.session import job_folder
 from kestrel.sources.tables import SCHEMAS, read_table_stream, table_path
-from kestrel.streaming import broker_counts, event_windows, ingest, late_counts
+from kestrel.streaming import broker_counts, event_windows, ingest, late_counts, merged_sources
 
 START = dt.datetime(2031, 3, 2, 8)
 #: Made-up lines; the last one is delivered twice.
@@ -63,3 +63,8 @@ def test_live_clock_windows(spark, folder):
 
 def test_rolling_files(spark, folder):
     assert _rows(rolling_upper_case_files(spark, folder)) == [("2031-03-02--08", line) for line in ("A B", "ERROR A", "SS B")]
+
+
+def test_growing_files_and_feed(spark, folder):
+    assert _rows(merged_sources.tail_files_union_socket(spark, folder)) == [
+        ("file", "x.txt => one"), ("file", "x.txt => two"), ("file", "y.txt => four"), ("socket", "a b"), ("socket", "ß b")]
