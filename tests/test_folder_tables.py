@@ -68,3 +68,7 @@ def test_rolling_files(spark, folder):
 def test_growing_files_and_feed(spark, folder):
     assert _rows(merged_sources.tail_files_union_socket(spark, folder)) == [
         ("file", "x.txt => one"), ("file", "x.txt => two"), ("file", "y.txt => four"), ("socket", "a b"), ("socket", "ß b")]
+
+
+def test_growing_files(spark, folder):
+    assert _rows(merged_sources.tail_growing_files(spark, folder)) == [("x.txt", 0, "one"), ("x.txt", 4, "two"), ("y.txt", 0, "four")]
