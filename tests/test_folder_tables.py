@@ -72,3 +72,9 @@ def test_growing_files_and_feed(spark, folder):
 
 def test_growing_files(spark, folder):
     assert _rows(merged_sources.tail_growing_files(spark, folder)) == [("x.txt", 0, "one"), ("x.txt", 4, "two"), ("y.txt", 0, "four")]
+
+
+def test_watermarked_sessions(spark, folder):
+    """The session of the newest tick is still open."""
+    sessions = event_windows.tick_session_word_count_watermarked(spark, folder)
+    assert _rows(sessions.select("word", F.unix_timestamp("session_start"), F.unix_timestamp("session_end"), "count")) == [("a", 1, 7, 2)]
