@@ -32,8 +32,11 @@ class UpsertTable:
         changes.write.mode("overwrite").parquet(self._version_path(batch_id + 1))
 
     def upsert_batches(self, changes: DataFrame, batch: str = "batch_id") -> None:
-        """Write the changes of many batches at once, each as its own version; other versions stay."""
-        (changes.withColumn(VERSION, F.col(batch) + 1).drop(batch).repartition(VERSION, F.pmod(F.hash(*self.keys), F.lit(8)))
+        """Write the changes of many batches at once, each as its own version; other versions stay.
+
+        A batch goes to one file, and only a very large one to several.
+        """
+        (changes.withColumn(VERSION, F.col(batch) + 1).drop(batch).hint("rebalance", VERSION)
          .write.partitionBy(VERSION).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path))
 
     def read_batches(self, spark: SparkSession, batch: str = "batch_id") -> DataFrame:

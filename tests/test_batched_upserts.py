@@ -1,6 +1,7 @@
 """An older batch that is written again leaves the values of newer ones in place."""
 
 import os
+from glob import glob
 from urllib.parse import quote
 
 import duckdb
@@ -77,3 +78,11 @@ def test_table_as_it_stood_after_any_batch(spark):
     assert {row.word: row.counts for row in table.read(spark).collect()} == WANT == after(5)
     assert after(1) == {"a": 1, "b": 1} and after(4) == {"a": 4, "b": 1, "c": 2}
     assert sorted(map(tuple, table.read_batches(spark).collect())) == sorted(rows)
+
+
+def test_a_small_batch_is_one_file(spark, no_merged_partitions):
+    table = UpsertTable(local_path(f"{job_folder(spark, 'batched-files')}/totals"), ["word"])
+    rows = spark.range(600).selectExpr("id % 12 as batch_id", "cast(id as string) as word", "id as counts")
+    table.upsert_batches(rows)
+    assert len(glob(f"{table.path}/version=*/*.parquet")) == 12
+    assert table.read_batches(spark).count() == 600
