@@ -55,19 +55,25 @@ class LateCounts:
     def add(self, tokens: DataFrame, batch_id: int) -> None:
         """Take in (line_id, pos, word) of one micro-batch. Lines with equal ids must be copies."""
         spark = tokens.sparkSession
-        tokens = tokens.where("line_id is not null").withColumn("range", F.floor(F.col("line_id") / self.width)).distinct().persist()
-        touched = _small(self._versions(spark, batch_id).join(tokens.select("range").distinct(), "range", "left_semi"))
-        stored = self._read(spark, "rows", ROWS).join(touched, ["range", "batch"], "left_semi").select("line_id", "pos", "word", "range")
-        new = tokens.join(stored.select("range", "line_id").distinct(), ["range", "line_id"], "left_anti").select(stored.columns)
-        changed = _small(new.select("range").distinct())
-        counted = new.unionByName(stored.join(changed, "range", "left_semi")).withColumn(
-            "count", F.count("*").over(Window.partitionBy("range", "word").orderBy("line_id", "pos")))
-        counted.repartition("range", F.pmod("line_id", F.lit(4))).write.partitionBy("range").mode("overwrite").parquet(f"{self.path}/rows/batch={batch_id}")
+        tokens = tokens.where("line_id is not null").select("line_id", "pos", "word", F.floor(F.col("line_id") / self.width).alias("range"))
+        ids = tokens.select("range", "line_id").distinct().persist()
+        touched = _small(self._versions(spark, batch_id).join(ids.select("range").distinct(), "range", "left_semi"))
+        stored = self._read(spark, "rows", ROWS).join(touched, ["range", "batch"], "left_semi").select(tokens.columns)
+        new_in = ids.join(stored.select("range", "line_id").distinct(), ["range", "line_id"], "left_anti").select("range").distinct().persist()
+        changed = _small(new_in)
+        # One shuffle by range serves the search for copies, the count and the files.
+        in_order = Window.partitionBy("range", "word").orderBy("line_id", "pos")
+        place = F.struct("line_id", "pos")
+        counted = (tokens.unionByName(stored).join(changed, "range", "left_semi").repartition("range")
+                   .withColumn("copy", F.lag(place).over(in_order).eqNullSafe(place)).where("not copy").drop("copy")
+                   .withColumn("count", F.row_number().over(in_order).cast("long")))
+        counted.write.partitionBy("range").mode("overwrite").parquet(f"{self.path}/rows/batch={batch_id}")
         written = spark.read.schema(ROWS).option("basePath", f"{self.path}/rows").parquet(f"{self.path}/rows/batch={batch_id}")
         totals = written.groupBy("range", "word").agg(F.max("count").alias("total"))
         totals.write.mode("overwrite").parquet(f"{self.path}/totals/batch={batch_id}")
         written.select("range").distinct().write.mode("overwrite").parquet(f"{self.path}/ranges/batch={batch_id}")
-        tokens.unpersist()
+        ids.unpersist()
+        new_in.unpersist()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Each word occurrence with the word's occurrences so far: line_id, pos, word, count."""

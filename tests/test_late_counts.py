@@ -1,12 +1,13 @@
 """Counts of a feed in any cut and order of arrivals equal those of the whole feed."""
 
 import random
+from glob import glob
 
 import pytest
 
 from kestrel.functions.tokens import explode_tokens
 from kestrel.plans import words
-from kestrel.session import job_folder
+from kestrel.session import job_folder, local_path
 from kestrel.streaming.late_counts import LateCounts, socket_word_count_running, start_late_counts
 from tests.oracle import assert_same
 
@@ -61,6 +62,14 @@ def test_a_batch_without_words_and_an_unfinished_one_change_nothing(spark):
     assert {tuple(row) for row in table.read(spark).collect()} == _counts([*LINES, (500, "a")])
 
 
+def test_a_range_is_one_file_per_batch(spark, no_merged_partitions):
+    table = LateCounts(local_path(job_folder(spark, "late")), width=100)
+    for number in (0, 1):
+        _add(spark, table, [(i, "a b") for i in range(number, 300, 2)], number)
+        assert len(glob(f"{table.path}/rows/batch={number}/range=*/*.parquet")) == 3
+    assert {row["count"] for row in table.read(spark).where("word = 'a'").collect()} == set(range(1, 301))
+
+
 def test_a_stopped_stream_resumes_with_late_lines(spark):
     work = job_folder(spark, "late")
     table = LateCounts(f"{work}/counts", width=4)
