Read only the current versions of late word counts

Symptom: running_word_count_streaming_batches read each stored row many times: 124.7 million rows for 7.5 million results.
Evidence: every micro-batch and the final read scanned all versions of the stored rows, also those that later batches had replaced. Rows just written were scanned once more only to list their ranges.
Fix: name the folders of the versions in force when reading, and list the changed ranges from the set already found. A batch with nothing new no longer writes empty rows and totals.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2849 -> 2299 s, shuffle 4.81 -> 4.80 GB, spill 0.00 -> 0.00 GB, read 6.49 -> 4.65 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 10771 -> 7636 s, shuffle 28.57 -> 28.60 GB, spill 0.10 -> 0.00 GB, read 39.04 -> 27.92 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 638 -> 805 MB; with hot keys, at 1 GB of input CPU 2583 -> 1842 s, shuffle 4.81 -> 4.80 GB, spill 0.00 -> 0.00 GB, read 6.49 -> 4.65 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -27,6 +27,8 @@ from kestrel.sources.tables import read_table_stream
 ROWS = "line_id long, pos int, word string, count long, range long, batch long"
 TOTALS = "range long, word string, total long, batch long"
 RANGES = "range long, batch long"
+#: Up to this number of ranges, their folders are named one by one when they are read.
+MOST_NAMED = 10_000
 
 
 class LateCounts:
@@ -43,7 +45,28 @@ class LateCounts:
         folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{part}")
         if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
             return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).option("basePath", f"{self.path}/{part}").parquet(f"{self.path}/{part}")
+        return self._read_folders(spark, part, schema, [""])
+
+    def _read_folders(self, spark: SparkSession, part: str, schema: str, folders: list[str]) -> DataFrame:
+        """The given folders of a part of the table."""
+        if not folders:
+            return spark.createDataFrame([], schema)
+        top = f"{self.path}/{part}"
+        return spark.read.schema(schema).option("basePath", top).parquet(*[f"{top}/{folder}" for folder in folders])
+
+    def _rows(self, spark: SparkSession, versions: DataFrame) -> DataFrame:
+        """The rows of each range in ``versions``, as the batch given there wrote them; older ones are not read."""
+        few = versions.orderBy("range").take(MOST_NAMED + 1)
+        if len(few) > MOST_NAMED:
+            return self._read(spark, "rows", ROWS).join(_small(versions), ["range", "batch"], "left_semi")
+        return self._read_folders(spark, "rows", ROWS, [f"batch={v.batch}/range={v.range}" for v in few])
+
+    def _totals(self, spark: SparkSession, versions: DataFrame) -> DataFrame:
+        """The totals of each range in ``versions``. Batches whose ranges have all been written again are not read."""
+        few = versions.select("batch").distinct().orderBy("batch").take(MOST_NAMED + 1)
+        totals = (self._read(spark, "totals", TOTALS) if len(few) > MOST_NAMED
+                  else self._read_folders(spark, "totals", TOTALS, [f"batch={v.batch}" for v in few]))
+        return totals.join(_small(versions), ["range", "batch"], "left_semi")
 
     def _versions(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
         """The batch that wrote each range last."""
@@ -57,37 +80,39 @@ class LateCounts:
         spark = tokens.sparkSession
         tokens = tokens.where("line_id is not null").select("line_id", "pos", "word", F.floor(F.col("line_id") / self.width).alias("range"))
         ids = tokens.select("range", "line_id").distinct().persist()
-        touched = _small(self._versions(spark, batch_id).join(ids.select("range").distinct(), "range", "left_semi"))
-        stored = self._read(spark, "rows", ROWS).join(touched, ["range", "batch"], "left_semi").select(tokens.columns)
-        new_in = ids.join(stored.select("range", "line_id").distinct(), ["range", "line_id"], "left_anti").select("range").distinct().persist()
-        changed = _small(new_in)
+        touched = self._versions(spark, batch_id).join(ids.select("range").distinct(), "range", "left_semi").persist()
+        known = self._rows(spark, touched).select("range", "line_id").distinct()
+        changed = ids.join(known, ["range", "line_id"], "left_anti").select("range").distinct().persist()
+        if not changed.isEmpty():
+            self._count(tokens.join(_small(changed), "range", "left_semi"), self._rows(spark, touched.join(changed, "range", "left_semi")), batch_id)
+        changed.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/ranges/batch={batch_id}")
+        for ranges in (ids, touched, changed):
+            ranges.unpersist()
+
+    def _count(self, tokens: DataFrame, stored: DataFrame, batch_id: int) -> None:
+        """Write the running counts and the totals of whole ranges: their ``stored`` rows and new ``tokens``."""
         # One shuffle by range serves the search for copies, the count and the files.
         in_order = Window.partitionBy("range", "word").orderBy("line_id", "pos")
         place = F.struct("line_id", "pos")
-        counted = (tokens.unionByName(stored).join(changed, "range", "left_semi").repartition("range")
+        counted = (tokens.unionByName(stored.select(tokens.columns)).repartition("range")
                    .withColumn("copy", F.lag(place).over(in_order).eqNullSafe(place)).where("not copy").drop("copy")
                    .withColumn("count", F.row_number().over(in_order).cast("long")))
         counted.write.partitionBy("range").mode("overwrite").parquet(f"{self.path}/rows/batch={batch_id}")
-        written = spark.read.schema(ROWS).option("basePath", f"{self.path}/rows").parquet(f"{self.path}/rows/batch={batch_id}")
+        written = self._read_folders(tokens.sparkSession, "rows", ROWS, [f"batch={batch_id}"])
         totals = written.groupBy("range", "word").agg(F.max("count").alias("total"))
         totals.write.mode("overwrite").parquet(f"{self.path}/totals/batch={batch_id}")
-        written.select("range").distinct().write.mode("overwrite").parquet(f"{self.path}/ranges/batch={batch_id}")
-        ids.unpersist()
-        new_in.unpersist()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Each word occurrence with the word's occurrences so far: line_id, pos, word, count."""
-        versions = _small(self._versions(spark))
+        versions = self._versions(spark)
         earlier = Window.partitionBy("word").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-        before = self._read(spark, "totals", TOTALS).join(versions, ["range", "batch"], "left_semi").select(
-            "range", "word", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
-        return self._read(spark, "rows", ROWS).join(versions, ["range", "batch"], "left_semi").join(before, ["range", "word"]).select(
+        before = self._totals(spark, versions).select("range", "word", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
+        return self._rows(spark, versions).join(before, ["range", "word"]).select(
             "line_id", "pos", "word", (F.col("before") + F.col("count")).alias("count"))
 
     def read_totals(self, spark: SparkSession) -> DataFrame:
         """Each word's occurrences in the whole feed so far: word, count."""
-        current = self._read(spark, "totals", TOTALS).join(_small(self._versions(spark)), ["range", "batch"], "left_semi")
-        return current.groupBy("word").agg(F.sum("total").alias("count"))
+        return self._totals(spark, self._versions(spark)).groupBy("word").agg(F.sum("total").alias("count"))
 
 
 def _small(ranges: DataFrame) -> DataFrame:

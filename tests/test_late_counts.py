@@ -1,6 +1,7 @@
 """Counts of a feed in any cut and order of arrivals equal those of the whole feed."""
 
 import random
+import re
 from glob import glob
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from kestrel.functions.tokens import explode_tokens
 from kestrel.plans import words
 from kestrel.session import job_folder, local_path
+from kestrel.streaming import late_counts
 from kestrel.streaming.late_counts import LateCounts, socket_word_count_running, start_late_counts
 from tests.oracle import assert_same
 
@@ -70,6 +72,25 @@ def test_a_range_is_one_file_per_batch(spark, no_merged_partitions):
     assert {row["count"] for row in table.read(spark).where("word = 'a'").collect()} == set(range(1, 301))
 
 
+def test_rows_and_totals_written_again_are_not_read(spark):
+    table = LateCounts(job_folder(spark, "late"), width=10)
+    for number in range(3):
+        _add(spark, table, [(i, "a b") for i in range(number, 20, 3)], number)
+    _add(spark, table, [(3, "a b"), (25, "a")], 3)  # a copy leaves its range as it is
+    files = table.read(spark).inputFiles()
+    assert {re.search("rows/(.*)/", file)[1] for file in files if "/rows/" in file} == {"batch=2/range=0", "batch=2/range=1", "batch=3/range=2"}
+    assert {re.search("totals/(.*)/", file)[1] for file in files if "/totals/" in file} == {"batch=2", "batch=3"}
+    assert {tuple(row) for row in table.read(spark).collect()} == _counts([*[(i, "a b") for i in range(20)], (25, "a")])
+
+
+def test_more_ranges_than_are_named_give_the_same_counts(spark, monkeypatch):
+    monkeypatch.setattr(late_counts, "MOST_NAMED", 1)
+    table = LateCounts(job_folder(spark, "late"), width=7)
+    for number in range(2):
+        _add(spark, table, LINES[number::2], number)
+    assert {tuple(row) for row in table.read(spark).collect()} == _counts(LINES)
+
+
 def test_a_stopped_stream_resumes_with_late_lines(spark):
     work = job_folder(spark, "late")
     table = LateCounts(f"{work}/counts", width=4)
