@@ -18,6 +18,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.storagelevel import StorageLevel
 
 from kestrel.operators.dedup import one_per_delivery
 from kestrel.plans.files import POISON_PREFIX
@@ -50,15 +51,12 @@ class FileProgress:
         new = (appends.where("file_name is not null and append_no is not null")
                .select("file_name", "append_no", F.coalesce("chunk", F.lit(b"")).alias("chunk")).dropDuplicates(["file_name", "append_no"])
                .join(before.select("file_name", "next_append"), "file_name", "left")
-               .where(F.col("append_no") >= F.coalesce("next_append", F.lit(0))))
-        gap = (new.groupBy("file_name").agg(F.coalesce(F.max("next_append"), F.lit(0)).alias("next"), F.max("append_no").alias("last"), F.count("*").alias("n"))
-               .where("last - next + 1 <> n").first())
-        if gap:
-            raise MissingAppend(f"{gap.file_name}: {gap.n} appends from {gap.next} to {gap.last}")
-        touched = before.join(new.select("file_name").distinct(), "file_name", "left_semi")
-        chunks = new.drop("next_append").unionByName(
-            touched.select("file_name", (F.col("next_append") - 1).alias("append_no"), F.col("pending").alias("chunk")))
-        positions = chunk_positions(chunks).checkpoint()
+               .where(F.col("append_no") >= F.coalesce("next_append", F.lit(0)))
+               .persist(StorageLevel.DISK_ONLY))  # each use would read the whole micro-batch again, which may not fit memory
+        try:
+            touched, positions = self._place(before, new)
+        finally:
+            new.unpersist()
 
         def from_start(df: DataFrame, column: str) -> DataFrame:
             """Offsets count from the unfinished line; add where that began."""
@@ -67,17 +65,31 @@ class FileProgress:
 
         return from_start(lines_at(positions), "byte_offset"), from_start(unfinished_lines(positions), "committed")
 
+    def _place(self, before: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The progress so far of files with ``new`` appends, and the positions of their unfinished lines and new chunks."""
+        gap = (new.groupBy("file_name").agg(F.coalesce(F.max("next_append"), F.lit(0)).alias("next"), F.max("append_no").alias("last"), F.count("*").alias("n"))
+               .where("last - next + 1 <> n").first())
+        if gap:
+            raise MissingAppend(f"{gap.file_name}: {gap.n} appends from {gap.next} to {gap.last}")
+        touched = before.join(new.select("file_name").distinct(), "file_name", "left_semi").checkpoint()
+        chunks = new.drop("next_append").unionByName(
+            touched.select("file_name", (F.col("next_append") - 1).alias("append_no"), F.col("pending").alias("chunk")))
+        return touched, chunk_positions(chunks).checkpoint()
+
 
 def _write_batch(path: str, progress: FileProgress, seen: SeenIds, batch: DataFrame, batch_id: int) -> None:
     files, after = progress.advance(batch.where("origin = 'file'"), batch_id)
     feed = batch.where("origin = 'socket'").select("line_id", "line")
-    fresh = seen.unseen(one_per_delivery(feed.where("line is not null"), "line_id"), batch_id)
-    poison = F.col("line").startswith(POISON_PREFIX)
+    fresh = seen.unseen(one_per_delivery(feed, "line_id"), batch_id).persist(StorageLevel.DISK_ONLY)
+    poison = F.col("line").startswith(POISON_PREFIX)  # null for a null line, which is neither kept nor poison
     tagged = files.select(F.lit("file").alias("origin"), "file_name", "byte_offset", F.lit(None).cast("long").alias("line_id"), "line").unionByName(
         fresh.where(~poison).select(F.lit("socket").alias("origin"), "line_id", "line"), allowMissingColumns=True)
-    tagged.write.mode("overwrite").parquet(f"{path}/lines/batch={batch_id}")
-    fresh.where(poison).write.mode("overwrite").parquet(f"{path}/poison/batch={batch_id}")
-    seen.remember(feed, batch_id)
+    try:
+        tagged.write.mode("overwrite").parquet(f"{path}/lines/batch={batch_id}")
+        fresh.where(poison).write.mode("overwrite").parquet(f"{path}/poison/batch={batch_id}")
+        seen.remember(fresh, batch_id)
+    finally:
+        fresh.unpersist()
     progress.table.upsert(after, batch_id)
 
 

@@ -5,6 +5,7 @@ import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from kestrel.plans import files
 from kestrel.session import job_folder
@@ -49,6 +50,24 @@ def test_stop_append_resume_gives_each_line_once(spark):
         run()
 
 
+def test_a_batch_is_read_once_for_each_source(spark):
+    work, seen = job_folder(spark, "test-merged"), spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(line):
+        seen.add(1)
+        return line
+
+    # made-up lines: a null one, whose id is remembered, and one that comes twice
+    spark.createDataFrame([("0.txt", 0, T0, b"a\n")], FILE_APPENDS_SCHEMA).write.parquet(f"{work}/appends")
+    for name, lines in (("a", [(1, "x"), (1, "x"), (2, "error 7"), (3, None)]), ("b", [(3, "late"), (4, "y")])):
+        spark.createDataFrame([(i, "feed-00", T0, t) for i, t in lines], TEXT_LINES_SCHEMA).write.parquet(f"{work}/feed/{name}")
+        feed = read_feed_stream(spark, f"{work}/feed/*", "text_lines").withColumn("line", counted("line"))
+        start_merged_lines(read_feed_stream(spark, f"{work}/appends", "file_appends"), feed, f"{work}/out").awaitTermination()
+    assert seen.value == 2 * (4 + 2)
+    assert {(r.line_id, r.line) for r in read_lines(spark, f"{work}/out").collect()} == {(None, "a"), (1, "x"), (4, "y")}
+
+
 def test_tables_give_the_rows_of_a_batch_run(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     assert rows(tail_growing_files(spark, folder)) == rows(files.tail_growing_files(spark, folder))
