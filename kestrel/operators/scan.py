Move lines instead of words for running word counts

Symptom: word_count_fold_from_100 shuffled 196 MB for 30 MB of input.
Evidence: lines were split first, and then each word went to the task of its word and range of lines together with its place. That shuffle alone wrote 129 MB.
Fix: send each line to the task of its range and split it there. The totals per word are made in the same tasks and join back without moving the words. A task now takes up to 30,000 lines, so tasks keep their size as the feed grows.
Effect: at 1 GB of input CPU 738 -> 766 s, shuffle 1.82 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 404 -> 252 MB; at 6 GB of input CPU 3661 -> 2894 s, shuffle 11.54 -> 6.69 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 2.19 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 403 -> 436 MB; with hot keys, at 1 GB of input CPU 852 -> 788 s, shuffle 1.82 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 20 -> 5 s, peak JVM execution memory of a task 404 -> 252 MB.

@@ -69,14 +69,15 @@ def running_sum(value: Column | str, name: str, seed: Column | int | float | Non
                    lambda s, w: F.sum(s).over(w), combine)
 
 
-def running_count(name: str, seed: int | None = None) -> Running:
-    """Number of the key's rows up to and including this one."""
+def running_count(name: str, seed: int | None = None, of: str | None = None) -> Running:
+    """Number of the key's rows up to and including this one; with ``of``, of those with a value there."""
+    value = F.lit(1) if of is None else F.col(of)
 
     def combine(p: Column, l: Column) -> Column:
         total = F.coalesce(p, F.lit(0)) + l
         return total if seed is None else total + F.lit(seed)
 
-    return Running(name, lambda w: F.count(F.lit(1)).over(w), lambda: F.count(F.lit(1)),
+    return Running(name, lambda w: F.count(value).over(w), lambda: F.count(value),
                    lambda s, w: F.sum(s).over(w), combine)
 
 
@@ -177,23 +178,35 @@ def choose_buckets(df: DataFrame, column: str, target_rows: int = 1_000_000, min
     return BucketSpec(tuple(bounds))
 
 
+def deal_by_bucket(df: DataFrame, column: str, spec: BucketSpec) -> DataFrame:
+    """Move the rows of each bucket of ``column`` to a task of their own, and note the bucket in ``BUCKET``.
+
+    Rows made of these later, as the words of a line, can be scanned where they
+    are (``dealt`` of :func:`keyed_scan`): a line is smaller to move than its words.
+    """
+    return df.withColumn(BUCKET, bucket_of(column, spec)).repartitionById(spec.count, F.col(BUCKET))
+
+
 def keyed_scan(df: DataFrame, keys: list[str], order: list[str], aggs: list[Running],
-               width: int | BucketSpec, dedup: bool = True, null_keys: bool = False) -> DataFrame:
+               width: int | BucketSpec, dedup: bool = True, null_keys: bool = False, dealt: bool = False) -> DataFrame:
     """Add one column per running aggregate, computed in ``order`` within ``keys``.
 
     ``order`` must be unique within a key once exact copies are dropped; its
     first column must be integral (it defines the buckets of ``width``). Rows
     without it are left out, as are those with a null key unless ``null_keys``
     is set, which makes null a key of its own at the cost of slower sorting.
-    With no keys the scan runs over the whole input.
+    With no keys the scan runs over the whole input. ``dealt`` rows come from
+    :func:`deal_by_bucket` with the same buckets, and are not moved again.
     """
     if null_keys and keys:
         wrapped = df.withColumn("_scan_key", F.struct(*keys))
-        return keyed_scan(wrapped, ["_scan_key"], order, aggs, width, dedup).drop("_scan_key")
-    base_cols = df.columns
+        return keyed_scan(wrapped, ["_scan_key"], order, aggs, width, dedup, dealt=dealt).drop("_scan_key")
+    base_cols = [c for c in df.columns if c != BUCKET]
     part = [*keys, BUCKET]
     not_null = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in [*keys, order[0]]])
-    data = df.filter(not_null).withColumn(BUCKET, bucket_of(order[0], width))
+    data = df.filter(not_null)
+    if not dealt:
+        data = data.withColumn(BUCKET, bucket_of(order[0], width))
     w = Window.partitionBy(*part).orderBy(*order)
     if dedup:
         same = reduce(lambda a, b: a & b, [F.lag(c).over(w).eqNullSafe(F.col(c)) for c in order])
@@ -212,6 +225,8 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[str], aggs: list[Runn
     if not keys and isinstance(width, BucketSpec) and width.count <= MOST_BROADCAST:
         # One row per bucket.
         prefix = F.broadcast(prefix)
+    elif dealt:
+        prefix = prefix.repartitionById(width.count, F.col(BUCKET))
     joined = local.join(prefix, on=part, how="left")
     return joined.select(*base_cols, *[a.combine(F.col(f"_p_{a.name}"), F.col(f"_l_{a.name}")).alias(a.name)
                                        for a in aggs])

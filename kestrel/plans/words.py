@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from kestrel.functions.tokens import explode_tokens
 from kestrel.operators.dedup import one_per_delivery
 from kestrel.operators.running import final_aggregate
-from kestrel.operators.scan import choose_buckets, keyed_scan, running_count, running_sum
+from kestrel.operators.scan import BUCKET, choose_buckets, deal_by_bucket, keyed_scan, running_count, running_sum
 from kestrel.sources.tables import read_table
 
 ERROR_PREFIX = "error"
+#: Most lines whose words one task puts in order.
+LINES_AT_ONCE = 30_000
 
 # Tokens of each distinct line: split at single spaces, trailing empty tokens
 # dropped, an empty line one empty token, a line of only spaces none.
@@ -89,20 +91,23 @@ def word_count_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def _raw_tokens(spark: SparkSession, folder: str) -> tuple[DataFrame, object]:
     raw = read_table(spark, folder, "text_lines")
-    width = choose_buckets(raw, "line_id")
+    width = choose_buckets(raw, "line_id", LINES_AT_ONCE)
     # Copies are dropped before tokenizing: the distinct removes them map-side,
     # so even a record delivered a huge number of times never piles up in one task.
-    return explode_tokens(one_per_delivery(raw.select("line_id", "line"))), width
+    lines = one_per_delivery(raw.select("line_id", "line"))
+    return explode_tokens(deal_by_bucket(lines, "line_id", width), keep=("line_id", BUCKET)), width
 
 
 def running_word_counts(tokens: DataFrame, width, seed: int | None = None, dedup: bool = False) -> DataFrame:
     """Per token occurrence, the word's occurrences so far (plus ``seed``).
 
     ``tokens`` must hold each (line_id, pos) once unless ``dedup`` is set, in
-    which case the scan drops exact copies in its own shuffle.
+    which case the scan drops exact copies. Tokens of lines that were dealt by
+    bucket are counted where they are.
     """
-    return keyed_scan(tokens, ["word"], ["line_id", "pos"], [running_count("count", seed=seed)], width,
-                      dedup=dedup)
+    # Both parts of the scan need line_id if it is what they count, so they read one shuffle of the lines.
+    count = running_count("count", seed=seed, of="line_id")
+    return keyed_scan(tokens, ["word"], ["line_id", "pos"], [count], width, dedup=dedup, dealt=BUCKET in tokens.columns)
 
 
 def socket_word_count_running(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,7 +140,7 @@ def word_count_by_reduce(spark: SparkSession, folder: str) -> DataFrame:
     """
     tokens, width = _raw_tokens(spark, folder)
     ones = tokens.withColumn("one", F.lit(1).cast("long"))
-    out = keyed_scan(ones, ["word"], ["line_id", "pos"], [running_sum("one", "count")], width, dedup=False)
+    out = keyed_scan(ones, ["word"], ["line_id", "pos"], [running_sum("one", "count")], width, dedup=False, dealt=True)
     return out.select("line_id", "pos", "word", F.col("count").cast("long").alias("count"))
 
 
